@@ -1,0 +1,13 @@
+"""Reference SQL for the jobs whose results can be stated exactly in SQL."""
+
+from __future__ import annotations
+
+from .sql import compose
+
+_KPI = ("first_reviews_labelled", "daily_category_metrics")
+
+DAILY_KPI_RECOMPUTE = compose(*_KPI, select="SELECT * FROM daily_category_metrics")
+
+ALL = {
+    "daily_kpi_recompute": DAILY_KPI_RECOMPUTE,
+}

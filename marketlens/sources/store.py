@@ -87,3 +87,40 @@ def upsert_partitions(spark: SparkSession, path: str, new: DataFrame, keys: list
     merged = stage(kept.unionByName(new.select(*old.columns)))
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
+
+
+def _fs(spark: SparkSession, path: str):
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath, jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def committed_batches(spark: SparkSession, root: str) -> list[int]:
+    """Batch ids of ``root/batch-NNNNNNNNN`` folders whose write committed (_SUCCESS)."""
+    jpath, fs = _fs(spark, f"{root}/batch-*/_SUCCESS")
+    found = fs.globStatus(jpath) or []
+    ids = []
+    for st in found:
+        name = st.getPath().getParent().getName()
+        ids.append(int(name.split("-", 1)[1]))
+    return sorted(ids)
+
+
+def batch_dir(root: str, batch_id: int) -> str:
+    return f"{root}/batch-{batch_id:09d}"
+
+
+def latest_batch(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
+    """The newest committed snapshot under ``root``, or None."""
+    ids = committed_batches(spark, root)
+    if not ids:
+        return None
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(batch_dir(root, ids[-1]))
+
+
+def all_batches(spark: SparkSession, root: str, schema) -> DataFrame:
+    """Every committed batch folder under ``root`` (an empty frame when none)."""
+    ids = committed_batches(spark, root)
+    if not ids:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[batch_dir(root, i) for i in ids])

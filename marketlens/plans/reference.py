@@ -1,13 +1,334 @@
-"""Reference SQL for the jobs whose results can be stated exactly in SQL."""
+"""Reference SQL (DuckDB dialect) for the jobs whose results SQL can state exactly.
+
+Each constant is the full statement for one job, over views named like the raw
+tables. File order is the scan order of a view (``row_number() OVER ()``). The shared
+fragments live in ``plans/sql``.
+"""
 
 from __future__ import annotations
 
 from .sql import compose
 
 _KPI = ("first_reviews_labelled", "daily_category_metrics")
+_TOTALS = (*_KPI, "category_totals")
 
 DAILY_KPI_RECOMPUTE = compose(*_KPI, select="SELECT * FROM daily_category_metrics")
 
+REVIEW_LABELS_BATCH = compose("first_reviews_labelled", select="""
+SELECT review_id, review_score, sentiment, confidence, voc_category FROM labelled""")
+
+REVIEW_DEDUPE_FIRST = compose("first_reviews_labelled", select="""
+SELECT review_id, order_id, review_score, review_comment_title, review_comment_message,
+       review_creation_date, review_answer_timestamp FROM first_rows""")
+
+REVIEW_DEDUPE_LATEST = """
+WITH ordered AS (SELECT *, row_number() OVER () AS _ord FROM order_reviews)
+SELECT review_id, order_id, review_score, review_comment_title, review_comment_message,
+       review_creation_date, review_answer_timestamp
+FROM (SELECT *, row_number() OVER (PARTITION BY review_id
+                                   ORDER BY review_creation_date DESC NULLS LAST, _ord) AS _rn
+      FROM ordered)
+WHERE _rn = 1"""
+
+REVIEW_LINE_FACTS = compose("first_reviews_labelled", "review_line_facts",
+                            select="SELECT * FROM review_line_facts")
+
+KPI_QUALITY_GATE = compose(*_KPI, select="""
+SELECT count(*) AS row_count, count(DISTINCT metric_date) AS days, min(gmv) AS min_gmv,
+       min(order_count) AS min_orders,
+       count(*) > 0 AND coalesce(min(gmv) >= 0, true) AND coalesce(min(order_count) >= 0, true) AS passed
+FROM daily_category_metrics""")
+
+TOP_CATEGORIES_BY_GMV = compose(*_TOTALS, select="""
+SELECT CAST(row_number() OVER (ORDER BY gmv DESC, category_name_en) AS INTEGER) AS rank, category_name_en, gmv
+FROM category_totals ORDER BY gmv DESC, category_name_en LIMIT 5""")
+
+TOP_CATEGORIES_BY_VOLUME = compose(*_TOTALS, select="""
+SELECT CAST(row_number() OVER (ORDER BY units_sold DESC, category_name_en) AS INTEGER) AS rank,
+       category_name_en, CAST(units_sold AS BIGINT) AS total
+FROM category_totals ORDER BY units_sold DESC, category_name_en LIMIT 5""")
+
+CATEGORY_RATING = compose(*_TOTALS, select="""
+SELECT CAST(row_number() OVER (ORDER BY rating, category_name_en) AS INTEGER) AS rank, category_name_en, rating
+FROM category_totals WHERE rating IS NOT NULL ORDER BY rating, category_name_en LIMIT 5""")
+
+CATEGORY_SALES = compose(*_KPI, select="""
+SELECT 'furniture_home' AS category_name_en, coalesce(sum(gmv), 0) AS gmv,
+       CAST(coalesce(sum(order_count), 0) AS BIGINT) AS order_count,
+       CAST(coalesce(sum(units_sold), 0) AS BIGINT) AS units_sold
+FROM daily_category_metrics WHERE category_name_en = 'furniture_home'""")
+
+RECENT_NEGATIVE_CATEGORIES = compose(*_KPI, select="""
+, per AS (
+    SELECT category_name_en, CAST(sum(negative_review_count) AS BIGINT) AS negatives
+    FROM daily_category_metrics
+    WHERE metric_date >= (SELECT max(metric_date) FROM daily_category_metrics) - INTERVAL 7 DAY
+    GROUP BY 1 HAVING sum(negative_review_count) > 0
+)
+SELECT CAST(row_number() OVER (ORDER BY negatives DESC, category_name_en) AS INTEGER) AS rank, category_name_en, negatives
+FROM per ORDER BY negatives DESC, category_name_en LIMIT 5""")
+
+VOC_BREAKDOWN = compose("first_reviews_labelled", select="""
+, win AS (
+    SELECT * FROM labelled
+    WHERE review_date IS NOT NULL
+      AND review_date >= (SELECT max(review_date) FROM labelled) - INTERVAL 30 DAY
+)
+SELECT voc_category, sentiment, count(*) AS reviews,
+       count(*)::DOUBLE / (SELECT count(*) FROM win) AS share
+FROM win GROUP BY 1, 2""")
+
+KPI_SUMMARY = compose(*_KPI, select="""
+SELECT coalesce(sum(gmv), 0) AS gmv, CAST(coalesce(sum(order_count), 0) AS BIGINT) AS order_count,
+       CAST(coalesce(sum(units_sold), 0) AS BIGINT) AS units_sold,
+       CAST(coalesce(sum(negative_review_count), 0) AS BIGINT) AS negative_review_count,
+       sum(CASE WHEN avg_review_score IS NOT NULL THEN avg_review_score * units_sold END)::DOUBLE
+         / sum(CASE WHEN avg_review_score IS NOT NULL THEN units_sold END)::DOUBLE AS rating,
+       count(DISTINCT metric_date) AS days, count(DISTINCT category_name_en) AS categories
+FROM daily_category_metrics""")
+
+GMV_CHANGE_DRIVERS = compose(*_KPI, select="""
+, bounds AS (
+    SELECT a AS as_of, date_trunc('month', a)::DATE AS cur_start,
+           (date_trunc('month', a) - INTERVAL 1 MONTH)::DATE AS prev_start,
+           (date_trunc('month', a) - INTERVAL 1 DAY)::DATE AS prev_end
+    FROM (SELECT max(metric_date) AS a FROM daily_category_metrics)
+),
+per AS (
+    SELECT m.category_name_en,
+           CAST(sum(CASE WHEN m.metric_date BETWEEN b.cur_start AND b.as_of THEN m.gmv ELSE 0 END) AS DECIMAL(26,2)) AS current_gmv,
+           CAST(sum(CASE WHEN m.metric_date BETWEEN b.prev_start AND b.prev_end THEN m.gmv ELSE 0 END) AS DECIMAL(26,2)) AS prior_gmv
+    FROM daily_category_metrics m, bounds b
+    WHERE m.metric_date BETWEEN b.prev_start AND b.as_of
+    GROUP BY 1
+)
+SELECT category_name_en, current_gmv, prior_gmv, CAST(current_gmv - prior_gmv AS DECIMAL(27,2)) AS change,
+       CASE WHEN sum(current_gmv - prior_gmv) OVER () <> 0
+            THEN (current_gmv - prior_gmv)::DOUBLE / (sum(current_gmv - prior_gmv) OVER ())::DOUBLE END AS share
+FROM per""")
+
+NEGATIVE_VS_GMV = compose(*_KPI, select="""
+SELECT category_name_en, count(*) AS days,
+       CASE WHEN count(*) >= 2 AND stddev_pop(negative_review_count::DOUBLE) > 0 AND stddev_pop(gmv::DOUBLE) > 0
+            THEN corr(negative_review_count::DOUBLE, gmv::DOUBLE) END AS r
+FROM daily_category_metrics GROUP BY 1""")
+
+CATEGORY_TREND = compose(*_KPI, select="""
+, t AS (
+    SELECT metric_date, category_name_en, gmv,
+           sum(gmv) OVER (PARTITION BY category_name_en ORDER BY metric_date
+                          RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW) AS gmv_7d
+    FROM daily_category_metrics
+)
+SELECT metric_date, category_name_en, gmv, gmv_7d FROM t
+WHERE metric_date >= (SELECT max(metric_date) FROM daily_category_metrics) - INTERVAL 30 DAY""")
+
+PROMOTION_CANDIDATES = compose(*_TOTALS, select="""
+SELECT category_name_en, gmv, rating FROM category_totals
+WHERE rating >= (SELECT median(rating) FROM category_totals WHERE rating IS NOT NULL)
+  AND gmv::DOUBLE < (SELECT median(gmv::DOUBLE) FROM category_totals)""")
+
+VOC_REVIEW_TEXT = compose("first_reviews_labelled", select="""
+SELECT review_id, review_score, review_comment_title, review_comment_message FROM labelled
+WHERE voc_category = 'delivery' AND sentiment = 'negative'
+ORDER BY review_id LIMIT 20""")
+
+FIRST_COMMENTED_REVIEWS = compose("first_reviews_labelled", select="""
+SELECT review_id, order_id, review_score, review_comment_title, review_comment_message FROM first_rows
+WHERE review_comment_message IS NOT NULL AND rtrim(review_comment_message, ' ') <> ''
+ORDER BY review_id LIMIT 500""")
+
+REVIEWED_ORDERS = compose("first_reviews_labelled", select="""
+SELECT DISTINCT l.order_id FROM order_lines l WHERE l.order_id IN (SELECT order_id FROM first_rows)""")
+
+RISING_NEGATIVE_PRODUCTS = compose("first_reviews_labelled", select="""
+, a AS (SELECT max(review_date) AS as_of FROM labelled),
+neg AS (
+    SELECT DISTINCT l.product_id, r.review_id,
+           r.review_date >= a.as_of - INTERVAL 30 DAY AS is_recent,
+           r.review_date >= a.as_of - INTERVAL 60 DAY AND r.review_date < a.as_of - INTERVAL 30 DAY AS is_prev
+    FROM labelled r JOIN order_lines l ON l.order_id = r.order_id, a
+    WHERE r.sentiment = 'negative' AND r.review_date IS NOT NULL
+),
+per AS (
+    SELECT product_id, CAST(sum(is_recent::INT) AS BIGINT) AS recent, CAST(sum(is_prev::INT) AS BIGINT) AS previous
+    FROM neg WHERE is_recent OR is_prev GROUP BY 1
+)
+SELECT CAST(row_number() OVER (ORDER BY recent - previous DESC, product_id) AS INTEGER) AS rank,
+       product_id, recent, previous, recent - previous AS increase
+FROM per WHERE recent > previous ORDER BY recent - previous DESC, product_id LIMIT 10""")
+
+DECLINING_PRODUCTS = """
+WITH o AS (
+    SELECT order_id, CAST(order_purchase_timestamp AS DATE) AS d FROM shop_orders
+    WHERE order_purchase_timestamp IS NOT NULL
+),
+b AS (
+    SELECT a AS as_of, date_trunc('month', a)::DATE AS cur_start,
+           (date_trunc('month', a) - INTERVAL 1 MONTH)::DATE AS prev_start,
+           (date_trunc('month', a) - INTERVAL 1 DAY)::DATE AS prev_end
+    FROM (SELECT max(d) AS a FROM o)
+),
+per AS (
+    SELECT l.product_id,
+           CAST(sum(CASE WHEN o.d BETWEEN b.prev_start AND b.prev_end THEN 1 ELSE 0 END) AS BIGINT) AS prior_units,
+           CAST(sum(CASE WHEN o.d BETWEEN b.cur_start AND b.as_of THEN 1 ELSE 0 END) AS BIGINT) AS current_units
+    FROM order_lines l JOIN o ON o.order_id = l.order_id, b
+    GROUP BY 1
+)
+SELECT CAST(row_number() OVER (ORDER BY prior_units - current_units DESC, product_id) AS INTEGER) AS rank,
+       product_id, prior_units, current_units, prior_units - current_units AS drop
+FROM per WHERE prior_units > current_units
+ORDER BY prior_units - current_units DESC, product_id LIMIT 10"""
+
+REPURCHASE_RATE = """
+WITH bo AS (
+    SELECT l.product_id, c.customer_unique_id, count(DISTINCT l.order_id) AS n_orders
+    FROM order_lines l JOIN shop_orders o ON o.order_id = l.order_id
+    JOIN shop_customers c ON c.customer_id = o.customer_id
+    WHERE c.customer_unique_id IS NOT NULL
+    GROUP BY 1, 2
+)
+SELECT product_id, count(*) AS buyers, CAST(sum(CASE WHEN n_orders >= 2 THEN 1 ELSE 0 END) AS BIGINT) AS repeat_buyers,
+       sum(CASE WHEN n_orders >= 2 THEN 1 ELSE 0 END)::DOUBLE / count(*) AS rate
+FROM bo GROUP BY 1 HAVING count(*) >= 5"""
+
+CUSTOMER_CHURN = """
+WITH o AS (
+    SELECT c.customer_unique_id, c.customer_state, c.customer_id, o.order_purchase_timestamp AS ts
+    FROM shop_orders o JOIN shop_customers c ON c.customer_id = o.customer_id
+    WHERE o.order_purchase_timestamp IS NOT NULL
+),
+buyer AS (
+    SELECT customer_unique_id, max(ts) AS last_ts,
+           arg_min(customer_state, (epoch_us(TIMESTAMP '9999-01-01') - epoch_us(ts), customer_id)) AS customer_state
+    FROM o GROUP BY 1
+),
+a AS (SELECT CAST(max(ts) AS DATE) AS as_of FROM o)
+SELECT customer_state, count(*) AS buyers,
+       CAST(sum(CASE WHEN a.as_of - CAST(last_ts AS DATE) > 180 THEN 1 ELSE 0 END) AS BIGINT) AS churned,
+       sum(CASE WHEN a.as_of - CAST(last_ts AS DATE) > 180 THEN 1 ELSE 0 END)::DOUBLE / count(*) AS churn_rate
+FROM buyer, a GROUP BY 1"""
+
+SELLER_NODE_KEYS = r"""
+SELECT seller_id,
+       coalesce(regexp_replace(seller_state, '^\s+|\s+$', '', 'g'), 'nan') || '|' ||
+       coalesce(lower(regexp_replace(seller_city, '^\s+|\s+$', '', 'g')), 'nan') AS node_key
+FROM shop_sellers"""
+
+ORDER_PRIMARY_SELLER = """
+WITH ordered AS (SELECT *, row_number() OVER () AS _ord FROM order_lines)
+SELECT order_id, arg_min(seller_id, _ord) AS seller_id FROM ordered GROUP BY 1"""
+
+PURCHASE_TIME_REPAIR = """
+SELECT order_id, coalesce(order_purchase_timestamp, TIMESTAMP '2017-01-01 00:00:00') AS event_ts,
+       order_purchase_timestamp IS NULL AS repaired
+FROM shop_orders"""
+
+USAGE_REPORT = """
+WITH r AS (SELECT DISTINCT ON (request_id) request_id, latency_ms FROM gateway_calls)
+SELECT count(*) AS total_requests,
+       coalesce(CASE WHEN count(latency_ms) > 0
+                     THEN ((20 * sum(latency_ms) + count(latency_ms)) // (2 * count(latency_ms)))::DOUBLE / 10 END,
+                0.0) AS avg_latency_ms,
+       count(*) AS model_log_rows
+FROM r"""
+
+USAGE_BY_ENDPOINT = """
+SELECT endpoint, count(DISTINCT request_id) AS requests FROM gateway_calls GROUP BY 1"""
+
+REQUEST_KEY_ATTRIBUTION = """
+WITH r AS (SELECT DISTINCT request_id, presented_key FROM gateway_calls),
+k AS (SELECT key_hash, id FROM access_keys WHERE is_active)
+SELECT r.request_id,
+       CASE WHEN r.presented_key IS NULL OR r.presented_key = '' THEN 'missing'
+            WHEN k.id IS NOT NULL THEN 'ok' ELSE 'invalid' END AS outcome,
+       CASE WHEN r.presented_key IS NULL OR r.presented_key = '' THEN NULL ELSE k.id END AS api_key_id
+FROM r LEFT JOIN k ON k.key_hash = sha256(r.presented_key)"""
+
+QUESTION_INTENT = """
+WITH r AS (SELECT DISTINCT request_id, agent_type, lower(coalesce(query_text, '')) AS t FROM gateway_calls)
+SELECT request_id,
+       CASE WHEN agent_type IN ('voc', 'insight', 'md') THEN agent_type
+            WHEN regexp_matches(t, '리뷰|voc|불만|배송|품질|감성|부정|후기|평점|고객') THEN 'voc'
+            WHEN regexp_matches(t, '원인|kpi|이탈|리포트|요약|전략|전월|추이|액션|분석해') THEN 'insight'
+            ELSE 'md' END AS intent
+FROM r"""
+
+TOPIC_RETENTION = """
+SELECT topic, "partition", "offset" FROM broker_messages
+WHERE CASE WHEN topic IN ('order_events', 'review_created') THEN "timestamp" >= TIMESTAMP '2026-06-08 00:00:00' - INTERVAL 7 DAY
+           WHEN topic LIKE '%.dlq' THEN "timestamp" >= TIMESTAMP '2026-06-08 00:00:00' - INTERVAL 14 DAY
+           ELSE true END"""
+
+TOPIC_MESSAGE_COUNTS = """
+SELECT topic, count(*) AS messages FROM broker_messages GROUP BY 1"""
+
+RAW_SNAPSHOT_LOAD = """
+SELECT 'category_names' AS table_name, count(*) AS row_count FROM category_names
+UNION ALL SELECT 'shop_customers', count(*) FROM shop_customers
+UNION ALL SELECT 'shop_sellers', count(*) FROM shop_sellers
+UNION ALL SELECT 'shop_products', count(*) FROM shop_products
+UNION ALL SELECT 'shop_orders', count(*) FROM shop_orders
+UNION ALL SELECT 'order_lines', count(*) FROM order_lines
+UNION ALL SELECT 'order_payments', count(*) FROM order_payments
+UNION ALL SELECT 'order_reviews', count(DISTINCT review_id) FROM order_reviews"""
+
+REVIEW_ANALYSIS_MERGE = compose("first_reviews_labelled", select=""", every_row AS (
+    SELECT o.review_id, o.order_id, o.review_score, o._ord, CAST(o.review_creation_date AS DATE) AS review_date,
+           CASE WHEN o.review_score IS NULL THEN 'neutral' WHEN o.review_score >= 4 THEN 'positive'
+                WHEN o.review_score = 3 THEN 'neutral' ELSE 'negative' END AS sentiment,
+           CAST(CASE WHEN o.review_score IS NULL THEN 0.4 WHEN o.review_score >= 4 THEN 0.9
+                WHEN o.review_score = 3 THEN 0.6 ELSE 0.9 END AS DECIMAL(4,3)) AS confidence,
+           CASE
+             WHEN regexp_matches(t, 'entrega|atras|chegou|prazo|correio|demor|nao chegou|não chegou|envio') THEN 'delivery'
+             WHEN regexp_matches(t, 'qualidade|quebrad|defeit|danificad|estragad|péssim|pessim|veio errad|ruim') THEN 'quality'
+             WHEN regexp_matches(t, 'preço|preco|caro|barato|valor|custo') THEN 'price'
+             WHEN regexp_matches(t, 'atendimento|vendedor|suporte|resposta|contato|reclamaç') THEN 'service'
+             ELSE 'other' END AS voc_category
+    FROM (SELECT *, lower(coalesce(review_comment_title, '') || ' ' || coalesce(review_comment_message, '')) AS t
+          FROM ordered) o
+)
+SELECT review_id, arg_min(order_id, _ord) AS order_id, CAST(NULL AS VARCHAR) AS product_id,
+       arg_max(review_score, _ord) AS review_score, arg_max(sentiment, _ord) AS sentiment,
+       arg_max(voc_category, _ord) AS voc_category, arg_max(confidence, _ord) AS confidence,
+       arg_max(review_date, _ord) AS review_date
+FROM every_row GROUP BY 1""")
+
 ALL = {
     "daily_kpi_recompute": DAILY_KPI_RECOMPUTE,
+    "review_labels_batch": REVIEW_LABELS_BATCH,
+    "review_dedupe_first": REVIEW_DEDUPE_FIRST,
+    "review_dedupe_latest": REVIEW_DEDUPE_LATEST,
+    "review_line_facts": REVIEW_LINE_FACTS,
+    "kpi_quality_gate": KPI_QUALITY_GATE,
+    "top_categories_by_gmv": TOP_CATEGORIES_BY_GMV,
+    "top_categories_by_volume": TOP_CATEGORIES_BY_VOLUME,
+    "category_rating": CATEGORY_RATING,
+    "category_sales": CATEGORY_SALES,
+    "recent_negative_categories": RECENT_NEGATIVE_CATEGORIES,
+    "voc_breakdown": VOC_BREAKDOWN,
+    "kpi_summary": KPI_SUMMARY,
+    "gmv_change_drivers": GMV_CHANGE_DRIVERS,
+    "negative_vs_gmv": NEGATIVE_VS_GMV,
+    "category_trend": CATEGORY_TREND,
+    "promotion_candidates": PROMOTION_CANDIDATES,
+    "voc_review_text": VOC_REVIEW_TEXT,
+    "first_commented_reviews": FIRST_COMMENTED_REVIEWS,
+    "reviewed_orders": REVIEWED_ORDERS,
+    "rising_negative_products": RISING_NEGATIVE_PRODUCTS,
+    "declining_products": DECLINING_PRODUCTS,
+    "repurchase_rate": REPURCHASE_RATE,
+    "customer_churn": CUSTOMER_CHURN,
+    "seller_node_keys": SELLER_NODE_KEYS,
+    "order_primary_seller": ORDER_PRIMARY_SELLER,
+    "purchase_time_repair": PURCHASE_TIME_REPAIR,
+    "usage_report": USAGE_REPORT,
+    "usage_by_endpoint": USAGE_BY_ENDPOINT,
+    "request_key_attribution": REQUEST_KEY_ATTRIBUTION,
+    "question_intent": QUESTION_INTENT,
+    "topic_retention": TOPIC_RETENTION,
+    "topic_message_counts": TOPIC_MESSAGE_COUNTS,
+    "raw_snapshot_load": RAW_SNAPSHOT_LOAD,
+    "review_analysis_merge": REVIEW_ANALYSIS_MERGE,
 }

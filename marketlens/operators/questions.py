@@ -38,7 +38,7 @@ def _rating_parts(metrics: DataFrame) -> DataFrame:
 
 def top_categories_by_gmv(metrics: DataFrame, k: int = 5) -> DataFrame:
     per = metrics.groupBy("category_name_en").agg(F.sum("gmv").alias("gmv"))
-    out = _ranked(per, [F.desc("gmv"), F.asc("category_name_en")], k)
+    out = _ranked(per, [F.desc("gmv"), F.asc_nulls_last("category_name_en")], k)
     return out.select("rank", "category_name_en", "gmv")
 
 
@@ -46,13 +46,13 @@ def top_categories_by_volume(metrics: DataFrame, measure: str = "units_sold", k:
     if measure not in ("units_sold", "order_count"):
         raise ValueError("measure must be 'units_sold' or 'order_count'")
     per = metrics.groupBy("category_name_en").agg(F.sum(measure).cast("long").alias("total"))
-    out = _ranked(per, [F.desc("total"), F.asc("category_name_en")], k)
+    out = _ranked(per, [F.desc("total"), F.asc_nulls_last("category_name_en")], k)
     return out.select("rank", "category_name_en", "total")
 
 
 def category_rating(metrics: DataFrame, k: int = 5) -> DataFrame:
     per = _rating_parts(metrics).where(F.col("rating").isNotNull())
-    out = _ranked(per, [F.asc("rating"), F.asc("category_name_en")], k)
+    out = _ranked(per, [F.asc("rating"), F.asc_nulls_last("category_name_en")], k)
     return out.select("rank", "category_name_en", "rating")
 
 
@@ -78,7 +78,7 @@ def recent_negative_categories(metrics: DataFrame, as_of=None, days: int = 7, k:
            .groupBy("category_name_en")
            .agg(F.sum("negative_review_count").cast("long").alias("negatives"))
            .where(F.col("negatives") > 0))
-    out = _ranked(per, [F.desc("negatives"), F.asc("category_name_en")], k)
+    out = _ranked(per, [F.desc("negatives"), F.asc_nulls_last("category_name_en")], k)
     return out.select("rank", "category_name_en", "negatives")
 
 
@@ -132,8 +132,9 @@ def gmv_change_drivers(metrics: DataFrame, as_of=None) -> DataFrame:
 
 def negative_vs_gmv(metrics: DataFrame) -> DataFrame:
     """Pearson r over a category's days; NULL for fewer than 2 days or a constant series."""
-    x = F.col("negative_review_count").cast("double")
-    y = F.col("gmv").cast("double")
+    both = F.col("negative_review_count").isNotNull() & F.col("gmv").isNotNull()
+    x = F.when(both, F.col("negative_review_count").cast("double"))
+    y = F.when(both, F.col("gmv").cast("double"))
     per = metrics.groupBy("category_name_en").agg(
         F.count(F.lit(1)).alias("days"),
         F.covar_pop(x, y).alias("_cov"),
@@ -171,7 +172,7 @@ def declining_products(lines: DataFrame, orders: DataFrame, as_of=None, k: int =
         F.sum(in_cur.cast("long")).alias("current_units"))
         .where(F.col("prior_units") > F.col("current_units"))
         .withColumn("drop", F.col("prior_units") - F.col("current_units")))
-    out = _ranked(per, [F.desc("drop"), F.asc("product_id")], k)
+    out = _ranked(per, [F.desc("drop"), F.asc_nulls_last("product_id")], k)
     return out.select("rank", "product_id", "prior_units", "current_units", "drop")
 
 
@@ -192,7 +193,7 @@ def rising_negative_products(labelled_reviews: DataFrame, lines: DataFrame, as_o
         F.sum(F.col("is_prev").cast("long")).alias("previous"))
         .where(F.col("recent") > F.col("previous"))
         .withColumn("increase", F.col("recent") - F.col("previous")))
-    out = _ranked(per, [F.desc("increase"), F.asc("product_id")], k)
+    out = _ranked(per, [F.desc("increase"), F.asc_nulls_last("product_id")], k)
     return out.select("rank", "product_id", "recent", "previous", "increase")
 
 

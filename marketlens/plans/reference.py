@@ -201,7 +201,7 @@ WITH o AS (
 ),
 buyer AS (
     SELECT customer_unique_id, max(ts) AS last_ts,
-           arg_min(customer_state, (epoch_us(TIMESTAMP '9999-01-01') - epoch_us(ts), customer_id)) AS customer_state
+           arg_min_null(customer_state, (epoch_us(TIMESTAMP '9999-01-01') - epoch_us(ts), customer_id)) AS customer_state
     FROM o GROUP BY 1
 ),
 a AS (SELECT CAST(max(ts) AS DATE) AS as_of FROM o)
@@ -218,7 +218,7 @@ FROM shop_sellers"""
 
 ORDER_PRIMARY_SELLER = """
 WITH ordered AS (SELECT *, row_number() OVER () AS _ord FROM order_lines)
-SELECT order_id, arg_min(seller_id, _ord) AS seller_id FROM ordered GROUP BY 1"""
+SELECT order_id, arg_min_null(seller_id, _ord) AS seller_id FROM ordered GROUP BY 1"""
 
 PURCHASE_TIME_REPAIR = """
 SELECT order_id, coalesce(order_purchase_timestamp, TIMESTAMP '2017-01-01 00:00:00') AS event_ts,
@@ -289,10 +289,10 @@ REVIEW_ANALYSIS_MERGE = compose("first_reviews_labelled", select=""", every_row
     FROM (SELECT *, lower(coalesce(review_comment_title, '') || ' ' || coalesce(review_comment_message, '')) AS t
           FROM ordered) o
 )
-SELECT review_id, arg_min(order_id, _ord) AS order_id, CAST(NULL AS VARCHAR) AS product_id,
-       arg_max(review_score, _ord) AS review_score, arg_max(sentiment, _ord) AS sentiment,
-       arg_max(voc_category, _ord) AS voc_category, arg_max(confidence, _ord) AS confidence,
-       arg_max(review_date, _ord) AS review_date
+SELECT review_id, arg_min_null(order_id, _ord) AS order_id, CAST(NULL AS VARCHAR) AS product_id,
+       arg_max_null(review_score, _ord) AS review_score, arg_max_null(sentiment, _ord) AS sentiment,
+       arg_max_null(voc_category, _ord) AS voc_category, arg_max_null(confidence, _ord) AS confidence,
+       arg_max_null(review_date, _ord) AS review_date
 FROM every_row GROUP BY 1""")
 
 ALL = {

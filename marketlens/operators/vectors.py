@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.ids import vector_id
-from ..functions.text import non_empty, ustrip
+from ..functions.text import ustrip
+from ..sources import store
 
 DIM = 384
 VECTOR_TYPE = T.ArrayType(T.FloatType(), False)
@@ -123,7 +124,7 @@ _HIT = "qid string, cid string, sim double"
 def _topk_block(k: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
     def run(q: pd.DataFrame, c: pd.DataFrame) -> pd.DataFrame:
         if q.empty or c.empty:
-            return pd.DataFrame({"qid": [], "cid": [], "sim": []})
+            return _hits([], [], [])
         qv = np.stack(q["vec"].to_numpy()).astype(np.float64)
         cv = np.stack(c["vec"].to_numpy()).astype(np.float64)
         qv /= np.linalg.norm(qv, axis=1, keepdims=True)
@@ -144,10 +145,16 @@ def _topk_block(k: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
             qo.extend([qid] * len(pick))
             co.extend(cids[pick].tolist())
             so.extend(s[pick].tolist())
-        return pd.DataFrame({"qid": qo, "cid": co, "sim": so})
+        return _hits(qo, co, so)
     return run
 
 
+def _hits(qids: list, cids: list, sims: list) -> pd.DataFrame:
+    """Result frame with plain object string columns (what the Arrow writer expects)."""
+    return pd.DataFrame({"qid": pd.Series(qids, dtype=object), "cid": pd.Series(cids, dtype=object),
+                         "sim": pd.Series(sims, dtype="float64")})
+
+
 def _blocks(n: int, per_block: int) -> int:
     return max(1, math.ceil(n / per_block))
 
@@ -162,10 +169,11 @@ def blocked_top_k(queries: DataFrame, candidates: DataFrame, k: int, group: list
     """
     qb = F.lit(q_blocks) if isinstance(q_blocks, int) else q_blocks
     cb = F.lit(c_blocks) if isinstance(c_blocks, int) else c_blocks
-    q = (queries.withColumn("_qb", F.pmod(F.xxhash64("qid"), qb))
-         .withColumn("_cb", F.explode(F.sequence(F.lit(0), cb - 1))))
-    c = (candidates.withColumn("_cb", F.pmod(F.xxhash64("cid"), cb))
-         .withColumn("_qb", F.explode(F.sequence(F.lit(0), qb - 1))))
+    # Both sides must carry the grouping keys with identical types, or they hash apart.
+    q = (queries.withColumn("_qb", F.pmod(F.xxhash64("qid"), qb).cast("int"))
+         .withColumn("_cb", F.explode(F.sequence(F.lit(0), (cb - 1).cast("int")))))
+    c = (candidates.withColumn("_cb", F.pmod(F.xxhash64("cid"), cb).cast("int"))
+         .withColumn("_qb", F.explode(F.sequence(F.lit(0), (qb - 1).cast("int")))))
     keys = [*group, "_qb", "_cb"]
     hits = (q.select(*keys, "qid", "vec").groupBy(*keys)
             .cogroup(c.select(*keys, "cid", "vec").groupBy(*keys))
@@ -184,54 +192,71 @@ def exact_top_k(queries: DataFrame, candidates: DataFrame, k: int = 5,
 
 
 def ivf_top_k(queries: DataFrame, candidates: DataFrame, k: int = 5, cells: int | None = None,
-              probes: int = 4, block_rows: int = 20000, seed: int = 7) -> DataFrame:
-    """Approximate cosine top-k: k-means cells over the candidates, ``probes`` per query."""
+              probe_share: float = 0.1, min_probed: int = 50, block_rows: int = 20000,
+              seed: int = 7, max_iter: int = 10) -> DataFrame:
+    """Approximate cosine top-k through an inverted-file index.
+
+    The candidates are clustered into ``cells`` k-means cells (about sqrt(n) by
+    default). Each query scans its nearest cells, at least ``probe_share`` of them and
+    enough to cover ``min_probed`` candidates, so every query with k or more
+    candidates gets k answers. The centres and cell sizes are one row per cell, a
+    table bounded by ``cells``, which is what gets broadcast.
+    """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
-    nc = candidates.count()
-    cells = cells or max(1, int(math.sqrt(nc)))
+    from pyspark.ml.feature import Normalizer
+
     def unit(df: DataFrame) -> DataFrame:
-        norm = F.sqrt(F.aggregate(F.transform("vec", lambda y: y * y), F.lit(0.0), lambda a, b: a + b))
-        return df.withColumn("features", array_to_vector(F.transform("vec", lambda x: x / norm)))
+        raw = df.withColumn("_raw", array_to_vector("vec"))
+        return Normalizer(inputCol="_raw", outputCol="features", p=2.0).transform(raw).drop("_raw")
 
-    model = KMeans(k=cells, seed=seed, featuresCol="features", predictionCol="cell").fit(unit(candidates))
-    centers = np.array([c for c in model.clusterCenters()], dtype=np.float64)
-    cells = len(centers)
-    probes = min(probes, cells)
-    cand = model.transform(unit(candidates)).select("cid", "vec", "cell")
-    bc = candidates.sparkSession.sparkContext.broadcast(centers)
+    nc = candidates.count()
+    cells = cells or max(1, int(math.sqrt(nc)))
+    model = KMeans(k=cells, seed=seed, featuresCol="features", predictionCol="cell", initMode="random",
+                   maxIter=max_iter, tol=1e-3).fit(unit(candidates))
+    cand = store.stage(model.transform(unit(candidates)).select("cid", "vec", "cell"))
+    sizes = {r["cell"]: r["n"] for r in cand.groupBy("cell").agg(F.count(F.lit(1)).alias("n")).collect()}
+    centers = np.array(model.clusterCenters(), dtype=np.float64)
+    size_arr = np.array([sizes.get(i, 0) for i in range(len(centers))], dtype=np.int64)
+    min_cells = max(1, math.ceil(probe_share * len(centers)))
+    bc = candidates.sparkSession.sparkContext.broadcast((centers, size_arr))
 
     def nearest(it: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cen = bc.value
+        cen, size = bc.value
         for pdf in it:
-            if pdf.empty:
-                yield pd.DataFrame({"qid": [], "vec": [], "cell": []})
-                continue
-            v = np.stack(pdf["vec"].to_numpy()).astype(np.float64)
-            v /= np.linalg.norm(v, axis=1, keepdims=True)
-            top = np.argsort(-(v @ cen.T), axis=1)[:, :probes]
-            yield pd.DataFrame({"qid": np.repeat(pdf["qid"].to_numpy(), probes),
-                                "vec": np.repeat(pdf["vec"].to_numpy(), probes),
-                                "cell": top.reshape(-1).astype(np.int32)})
+            qids, vecs, picked = [], [], []
+            if not pdf.empty:
+                v = np.stack(pdf["vec"].to_numpy()).astype(np.float64)
+                v /= np.linalg.norm(v, axis=1, keepdims=True)
+                order = np.argsort(-(v @ cen.T), axis=1)
+                for i in range(len(pdf)):
+                    covered = np.cumsum(size[order[i]])
+                    n = max(min_cells, int(np.searchsorted(covered, min(min_probed, covered[-1]))) + 1)
+                    for cell in order[i][:n]:
+                        qids.append(pdf["qid"].iat[i])
+                        vecs.append(pdf["vec"].iat[i])
+                        picked.append(int(cell))
+            yield pd.DataFrame({"qid": pd.Series(qids, dtype=object), "vec": pd.Series(vecs, dtype=object),
+                                "cell": pd.Series(picked, dtype="int32")})
 
     q = queries.select("qid", "vec").mapInPandas(nearest, "qid string, vec array<float>, cell int")
     # Crowded cells are cut into several blocks of about block_rows rows on each side.
-    # Both size tables have one row per cell, a number bounded by ``cells``.
     def blocks_per_cell(df: DataFrame, name: str) -> DataFrame:
         n = df.groupBy("cell").agg(F.count(F.lit(1)).alias("_n"))
         return n.select("cell", F.greatest(F.lit(1), F.ceil(F.col("_n") / block_rows)).cast("int").alias(name))
 
-    sizes = (blocks_per_cell(cand, "_cbn")
-             .join(blocks_per_cell(q, "_qbn"), "cell", "full")
-             .na.fill(1, ["_cbn", "_qbn"]))
-    cand = cand.join(F.broadcast(sizes), "cell")
-    q = q.join(F.broadcast(sizes), "cell")
+    blocks = (blocks_per_cell(cand, "_cbn").join(blocks_per_cell(q, "_qbn"), "cell", "full")
+              .na.fill(1, ["_cbn", "_qbn"]))
+    cand = cand.join(F.broadcast(blocks), "cell")
+    q = q.join(F.broadcast(blocks), "cell")
     return blocked_top_k(q, cand, k, ["cell"], F.col("_qbn"), F.col("_cbn"))
 
 
 def cosine_search(vectors: DataFrame, k: int = 5, approximate: bool = False, **kw) -> DataFrame:
     """Top-k review vectors for every question vector (request_id, rank, review_id, sim)."""
+    # Staged once: both sides are read several times (sizes, index training, scoring).
+    vectors = store.stage(vectors.where(F.col("source").isin("question", "review")))
     qs = vectors.where(F.col("source") == "question").select(F.col("source_id").alias("qid"), F.col("vector").alias("vec"))
     cs = vectors.where(F.col("source") == "review").select(F.col("source_id").alias("cid"), F.col("vector").alias("vec"))
     hits = ivf_top_k(qs, cs, k, **kw) if approximate else exact_top_k(qs, cs, k, **kw)

@@ -8,6 +8,7 @@ folder holds no log files.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -56,8 +57,12 @@ def parse_ts(text) -> F.Column:
 
 def read_log(spark: SparkSession, log_dir: str, kind: str = "all") -> DataFrame:
     """Log lines with node name and parsed time; ``kind`` is all, order or review."""
-    df = spark.read.schema(LINE_SCHEMA).json(log_dir)
-    if not df.inputFiles():
+    try:
+        df = spark.read.schema(LINE_SCHEMA).json(log_dir)
+        files = df.inputFiles()
+    except AnalysisException as exc:
+        raise FileNotFoundError(f"no event-log folder {log_dir}") from exc
+    if not files:
         raise FileNotFoundError(f"no event-log files under {log_dir}")
     if kind != "all":
         df = df.where(F.col("kind") == kind)
@@ -75,7 +80,11 @@ def scan_log(spark: SparkSession, log_dir: str, kind: str = "all") -> DataFrame:
 
 def read_raw_lines(spark: SparkSession, log_dir: str) -> DataFrame:
     """The lines as text, for publishing them byte for byte."""
-    df = spark.read.text(log_dir)
-    if not df.inputFiles():
+    try:
+        df = spark.read.text(log_dir)
+        files = df.inputFiles()
+    except AnalysisException as exc:
+        raise FileNotFoundError(f"no event-log folder {log_dir}") from exc
+    if not files:
         raise FileNotFoundError(f"no event-log files under {log_dir}")
     return df.select(F.col("value").alias("line"))

@@ -98,10 +98,9 @@ def review_events(reviews_ordered: DataFrame, first_seller: DataFrame, nodes: Da
     )
 
 
-def build_events(lines_ordered: DataFrame, reviews_ordered: DataFrame, sellers: DataFrame,
-                 orders: DataFrame, as_of: str | _dt.date = DEFAULT_AS_OF,
-                 granularity: str = "state_city", kind: str = "all") -> DataFrame:
-    """The shifted event table: one row per event, with its log line as JSON text."""
+def base_events(lines_ordered: DataFrame, reviews_ordered: DataFrame, sellers: DataFrame,
+                orders: DataFrame, granularity: str = "state_city", kind: str = "all") -> DataFrame:
+    """Unshifted events: one row per order line and per first review with a known seller."""
     if kind not in KINDS:
         raise ValueError(f"kind must be one of {KINDS}")
     nodes = seller_nodes(sellers, granularity)
@@ -116,14 +115,38 @@ def build_events(lines_ordered: DataFrame, reviews_ordered: DataFrame, sellers:
     for col in ("order_payload", "review_payload"):
         if col not in ev.columns:
             ev = ev.withColumn(col, F.lit(None))
-    latest = F.greatest(ev.select(F.max("ts")).scalar(), _ntz(SHIFT_FLOOR))
-    shift = F.datediff(F.lit(str(as_of)).cast("date"), F.to_date(latest))
-    ev = ev.withColumn("shift_days", shift.cast("int"))
+    return ev
+
+
+def log_shift(base: DataFrame, as_of: str | _dt.date = DEFAULT_AS_OF) -> int:
+    """Whole days from the latest event (floored at 2016-01-01) to ``as_of``.
+
+    One number for the whole log, computed by one aggregate over ``base``.
+    """
+    latest = F.greatest(F.max("ts"), _ntz(SHIFT_FLOOR))
+    return base.select(F.datediff(F.lit(str(as_of)).cast("date"), F.to_date(latest))).first()[0]
+
+
+def shift_events(base: DataFrame, as_of: str | _dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Move every event by whole days so the latest one falls on ``as_of``; add ids and lines.
+
+    The shift is one aggregate over ``base``; stage ``base`` first when it is the
+    result of joins, so that pass reads files instead of repeating them.
+    """
+    shift = log_shift(base, as_of)
+    ev = base.withColumn("shift_days", F.lit(shift).cast("int"))
     ev = ev.withColumn("occurred_at", F.col("ts") + F.make_dt_interval(F.col("shift_days")))
     ev = ev.withColumn("event_id", event_id(F.col("event_type"), F.col("natural_id")))
     return ev.withColumn("line", log_line())
 
 
+def build_events(lines_ordered: DataFrame, reviews_ordered: DataFrame, sellers: DataFrame,
+                 orders: DataFrame, as_of: str | _dt.date = DEFAULT_AS_OF,
+                 granularity: str = "state_city", kind: str = "all") -> DataFrame:
+    """The shifted event table: one row per event, with its log line as JSON text."""
+    return shift_events(base_events(lines_ordered, reviews_ordered, sellers, orders, granularity, kind), as_of)
+
+
 def _value(payload: Column) -> Column:
     return F.struct("event_id", "event_type", iso_utc(F.col("occurred_at")).alias("occurred_at"),
                     payload.alias("payload"))
@@ -181,6 +204,19 @@ def log_summary(events: DataFrame, as_of, granularity: str) -> DataFrame:
              F.lit(granularity).alias("granularity"))
 
 
+def summary_from_manifest(manifest: DataFrame, shift_days: Column, as_of, granularity: str) -> DataFrame:
+    """The one-row build summary, from the per-node manifest (one row per node)."""
+    return manifest.agg(
+        F.count(F.lit(1)).alias("nodes"),
+        F.coalesce(F.sum("events"), F.lit(0)).alias("total_events"),
+        F.coalesce(F.sum("order_items"), F.lit(0)).alias("order_items"),
+        F.coalesce(F.sum("reviews"), F.lit(0)).alias("reviews"),
+    ).select(F.col("nodes").cast("long"), F.col("total_events").cast("long"),
+             F.col("order_items").cast("long"), F.col("reviews").cast("long"),
+             shift_days.cast("int").alias("shift_days"), F.lit(str(as_of)).cast("date").alias("as_of"),
+             F.lit(granularity).alias("granularity"))
+
+
 def topic_for_kind(kind: Column) -> Column:
     """Order events go to the order topic; every other kind to the review topic."""
     return F.when(kind == "order", F.lit(ORDER_TOPIC)).otherwise(F.lit(REVIEW_TOPIC))

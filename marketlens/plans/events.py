@@ -22,12 +22,22 @@ def derive_events(spark: SparkSession, tables_dir: str, as_of=E.DEFAULT_AS_OF,
 def write_event_log(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                     as_of=E.DEFAULT_AS_OF, granularity: str = "state_city",
                     kind: str = "all") -> tuple[str, DataFrame]:
-    """Write the log, its node manifest and its summary; return (folder, staged events)."""
+    """Write the log, its node manifest and its summary; return (folder, events).
+
+    The unshifted events are staged once; the shift, the lines, the manifest and the
+    summary are all computed from the staged files.
+    """
     out_dir = out_dir or store.new_run_dir(spark, "event_log")
-    ev = store.stage(derive_events(spark, tables_dir, as_of, granularity, kind))
+    t = Tables(spark, tables_dir)
+    base = store.stage(E.base_events(t("order_lines", ordered=True), t("order_reviews", ordered=True),
+                                     t("shop_sellers"), t("shop_orders"), granularity, kind))
+    ev = E.shift_events(base, as_of)
     eventlog.write_log(ev, f"{out_dir}/log")
     E.node_manifest(ev).write.mode("errorifexists").json(f"{out_dir}/manifest")
-    E.log_summary(ev, as_of, granularity).write.mode("errorifexists").json(f"{out_dir}/summary")
+    manifest = spark.read.schema(E.node_manifest(ev).schema).json(f"{out_dir}/manifest")
+    shift = F.lit(E.log_shift(base, as_of))
+    (E.summary_from_manifest(manifest, shift, as_of, granularity)
+     .write.mode("errorifexists").json(f"{out_dir}/summary"))
     return out_dir, ev
 
 

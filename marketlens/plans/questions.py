@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators import payments
 from ..operators import questions as Q
 from ..sources.tables import RAW_TABLES, Tables
 from .kpi import compute_daily_metrics, first_reviews
@@ -118,3 +119,9 @@ def adhoc_sql(spark: SparkSession, tables_dir: str, sql: str = DEFAULT_ADHOC_SQL
     for name, df in (extra_views or {}).items():
         df.createOrReplaceTempView(name)
     return spark.sql(sql).limit(max_rows)
+
+
+def payment_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How orders are paid: per purchase month and payment type."""
+    t = Tables(spark, tables_dir)
+    return payments.payment_mix(t("order_payments"), t("shop_orders"))

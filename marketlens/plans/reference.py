@@ -332,3 +332,17 @@ ALL = {
     "raw_snapshot_load": RAW_SNAPSHOT_LOAD,
     "review_analysis_merge": REVIEW_ANALYSIS_MERGE,
 }
+
+PAYMENT_MIX = """
+WITH p AS (
+    SELECT p.*, strftime(o.order_purchase_timestamp, '%Y-%m') AS month
+    FROM order_payments p LEFT JOIN shop_orders o ON o.order_id = p.order_id
+),
+per AS (
+    SELECT month, payment_type, count(DISTINCT order_id) AS orders, count(*) AS payments,
+           CAST(sum(payment_value) AS DECIMAL(26,2)) AS value, avg(payment_installments) AS avg_installments
+    FROM p GROUP BY 1, 2
+)
+SELECT *, value::DOUBLE / (sum(value) OVER (PARTITION BY month))::DOUBLE AS value_share FROM per"""
+
+ALL["payment_mix"] = PAYMENT_MIX

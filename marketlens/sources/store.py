@@ -39,9 +39,15 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 
 
 def stage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the reliable checkpoint folder and cut its lineage."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialise ``df`` as Parquet in the shared folder and continue from the files.
+
+    This cuts lineage (a lost executor re-reads files instead of recomputing joins), and
+    later readers get column pruning and filter push-down on the staged data.
+    """
+    spark = df.sparkSession
+    path = f"{shared_root(spark)}/{_WORK_SUBDIR}/stage/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def try_read_parquet(spark: SparkSession, path: str, schema=None) -> DataFrame | None:

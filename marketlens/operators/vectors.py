@@ -193,7 +193,7 @@ def exact_top_k(queries: DataFrame, candidates: DataFrame, k: int = 5,
 
 def ivf_top_k(queries: DataFrame, candidates: DataFrame, k: int = 5, cells: int | None = None,
               probe_share: float = 0.1, min_probed: int = 50, block_rows: int = 20000,
-              seed: int = 7, max_iter: int = 10) -> DataFrame:
+              seed: int = 7, max_iter: int = 10, max_cells: int = 4096) -> DataFrame:
     """Approximate cosine top-k through an inverted-file index.
 
     The candidates are clustered into ``cells`` k-means cells (about sqrt(n) by
@@ -212,7 +212,9 @@ def ivf_top_k(queries: DataFrame, candidates: DataFrame, k: int = 5, cells: int
         return Normalizer(inputCol="_raw", outputCol="features", p=2.0).transform(raw).drop("_raw")
 
     nc = candidates.count()
-    cells = cells or max(1, int(math.sqrt(nc)))
+    # About sqrt(n) cells, at most max_cells, so the broadcast centres stay small
+    # (max_cells x dimension doubles); crowded cells are split into blocks below.
+    cells = cells or min(max_cells, max(1, int(math.sqrt(nc))))
     model = KMeans(k=cells, seed=seed, featuresCol="features", predictionCol="cell", initMode="random",
                    maxIter=max_iter, tol=1e-3).fit(unit(candidates))
     cand = store.stage(model.transform(unit(candidates)).select("cid", "vec", "cell"))

@@ -16,10 +16,15 @@ def review_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Tables(spark, tables_dir)("broker_messages").where(F.col("topic") == "review_created")
 
 
+def review_dead_letters_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dead letters of the review topic with their reason (not written)."""
+    return T.dead_letters(T.parse_review_messages(review_messages(spark, tables_dir)))
+
+
 def review_dead_letters(spark: SparkSession, tables_dir: str, dlq_dir: str | None = None) -> DataFrame:
     """Dead letters of the review topic with their reason; also written to the DLQ folder."""
     dlq_dir = dlq_dir or store.new_run_dir(spark, DLQ_TOPIC)
-    dead = T.dead_letters(T.parse_review_messages(review_messages(spark, tables_dir)))
+    dead = review_dead_letters_frame(spark, tables_dir)
     (dead.select(F.lit(DLQ_TOPIC).alias("topic"), "key", "value", "reason",
                  F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"))
      .write.mode("errorifexists").parquet(dlq_dir))

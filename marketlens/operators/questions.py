@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.dates import in_last_days, month_periods
 from ..functions.text import rtrim_spaces
 
 
@@ -74,7 +75,7 @@ def latest(df: DataFrame, col: str) -> Column:
 def recent_negative_categories(metrics: DataFrame, as_of=None, days: int = 7, k: int = 5) -> DataFrame:
     """Inclusive window: metric_date >= as_of - days, no upper bound."""
     a = _date_param(as_of, latest(metrics, "metric_date"))
-    per = (metrics.where(F.col("metric_date") >= F.date_sub(a, days))
+    per = (metrics.where(in_last_days(F.col("metric_date"), a, days))
            .groupBy("category_name_en")
            .agg(F.sum("negative_review_count").cast("long").alias("negatives"))
            .where(F.col("negatives") > 0))
@@ -85,7 +86,7 @@ def recent_negative_categories(metrics: DataFrame, as_of=None, days: int = 7, k:
 def voc_breakdown(labelled_reviews: DataFrame, as_of=None, days: int = 30) -> DataFrame:
     r = labelled_reviews.where(F.col("review_date").isNotNull())
     a = _date_param(as_of, latest(r, "review_date"))
-    per = (r.where(F.col("review_date") >= F.date_sub(a, days))
+    per = (r.where(in_last_days(F.col("review_date"), a, days))
            .groupBy("voc_category", "sentiment").agg(F.count(F.lit(1)).alias("reviews")))
     total = F.sum("reviews").over(Window.partitionBy())
     return per.select("voc_category", "sentiment", F.col("reviews").cast("long"),
@@ -107,13 +108,6 @@ def kpi_summary(metrics: DataFrame) -> DataFrame:
     )
 
 
-def month_periods(as_of: Column) -> tuple[Column, Column, Column]:
-    """(start of as_of's month, start of the previous month, end of the previous month)."""
-    cur_start = F.trunc(as_of, "month")
-    prev_start = F.add_months(cur_start, -1)
-    return cur_start, prev_start, F.date_sub(cur_start, 1)
-
-
 def gmv_change_drivers(metrics: DataFrame, as_of=None) -> DataFrame:
     a = _date_param(as_of, latest(metrics, "metric_date"))
     cur_start, prev_start, prev_end = month_periods(a)
@@ -182,7 +176,7 @@ def rising_negative_products(labelled_reviews: DataFrame, lines: DataFrame, as_o
     a = _date_param(as_of, latest(r, "review_date"))
     neg = r.where((F.col("sentiment") == "negative") & F.col("review_date").isNotNull()).select(
         "review_id", "order_id", "review_date")
-    recent = F.col("review_date") >= F.date_sub(a, days)
+    recent = in_last_days(F.col("review_date"), a, days)
     prev = (F.col("review_date") >= F.date_sub(a, 2 * days)) & (F.col("review_date") < F.date_sub(a, days))
     pairs = (neg.where(recent | prev)
              .join(lines.select("order_id", "product_id").distinct(), "order_id")

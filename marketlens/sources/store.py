@@ -75,26 +75,52 @@ def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> No
     w.parquet(path)
 
 
+def partition_values(df: DataFrame, col: str) -> list:
+    """Distinct values of a partition column (bounded by the table's partition count)."""
+    return [r[0] for r in df.select(col).distinct().collect()]
+
+
 def upsert_partitions(spark: SparkSession, path: str, new: DataFrame, keys: list[str],
                       partition_col: str, schema=None) -> None:
     """Upsert ``new`` into the partitioned Parquet table at ``path`` by ``keys``.
 
-    Only partitions that receive new rows are read and rewritten (dynamic partition
-    overwrite), so the cost follows the size of the update, not of the table. The
-    partition column is a function of the key, so a key never moves between partitions.
+    Only partitions that receive new rows are read (pruned by a literal list of their
+    values) and rewritten (dynamic partition overwrite), so the cost follows the size of
+    the update, not of the table. The partition column must be a function of the key,
+    so a key never moves between partitions.
     """
     old = try_read_parquet(spark, path, schema)
     if old is None:
         new.write.mode("overwrite").partitionBy(partition_col).parquet(path)
         return
-    touched = new.select(partition_col).distinct()
-    old_touched = old.join(F.broadcast(touched), partition_col, "left_semi")
+    touched = partition_values(new, partition_col)
+    old_touched = old.where(F.col(partition_col).isin(touched))
     kept = old_touched.join(new.select(*keys).distinct(), keys, "left_anti")
     merged = stage(kept.unionByName(new.select(*old.columns)))
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
 
 
+def replace_partitions(spark: SparkSession, path: str, rows: DataFrame, partition_col: str,
+                       replaced: list, key: str) -> None:
+    """Make partitions ``replaced`` of the table hold exactly ``rows``.
+
+    ``rows`` must hold only rows of those partitions. A partition left with no rows gets
+    one placeholder row whose ``key`` is NULL, so the overwrite still clears it; readers
+    drop rows with a NULL key.
+    """
+    staged = stage(rows)
+    present = set(partition_values(staged, partition_col))
+    empty = [v for v in replaced if v not in present]
+    out = staged
+    if empty:
+        part_type = staged.schema[partition_col].dataType
+        holders = spark.createDataFrame([(v,) for v in empty], f"{partition_col} {part_type.simpleString()}")
+        out = staged.unionByName(holders, allowMissingColumns=True)
+    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(partition_col).parquet(path))
+
+
 def _fs(spark: SparkSession, path: str):
     jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
     return jpath, jpath.getFileSystem(spark._jsc.hadoopConfiguration())

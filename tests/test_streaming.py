@@ -14,6 +14,7 @@ from marketlens.streaming import pipeline as P
 from marketlens.streaming.consumers import PipelinePaths
 
 from .compare import norm_rows
+from .tables import ts
 
 FIXED = ["review_id", "order_id", "product_id", "review_score", "sentiment", "voc_category", "confidence",
          "sim_review_date"]
@@ -105,3 +106,38 @@ def test_dead_letters_keep_bytes(spark, small_dir, one_batch):
     same = dlq["key"].eqNullSafe(src["key"]) & (dlq["value"] == src["value"])
     assert joined.where(same).count() == dlq.count() > 0
     assert dlq.where(F.col("reason").isNull()).count() == 0
+
+
+def _msg(offset, review_id, score, date, title=None):
+    # Made-up review_created message for the test.
+    import json
+    value = json.dumps({"event_id": f"e-{review_id}", "event_type": "review_created",
+                        "occurred_at": f"{date}T00:00:00+00:00",
+                        "payload": {"review_id": review_id, "order_id": "o1", "review_score": score,
+                                    "review_comment_title": title, "review_comment_message": None,
+                                    "seller_id": "s1", "sim_review_date": date}})
+    return ("review_created", 0, offset, "s1", value, ts(f"2026-06-01 00:00:{offset:02d}"))
+
+
+def test_review_that_moves_date_leaves_its_old_date(spark, tmp_path):
+    from decimal import Decimal
+
+    from .tables import write_tables
+    tables = write_tables(str(tmp_path / "t"), {
+        "order_lines": [("o1", 1, "p1", "s1", ts("2024-01-01"), Decimal("10.00"), Decimal("1.00"))],
+        "shop_products": [("p1", "moveis", None, None, None, None, None, None, None)],
+        "category_names": [("moveis", "furniture")],
+    })
+    msgs = str(tmp_path / "msgs")
+    write_tables(msgs + "/a", {"broker_messages": [_msg(0, "r1", 5, "2024-01-05")]})
+    write_tables(msgs + "/b", {"broker_messages": [_msg(1, "r1", 1, "2024-03-07", "atraso")]})
+    os.utime(f"{msgs}/b/broker_messages.parquet", (2_000_000, 2_000_000))
+    os.utime(f"{msgs}/a/broker_messages.parquet", (1_000_000, 1_000_000))
+    paths = _run(spark, msgs + "/*/broker_messages.parquet", tables, str(tmp_path / "run"), max_files=1)
+    (row,) = P.analysis_table(spark, paths).collect()
+    assert (row.order_id, row.review_score, row.voc_category, str(row.sim_review_date)) == \
+        ("o1", 1, "delivery", "2024-03-07")
+    m = [(str(r.metric_date), r.negative_review_count) for r in P.metrics_table(spark, paths).collect()]
+    assert m == [("2024-03-07", 1)]
+    feed = {str(r.metric_date): r.negative_review_count for r in P.compacted_feed(spark, paths).collect()}
+    assert feed["2024-03-07"] == 1

@@ -127,13 +127,13 @@ def log_shift(base: DataFrame, as_of: str | _dt.date = DEFAULT_AS_OF) -> int:
     return base.select(F.datediff(F.lit(str(as_of)).cast("date"), F.to_date(latest))).first()[0]
 
 
-def shift_events(base: DataFrame, as_of: str | _dt.date = DEFAULT_AS_OF) -> DataFrame:
+def shift_events(base: DataFrame, as_of: str | _dt.date = DEFAULT_AS_OF, shift: int | None = None) -> DataFrame:
     """Move every event by whole days so the latest one falls on ``as_of``; add ids and lines.
 
     The shift is one aggregate over ``base``; stage ``base`` first when it is the
     result of joins, so that pass reads files instead of repeating them.
     """
-    shift = log_shift(base, as_of)
+    shift = log_shift(base, as_of) if shift is None else shift
     ev = base.withColumn("shift_days", F.lit(shift).cast("int"))
     ev = ev.withColumn("occurred_at", F.col("ts") + F.make_dt_interval(F.col("shift_days")))
     ev = ev.withColumn("event_id", event_id(F.col("event_type"), F.col("natural_id")))
@@ -178,14 +178,16 @@ def node_file_names(events: DataFrame) -> DataFrame:
                         .otherwise(F.concat(F.col("_base"), F.lit("_"), n.cast("string"))).alias("file_name"))
 
 
-def node_manifest(events: DataFrame) -> DataFrame:
+def node_manifest(events: DataFrame, names: DataFrame | None = None) -> DataFrame:
+    """Per node: file name, events, distinct sellers, counts by kind, first and last ts."""
     per = events.groupBy("node_key").agg(
         F.count(F.lit(1)).alias("events"),
         F.countDistinct("seller_id").alias("sellers"),
         F.sum((F.col("kind") == "order").cast("long")).alias("order_items"),
         F.sum((F.col("kind") == "review").cast("long")).alias("reviews"),
         F.min("ts").alias("ts_start"), F.max("ts").alias("ts_end"))
-    return per.join(node_file_names(events), "node_key").select(
+    names = names if names is not None else node_file_names(events)
+    return per.join(names, "node_key").select(
         "node_key", "file_name", F.col("events").cast("long"), F.col("sellers").cast("long"),
         F.coalesce("order_items", F.lit(0)).cast("long").alias("order_items"),
         F.coalesce("reviews", F.lit(0)).cast("long").alias("reviews"), "ts_start", "ts_end")

@@ -38,11 +38,12 @@ LINE_SCHEMA = T.StructType([
 ])
 
 
-def write_log(events: DataFrame, log_dir: str, slices: int | None = None) -> None:
+def write_log(events: DataFrame, log_dir: str, slices: int | None = None,
+              names: DataFrame | None = None) -> None:
     """Write each event's JSON line under ``log_dir/file_name=<node>/``."""
     spark = events.sparkSession
     n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    named = events.join(node_file_names(events), "node_key")
+    named = events.join(names if names is not None else node_file_names(events), "node_key")
     keys = ["file_name", "ts", "event_type", "event_id"]
     (named.select(*keys, "line")
      .repartitionByRange(n, *keys).sortWithinPartitions(*keys)

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the jobs whose results SQL can state exactly.
+"""DuckDB statements that state exactly what several jobs return; the tests compare them.
 
 Each constant is the full statement for one job, over views named like the raw
 tables. File order is the scan order of a view (``row_number() OVER ()``). The shared

@@ -1,7 +1,7 @@
-"""Reference SQL (DuckDB dialect) that states what several jobs return.
+"""SQL fragments (DuckDB dialect) shared by the statements in ``plans.duckdb_sql``.
 
-Each ``.sql`` file here is a fragment named for what it computes; ``reference_sql``
-joins the fragments a query needs and appends its final SELECT. The tests run these
+Each ``.sql`` file here is a fragment named for what it computes; ``compose``
+joins the fragments a statement needs and appends its final SELECT. The tests run these
 statements over the same Parquet tables and compare them with the Spark jobs.
 """
 

@@ -1,4 +1,4 @@
--- Daily KPIs per (review date, category): reference query for the KPI recompute.
+-- Daily KPIs per (review date, category): what the KPI recompute returns.
 , facts AS (
     SELECT r.review_id, r.order_id, r.review_date, r.review_score, r.sentiment, r.voc_category,
            l.price, coalesce(c.product_category_name_english, p.product_category_name, 'unknown') AS category_name_en

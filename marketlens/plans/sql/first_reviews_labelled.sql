@@ -1,5 +1,5 @@
 -- De-duplicated (first row per review_id in file order) and labelled reviews.
--- Shared prefix of the KPI reference queries; file order is the scan order of the view.
+-- Shared prefix of the KPI statements; file order is the scan order of the view.
 WITH ordered AS (
     SELECT *, row_number() OVER () AS _ord FROM order_reviews
 ),

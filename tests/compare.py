@@ -1,4 +1,4 @@
-"""Helpers to compare a Spark result with a DuckDB reference statement."""
+"""Helpers to compare a Spark result with a DuckDB statement."""
 
 from __future__ import annotations
 
@@ -58,4 +58,4 @@ def diff(a: list[tuple], b: list[tuple], limit: int = 5) -> str:
     sa, sb = set(a), set(b)
     only_a = [r for r in a if r not in sb][:limit]
     only_b = [r for r in b if r not in sa][:limit]
-    return f"spark only: {only_a}\nreference only: {only_b}"
+    return f"spark only: {only_a}\nduckdb only: {only_b}"

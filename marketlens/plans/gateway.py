@@ -13,18 +13,26 @@ def _calls(spark: SparkSession, tables_dir: str) -> DataFrame:
     return G.distinct_calls(Tables(spark, tables_dir)("gateway_calls"))
 
 
+def _append_new(spark: SparkSession, rows: DataFrame, path: str, key: str = "request_id") -> None:
+    """Append only rows whose key the log at ``path`` does not hold yet."""
+    old = store.try_read_parquet(spark, path)
+    if old is not None:
+        rows = rows.join(old.select(key), key, "left_anti")
+    rows.write.mode("append").parquet(path)
+
+
 def write_request_logs(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> str:
     """Write the request, execution and model-usage logs, one row per request each.
 
-    The calls are de-duplicated and staged once, so the three logs share request ids
-    and a rerun writes the same rows.
+    The calls are de-duplicated and staged once, so the three logs share request ids;
+    a request already in a log is not written again, so reruns add nothing.
     """
     out_dir = out_dir or store.new_run_dir(spark, "gateway_logs")
     calls = store.stage(_calls(spark, tables_dir))
     keys = Tables(spark, tables_dir)("access_keys")
-    G.request_log(G.attribute_keys(calls, keys)).write.mode("errorifexists").parquet(f"{out_dir}/agent_requests")
-    G.execution_log(calls).write.mode("errorifexists").parquet(f"{out_dir}/agent_executions")
-    G.model_usage_log(calls).write.mode("errorifexists").parquet(f"{out_dir}/model_usage_logs")
+    _append_new(spark, G.request_log(G.attribute_keys(calls, keys)), f"{out_dir}/agent_requests")
+    _append_new(spark, G.execution_log(calls), f"{out_dir}/agent_executions")
+    _append_new(spark, G.model_usage_log(calls), f"{out_dir}/model_usage_logs")
     return out_dir
 
 

@@ -77,3 +77,24 @@ def test_model_failure_falls_back_to_rules(spark):
 
     got = {r.review_id: (r.sentiment, r.voc_category, r.source) for r in ML.model_labels(reviews, model).collect()}
     assert got == {"r1": ("negative", "quality", "rules"), "r2": ("positive", "other", "model")}
+
+
+def test_request_logs_once_per_request_on_rerun(spark, small_dir, tmp_path):
+    from marketlens.plans import gateway as jobs
+    out = str(tmp_path / "logs")
+    jobs.write_request_logs(spark, small_dir, out)
+    jobs.write_request_logs(spark, small_dir, out)
+    calls = spark.read.parquet(f"{small_dir}/gateway_calls.parquet").select("request_id").distinct().count()
+    for log in ("agent_requests", "agent_executions", "model_usage_logs"):
+        df = spark.read.parquet(f"{out}/{log}")
+        assert df.count() == df.select("request_id").distinct().count() == calls
+
+
+def test_insert_if_absent_is_idempotent(spark, small_dir):
+    from marketlens.operators import gateway as ops
+    keys = spark.read.parquet(f"{small_dir}/access_keys.parquet")
+    calls = spark.read.parquet(f"{small_dir}/gateway_calls.parquet")
+    once = ops.register_unknown_keys(keys, calls)
+    twice = ops.register_unknown_keys(once, calls)
+    assert once.count() == twice.count() == once.select("key_hash").distinct().count()
+    assert once.where("not is_active").count() >= keys.where("not is_active").count()

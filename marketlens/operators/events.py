@@ -127,7 +127,8 @@ def log_shift(base: DataFrame, as_of: str | _dt.date = DEFAULT_AS_OF) -> int:
     return base.select(F.datediff(F.lit(str(as_of)).cast("date"), F.to_date(latest))).first()[0]
 
 
-def shift_events(base: DataFrame, as_of: str | _dt.date = DEFAULT_AS_OF, shift: int | None = None) -> DataFrame:
+def shift_events(base: DataFrame, as_of: str | _dt.date = DEFAULT_AS_OF, shift: int | None = None,
+                 with_line: bool = True) -> DataFrame:
     """Move every event by whole days so the latest one falls on ``as_of``; add ids and lines.
 
     The shift is one aggregate over ``base``; stage ``base`` first when it is the
@@ -137,7 +138,7 @@ def shift_events(base: DataFrame, as_of: str | _dt.date = DEFAULT_AS_OF, shift:
     ev = base.withColumn("shift_days", F.lit(shift).cast("int"))
     ev = ev.withColumn("occurred_at", F.col("ts") + F.make_dt_interval(F.col("shift_days")))
     ev = ev.withColumn("event_id", event_id(F.col("event_type"), F.col("natural_id")))
-    return ev.withColumn("line", log_line())
+    return ev.withColumn("line", log_line()) if with_line else ev
 
 
 def build_events(lines_ordered: DataFrame, reviews_ordered: DataFrame, sellers: DataFrame,

@@ -32,14 +32,15 @@ def write_event_log(spark: SparkSession, tables_dir: str, out_dir: str | None =
     base = store.stage(E.base_events(t("order_lines", ordered=True), t("order_reviews", ordered=True),
                                      t("shop_sellers"), t("shop_orders"), granularity, kind))
     shift = E.log_shift(base, as_of)
-    ev = E.shift_events(base, as_of, shift)
-    names = store.stage(E.node_file_names(base))
+    ev = E.shift_events(base, as_of, shift, with_line=False)
+    names = E.node_file_names(base).persist()
     eventlog.write_log(ev, f"{out_dir}/log", names=names)
     manifest = E.node_manifest(base, names)
     manifest.write.mode("errorifexists").json(f"{out_dir}/manifest")
     manifest = spark.read.schema(manifest.schema).json(f"{out_dir}/manifest")
     (E.summary_from_manifest(manifest, F.lit(shift), as_of, granularity)
      .write.mode("errorifexists").json(f"{out_dir}/summary"))
+    names.unpersist()
     return out_dir, ev
 
 

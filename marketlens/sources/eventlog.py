@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..operators.events import node_file_names
+from ..operators.events import log_line, node_file_names
 from ..operators.ranking import row_number_within
 
 _PAYLOAD = T.StructType([T.StructField(n, t) for n, t in [
@@ -40,14 +40,18 @@ LINE_SCHEMA = T.StructType([
 
 def write_log(events: DataFrame, log_dir: str, slices: int | None = None,
               names: DataFrame | None = None) -> None:
-    """Write each event's JSON line under ``log_dir/file_name=<node>/``."""
+    """Write each event's JSON line under ``log_dir/file_name=<node>/``.
+
+    The JSON text is built after the range exchange, so the sampling pass that picks
+    the slice bounds reads only the sort keys and the line is rendered once.
+    """
     spark = events.sparkSession
     n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
     named = events.join(names if names is not None else node_file_names(events), "node_key")
     keys = ["file_name", "ts", "event_type", "event_id"]
-    (named.select(*keys, "line")
-     .repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-     .select("file_name", "line")
+    ranged = named.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    line = F.col("line") if "line" in events.columns else log_line()
+    (ranged.select("file_name", line.alias("line"))
      .write.mode("errorifexists").partitionBy("file_name").text(log_dir))
 
 

@@ -79,7 +79,7 @@ def test_published_values_round_trip(spark, shop, tmp_path):
     out, ev = jobs.write_event_log(spark, shop, str(tmp_path / "log2"))
     msgs = T.publish_frame(eventlog.read_raw_lines(spark, f"{out}/log")).collect()
     assert {m.topic for m in msgs} == {"order_events", "review_created"}
-    by_id = {r.event_id: json.loads(r.line)["value"] for r in ev.collect()}
+    by_id = {r.event_id: json.loads(r.line)["value"] for r in ev.withColumn("line", E.log_line()).collect()}
     for m in msgs:
         assert json.loads(m.value_json) == by_id[m.event_id]
 

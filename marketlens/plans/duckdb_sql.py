@@ -346,3 +346,57 @@ per AS (
 SELECT *, value::DOUBLE / (sum(value) OVER (PARTITION BY month))::DOUBLE AS value_share FROM per"""
 
 ALL["payment_mix"] = PAYMENT_MIX
+
+
+def _uuid5_sql(name_expr: str, namespace_hex: str) -> str:
+    """UUIDv5 text of a name, in DuckDB: SHA-1, version nibble 5, variant bits 10."""
+    h = f"sha1(unhex('{namespace_hex}') || encode({name_expr}))"
+    variant = f"substr('89ab', (('0x' || substr({h}, 17, 1))::INTEGER % 4) + 1, 1)"
+    return (f"substr({h}, 1, 8) || '-' || substr({h}, 9, 4) || '-5' || substr({h}, 14, 3) || '-' || "
+            f"{variant} || substr({h}, 18, 3) || '-' || substr({h}, 21, 12)")
+
+
+_EVENT_NS = "0b3e6a522f7a4c9b9b1e2a1d3c4f5e6a"
+_VECTOR_NS = "7b3e6a522f7a4c9b9b1e2a1d3c4f5e6a"
+
+STABLE_EVENT_IDS = f"""
+WITH names AS (
+    SELECT DISTINCT 'event' AS kind, 'order_item:' || order_id || ':' || CAST(order_item_id AS VARCHAR) AS name
+    FROM order_lines
+    UNION ALL SELECT 'event', 'review_created:' || review_id FROM (SELECT DISTINCT review_id FROM order_reviews)
+    UNION ALL SELECT 'event', 'review_analyzed:' || review_id FROM (SELECT DISTINCT review_id FROM order_reviews)
+    UNION ALL SELECT 'vector', review_id FROM (SELECT DISTINCT review_id FROM order_reviews)
+)
+SELECT kind, name,
+       CASE WHEN kind = 'vector' THEN {_uuid5_sql('name', _VECTOR_NS)} ELSE {_uuid5_sql('name', _EVENT_NS)} END AS id
+FROM names"""
+
+REVIEW_DEAD_LETTERS = """
+WITH m AS (
+    SELECT "partition", "offset", key, value,
+           CASE WHEN NOT coalesce(json_valid(value), false) OR json_type(value) <> 'OBJECT' THEN 'bad_json'
+                WHEN coalesce(json_type(value, '$.payload'), '') <> 'OBJECT' THEN 'bad_payload'
+                WHEN coalesce(json_type(value, '$.payload.review_id'), 'NULL') = 'NULL' THEN 'no_review_id'
+                WHEN coalesce(json_type(value, '$.payload.review_score'), 'NULL') NOT IN ('NULL', 'UBIGINT', 'BIGINT')
+                     THEN 'bad_score'
+           END AS reason
+    FROM broker_messages WHERE topic = 'review_created'
+)
+SELECT "partition", "offset", key, value, reason FROM m WHERE reason IS NOT NULL"""
+
+_HALF = compose(*_KPI, select="SELECT * FROM daily_category_metrics").replace(
+    "WITH ordered AS (\n    SELECT *, row_number() OVER () AS _ord FROM order_reviews\n)",
+    "WITH ordered AS (\n    SELECT * FROM (SELECT *, row_number() OVER () AS _ord FROM order_reviews)\n"
+    "    WHERE _ord <= (SELECT ceil(count(*) / 2) FROM order_reviews)\n)")
+
+KPI_MERGE = f"""
+WITH stored AS ({_HALF}),
+fresh AS (SELECT * FROM ({DAILY_KPI_RECOMPUTE}) WHERE metric_date >= DATE '2023-01-01')
+SELECT * FROM fresh
+UNION ALL
+SELECT s.* FROM stored s
+WHERE NOT EXISTS (SELECT 1 FROM fresh f WHERE f.metric_date = s.metric_date AND f.category_name_en = s.category_name_en)"""
+
+ALL["stable_event_ids"] = STABLE_EVENT_IDS
+ALL["review_dead_letters"] = REVIEW_DEAD_LETTERS
+ALL["kpi_merge"] = KPI_MERGE

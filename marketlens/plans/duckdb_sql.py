@@ -400,3 +400,62 @@ WHERE NOT EXISTS (SELECT 1 FROM fresh f WHERE f.metric_date = s.metric_date AND
 ALL["stable_event_ids"] = STABLE_EVENT_IDS
 ALL["review_dead_letters"] = REVIEW_DEAD_LETTERS
 ALL["kpi_merge"] = KPI_MERGE
+
+TOPIC_HEAD_SAMPLE = """
+WITH r AS (
+    SELECT *, row_number() OVER (PARTITION BY topic ORDER BY "partition", "offset") AS rank,
+           coalesce(json_valid(value), false) AS ok
+    FROM broker_messages
+)
+SELECT topic, CAST(rank AS INTEGER) AS rank, "partition", "offset", substr(key, 1, 18) AS key_head,
+       CASE WHEN ok THEN json_extract_string(value, '$.event_type') END AS event_type,
+       CASE WHEN ok THEN substr(json_extract_string(value, '$.occurred_at'), 1, 19) END AS occurred_head,
+       CASE WHEN ok AND json_type(value, '$.payload') = 'OBJECT'
+            THEN json_extract_string(value, '$.payload.seller_state') END AS seller_state,
+       CASE WHEN ok AND json_type(value, '$.payload') = 'OBJECT'
+            THEN json_extract_string(value, '$.payload.seller_city') END AS seller_city
+FROM r WHERE rank <= 3"""
+
+EVENT_AMPLIFY = """
+WITH m AS (
+    SELECT topic, "partition", "offset", key,
+           json_extract_string(value, '$.event_id') AS event_id,
+           json_extract_string(value, '$.payload.seller_id') AS seller_id,
+           json_extract_string(value, '$.payload.order_id') AS order_id,
+           json_extract_string(value, '$.payload.review_id') AS review_id
+    FROM broker_messages
+    WHERE coalesce(json_valid(value), false) AND json_type(value) = 'OBJECT'
+      AND json_type(value, '$.payload') = 'OBJECT'
+),
+c AS (SELECT m.*, CAST(k.copy AS INTEGER) AS copy FROM m, (SELECT unnest(range(3)) AS copy) k)
+SELECT topic, "partition", "offset", copy,
+       CASE WHEN copy > 0 THEN key || '-r' || copy ELSE key END AS key,
+       CASE WHEN copy > 0 THEN event_id || ':r' || copy ELSE event_id END AS event_id,
+       CASE WHEN copy > 0 AND coalesce(seller_id, '') <> '' THEN 'syn' || copy || ':' || seller_id ELSE seller_id END AS seller_id,
+       CASE WHEN copy > 0 AND coalesce(order_id, '') <> '' THEN 'syn' || copy || ':' || order_id ELSE order_id END AS order_id,
+       CASE WHEN copy > 0 AND coalesce(review_id, '') <> '' THEN 'syn' || copy || ':' || review_id ELSE review_id END AS review_id
+FROM c"""
+
+GATEWAY_REQUEST_LOG = """
+WITH r AS (SELECT DISTINCT ON (request_id) * FROM gateway_calls),
+k AS (SELECT key_hash, id FROM access_keys WHERE is_active)
+SELECT r.request_id,
+       CASE WHEN r.presented_key IS NULL OR r.presented_key = '' THEN NULL ELSE k.id END AS api_key_id,
+       r.endpoint, r.query_text, r.agent_type, r.session_id, r.cache_hit, r.latency_ms, r.created_at
+FROM r LEFT JOIN k ON k.key_hash = sha256(r.presented_key)"""
+
+INSERT_IF_ABSENT = f"""
+WITH cand AS (
+    SELECT sha256(presented_key) AS key_hash, min(created_at) AS created_at FROM gateway_calls
+    WHERE presented_key IS NOT NULL AND presented_key <> '' GROUP BY presented_key
+)
+SELECT key_hash, id, name, team, is_active, created_at FROM access_keys
+UNION ALL
+SELECT key_hash, {_uuid5_sql("'access_key:' || key_hash", _EVENT_NS)} AS id, CAST(NULL AS VARCHAR) AS name,
+       CAST(NULL AS VARCHAR) AS team, false AS is_active, created_at
+FROM cand WHERE key_hash NOT IN (SELECT key_hash FROM access_keys WHERE key_hash IS NOT NULL)"""
+
+ALL["topic_head_sample"] = TOPIC_HEAD_SAMPLE
+ALL["event_amplify"] = EVENT_AMPLIFY
+ALL["gateway_request_log"] = GATEWAY_REQUEST_LOG
+ALL["insert_if_absent"] = INSERT_IF_ABSENT

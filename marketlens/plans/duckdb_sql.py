@@ -459,3 +459,28 @@ ALL["topic_head_sample"] = TOPIC_HEAD_SAMPLE
 ALL["event_amplify"] = EVENT_AMPLIFY
 ALL["gateway_request_log"] = GATEWAY_REQUEST_LOG
 ALL["insert_if_absent"] = INSERT_IF_ABSENT
+
+_BANNED = ("insert|update|delete|drop|truncate|alter|create|grant|revoke|replace|merge|call|information_schema|"
+           "performance_schema|mysql|sys|sleep|benchmark|load_file|outfile")
+_ALLOWED = ("'shop_raw.category_translation', 'shop_raw.customers', 'shop_raw.sellers', 'shop_raw.products', "
+            "'shop_raw.orders', 'shop_raw.order_items', 'shop_raw.payments', 'shop_raw.reviews', "
+            "'shop_ops.review_analysis', 'shop_ops.daily_category_metrics'")
+
+SQL_LOG_SCREEN = f"""
+WITH r AS (SELECT DISTINCT request_id, generated_sql AS s FROM gateway_calls WHERE generated_sql IS NOT NULL),
+t AS (
+    SELECT request_id, s,
+           list_transform(regexp_extract_all(s, '(?i)\\b(?:from|join)\\s+([A-Za-z0-9_.`"]+)', 1),
+                          lambda x: lower(replace(replace(x, '`', ''), '"', ''))) AS names
+    FROM r
+)
+SELECT request_id,
+       CASE WHEN trim(regexp_replace(s, '\\s+', ' ', 'g')) = '' THEN 'empty'
+            WHEN regexp_matches(s, '(?i)\\b({_BANNED})\\b') THEN 'banned'
+            WHEN NOT regexp_matches(s, '(?i)^\\s*select\\b') THEN 'not_select'
+            WHEN len(list_filter(names, lambda x: NOT list_contains([{_ALLOWED}], x))) > 0 THEN 'table'
+            WHEN NOT regexp_matches(s, '(?i)\\blimit\\b') THEN 'no_limit'
+            ELSE 'ok' END AS verdict
+FROM t"""
+
+ALL["sql_log_screen"] = SQL_LOG_SCREEN

@@ -141,3 +141,35 @@ def test_review_that_moves_date_leaves_its_old_date(spark, tmp_path):
     assert m == [("2024-03-07", 1)]
     feed = {str(r.metric_date): r.negative_review_count for r in P.compacted_feed(spark, paths).collect()}
     assert feed["2024-03-07"] == 1
+
+
+def test_crash_between_sinks_then_restart(spark, small_dir, split_messages, four_batches, tmp_path):
+    """A batch that fails after its table write is retried from the checkpoint with the same result."""
+    from marketlens.streaming import consumers as C
+
+    class Crashing(C.ReviewAnalyzer):
+        crashed = False
+
+        def _publish(self, updates, prior, batch_id):
+            if batch_id == 2 and not Crashing.crashed:
+                Crashing.crashed = True
+                raise RuntimeError("made-up crash between the table write and the event write")
+            super()._publish(updates, prior, batch_id)
+
+    paths = PipelinePaths(str(tmp_path / "crash"))
+    make = P.file_messages(spark, split_messages, 1)
+    with pytest.raises(Exception):
+        P._drain(make(), Crashing(paths), paths.checkpoint("analyzer"))
+    P._drain(make(), C.ReviewAnalyzer(paths), paths.checkpoint("analyzer"))
+    got = norm_rows(P.analysis_table(spark, paths).select(*FIXED).collect())
+    assert got == norm_rows(P.analysis_table(spark, four_batches).select(*FIXED).collect())
+    ids = sorted(store_ids(spark, paths.analyzed))
+    assert ids == sorted(store_ids(spark, four_batches.analyzed))
+    events = norm_rows(spark.read.parquet(f"{paths.analyzed}/batch-*").select("key", "value").collect())
+    clean = norm_rows(spark.read.parquet(f"{four_batches.analyzed}/batch-*").select("key", "value").collect())
+    assert events == clean
+
+
+def store_ids(spark, root):
+    from marketlens.sources import store
+    return store.committed_batches(spark, root)

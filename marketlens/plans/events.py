@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.ids import event_id, uuid5, VECTOR_NAMESPACE
+from ..functions.ids import VECTOR_NAMESPACE, uuid5
 from ..operators import events as E
 from ..operators.topics import publish_frame
 from ..sources import eventlog, store
-from ..sources.tables import ORD, Tables
+from ..sources.tables import Tables
 
 
 def derive_events(spark: SparkSession, tables_dir: str, as_of=E.DEFAULT_AS_OF,

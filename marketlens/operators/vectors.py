@@ -121,7 +121,15 @@ def merge_points(old: DataFrame, new: DataFrame) -> DataFrame:
 _HIT = "qid string, cid string, sim double"
 
 
+_ROWS_PER_PRODUCT = 1024
+
+
 def _topk_block(k: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
+    """Scores one (query block, candidate block) pair and keeps each query's best k.
+
+    The similarity matrix is built 1,024 queries at a time, so memory stays at about
+    1,024 x block size doubles. Ties at the k-th value are resolved by candidate id.
+    """
     def run(q: pd.DataFrame, c: pd.DataFrame) -> pd.DataFrame:
         if q.empty or c.empty:
             return _hits([], [], [])
@@ -129,22 +137,22 @@ def _topk_block(k: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
         cv = np.stack(c["vec"].to_numpy()).astype(np.float64)
         qv /= np.linalg.norm(qv, axis=1, keepdims=True)
         cv /= np.linalg.norm(cv, axis=1, keepdims=True)
-        sims = qv @ cv.T
         cids = c["cid"].to_numpy().astype(str)
+        qids = q["qid"].to_numpy()
         kk = min(k, len(cids))
         qo, co, so = [], [], []
-        for i, qid in enumerate(q["qid"].to_numpy()):
-            s = sims[i]
-            if kk < len(s):
-                cut = np.partition(s, len(s) - kk)[len(s) - kk]
-                idx = np.nonzero(s >= cut)[0]
-            else:
-                idx = np.arange(len(s))
-            order = np.lexsort((cids[idx], -s[idx]))[:kk]
-            pick = idx[order]
-            qo.extend([qid] * len(pick))
-            co.extend(cids[pick].tolist())
-            so.extend(s[pick].tolist())
+        for start in range(0, len(qids), _ROWS_PER_PRODUCT):
+            sims = qv[start:start + _ROWS_PER_PRODUCT] @ cv.T
+            for i, s in enumerate(sims):
+                if kk < len(s):
+                    cut = np.partition(s, len(s) - kk)[len(s) - kk]
+                    idx = np.nonzero(s >= cut)[0]
+                else:
+                    idx = np.arange(len(s))
+                pick = idx[np.lexsort((cids[idx], -s[idx]))[:kk]]
+                qo.extend([qids[start + i]] * len(pick))
+                co.extend(cids[pick].tolist())
+                so.extend(s[pick].tolist())
         return _hits(qo, co, so)
     return run
 
@@ -183,7 +191,7 @@ def blocked_top_k(queries: DataFrame, candidates: DataFrame, k: int, group: list
 
 
 def exact_top_k(queries: DataFrame, candidates: DataFrame, k: int = 5,
-                block_rows: int = 20000) -> DataFrame:
+                block_rows: int = 8192) -> DataFrame:
     """Exact cosine top-k for every query (qid, vec) against candidates (cid, vec)."""
     nq = queries.count()
     nc = candidates.count()
@@ -192,7 +200,7 @@ def exact_top_k(queries: DataFrame, candidates: DataFrame, k: int = 5,
 
 
 def ivf_top_k(queries: DataFrame, candidates: DataFrame, k: int = 5, cells: int | None = None,
-              probe_share: float = 0.1, min_probed: int = 50, block_rows: int = 20000,
+              probe_share: float = 0.1, min_probed: int = 50, block_rows: int = 8192,
               seed: int = 7, max_iter: int = 10, max_cells: int = 4096) -> DataFrame:
     """Approximate cosine top-k through an inverted-file index.
 

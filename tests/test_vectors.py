@@ -86,3 +86,15 @@ def test_dimension_check(spark):
     df = spark.createDataFrame([([0.0, 1.0],)], "vector array<float>")
     with pytest.raises(Exception):
         V.check_dim(df).collect()
+
+
+def test_index_merge_and_rebuild(spark, small_dir):
+    from marketlens.plans import vectors as jobs
+    first = jobs.review_index_build(spark, small_dir, n=10)
+    path = first.inputFiles()[0].rsplit("/", 1)[0]
+    merged = jobs.review_index_build(spark, small_dir, n=20, mode="merge", table_path=path)
+    rebuilt = jobs.review_index_build(spark, small_dir, n=5)
+    assert first.count() == 10 and merged.count() == 20 and rebuilt.count() == 5
+    assert merged.select("id").distinct().count() == 20
+    assert {r.id for r in first.collect()} <= {r.id for r in merged.collect()}
+    assert all(len(r.vector) == V.DIM for r in merged.collect())

@@ -179,19 +179,25 @@ def node_file_names(events: DataFrame) -> DataFrame:
                         .otherwise(F.concat(F.col("_base"), F.lit("_"), n.cast("string"))).alias("file_name"))
 
 
-def node_manifest(events: DataFrame, names: DataFrame | None = None) -> DataFrame:
-    """Per node: file name, events, distinct sellers, counts by kind, first and last ts."""
-    per = events.groupBy("node_key").agg(
-        F.count(F.lit(1)).alias("events"),
-        F.countDistinct("seller_id").alias("sellers"),
-        F.sum((F.col("kind") == "order").cast("long")).alias("order_items"),
-        F.sum((F.col("kind") == "review").cast("long")).alias("reviews"),
+def node_stats(events: DataFrame) -> DataFrame:
+    """Per node: events, distinct sellers, counts by kind, first and last unshifted ts."""
+    return events.groupBy("node_key").agg(
+        F.count(F.lit(1)).cast("long").alias("events"),
+        F.countDistinct("seller_id").cast("long").alias("sellers"),
+        F.coalesce(F.sum((F.col("kind") == "order").cast("long")), F.lit(0)).alias("order_items"),
+        F.coalesce(F.sum((F.col("kind") == "review").cast("long")), F.lit(0)).alias("reviews"),
         F.min("ts").alias("ts_start"), F.max("ts").alias("ts_end"))
-    names = names if names is not None else node_file_names(events)
-    return per.join(names, "node_key").select(
-        "node_key", "file_name", F.col("events").cast("long"), F.col("sellers").cast("long"),
-        F.coalesce("order_items", F.lit(0)).cast("long").alias("order_items"),
-        F.coalesce("reviews", F.lit(0)).cast("long").alias("reviews"), "ts_start", "ts_end")
+
+
+def manifest_from_stats(stats: DataFrame) -> DataFrame:
+    """The node manifest: node statistics with each node's file name."""
+    return stats.join(node_file_names(stats), "node_key").select(
+        "node_key", "file_name", "events", "sellers", "order_items", "reviews", "ts_start", "ts_end")
+
+
+def node_manifest(events: DataFrame) -> DataFrame:
+    """Per node: file name, events, distinct sellers, counts by kind, first and last ts."""
+    return manifest_from_stats(node_stats(events))
 
 
 def log_summary(events: DataFrame, as_of, granularity: str) -> DataFrame:

@@ -24,8 +24,8 @@ def write_event_log(spark: SparkSession, tables_dir: str, out_dir: str | None =
                     kind: str = "all") -> tuple[str, DataFrame]:
     """Write the log, its node manifest and its summary; return (folder, events).
 
-    The unshifted events are staged once; the shift, the lines, the manifest and the
-    summary are all computed from the staged files.
+    The unshifted events are staged once; the shift, the lines and the per-node
+    manifest are computed from the staged files, and the summary from the manifest.
     """
     out_dir = out_dir or store.new_run_dir(spark, "event_log")
     t = Tables(spark, tables_dir)
@@ -33,14 +33,12 @@ def write_event_log(spark: SparkSession, tables_dir: str, out_dir: str | None =
                                      t("shop_sellers"), t("shop_orders"), granularity, kind))
     shift = E.log_shift(base, as_of)
     ev = E.shift_events(base, as_of, shift, with_line=False)
-    names = E.node_file_names(base).persist()
-    eventlog.write_log(ev, f"{out_dir}/log", names=names)
-    manifest = E.node_manifest(base, names)
+    # One row per node: small, and the source of both file names and the manifest.
+    manifest = store.stage(E.manifest_from_stats(E.node_stats(base)))
+    eventlog.write_log(ev, f"{out_dir}/log", names=manifest.select("node_key", "file_name"))
     manifest.write.mode("errorifexists").json(f"{out_dir}/manifest")
-    manifest = spark.read.schema(manifest.schema).json(f"{out_dir}/manifest")
     (E.summary_from_manifest(manifest, F.lit(shift), as_of, granularity)
      .write.mode("errorifexists").json(f"{out_dir}/summary"))
-    names.unpersist()
     return out_dir, ev
 
 

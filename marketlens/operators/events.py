@@ -229,3 +229,11 @@ def summary_from_manifest(manifest: DataFrame, shift_days: Column, as_of, granul
 def topic_for_kind(kind: Column) -> Column:
     """Order events go to the order topic; every other kind to the review topic."""
     return F.when(kind == "order", F.lit(ORDER_TOPIC)).otherwise(F.lit(REVIEW_TOPIC))
+
+
+def node_daily_load(events: DataFrame) -> DataFrame:
+    """Events per seller node and shifted day, by kind: where a replay will be busiest."""
+    return events.groupBy("node_key", F.to_date("occurred_at").alias("day")).agg(
+        F.count(F.lit(1)).cast("long").alias("events"),
+        F.sum((F.col("kind") == "order").cast("long")).alias("order_items"),
+        F.sum((F.col("kind") == "review").cast("long")).alias("reviews"))

@@ -104,3 +104,9 @@ def purchase_time_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
                     F.col("order_purchase_timestamp").isNull().alias("repaired"))
 
 
+
+
+def seller_node_load(spark: SparkSession, tables_dir: str, as_of=E.DEFAULT_AS_OF,
+                     granularity: str = "state_city") -> DataFrame:
+    """Events per node and shifted day of the event log, to size a replay before publishing."""
+    return E.node_daily_load(derive_events(spark, tables_dir, as_of, granularity))

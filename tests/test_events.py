@@ -132,3 +132,10 @@ def test_dead_letter_reasons(spark):
                    "bad_score", None, None]
     parsed = T.parse_review_messages(df.withColumn("topic", F.lit("review_created")))
     assert parsed.where("reason is null").select("review_id").orderBy("review_id").collect()[0][0] == "7"
+
+
+def test_node_daily_load(spark, shop):
+    rows = {(r.node_key, str(r.day)): (r.events, r.order_items, r.reviews)
+            for r in jobs.seller_node_load(spark, shop).collect()}
+    assert sum(v[0] for v in rows.values()) == 5
+    assert rows[("SP|campinas", "2026-05-31")] == (1, 0, 1)

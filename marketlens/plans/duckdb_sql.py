@@ -484,3 +484,17 @@ SELECT request_id,
 FROM t"""
 
 ALL["sql_log_screen"] = SQL_LOG_SCREEN
+
+DELIVERY_DELAY_BY_STATE = """
+WITH o AS (
+    SELECT c.customer_state, strftime(o.order_purchase_timestamp, '%Y-%m') AS month,
+           CAST(o.order_delivered_customer_date AS DATE) - CAST(o.order_estimated_delivery_date AS DATE) AS days_late
+    FROM shop_orders o JOIN shop_customers c ON c.customer_id = o.customer_id
+    WHERE o.order_delivered_customer_date IS NOT NULL AND o.order_estimated_delivery_date IS NOT NULL
+)
+SELECT customer_state, month, count(*) AS delivered, CAST(sum(CASE WHEN days_late > 0 THEN 1 ELSE 0 END) AS BIGINT) AS late,
+       sum(CASE WHEN days_late > 0 THEN 1 ELSE 0 END)::DOUBLE / count(*) AS late_share,
+       avg(CASE WHEN days_late > 0 THEN days_late END) AS avg_days_late
+FROM o GROUP BY 1, 2"""
+
+ALL["delivery_delay_by_state"] = DELIVERY_DELAY_BY_STATE

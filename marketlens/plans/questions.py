@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import payments
+from ..operators import delivery, payments
 from ..operators import questions as Q
 from ..sources.tables import RAW_TABLES, Tables
 from .kpi import compute_daily_metrics, first_reviews
@@ -125,3 +125,9 @@ def payment_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How orders are paid: per purchase month and payment type."""
     t = Tables(spark, tables_dir)
     return payments.payment_mix(t("order_payments"), t("shop_orders"))
+
+
+def delivery_delay_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders delivered after their estimate, per customer state and purchase month."""
+    t = Tables(spark, tables_dir)
+    return delivery.delivery_delay_by_state(t("shop_orders"), t("shop_customers"))

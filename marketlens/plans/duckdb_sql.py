@@ -498,3 +498,23 @@ SELECT customer_state, month, count(*) AS delivered, CAST(sum(CASE WHEN days_lat
 FROM o GROUP BY 1, 2"""
 
 ALL["delivery_delay_by_state"] = DELIVERY_DELAY_BY_STATE
+
+SELLER_SCORECARD = compose("first_reviews_labelled", select="""
+, sales AS (
+    SELECT seller_id, CAST(sum(price) AS DECIMAL(26,2)) AS gmv, count(DISTINCT order_id) AS orders, count(*) AS units
+    FROM order_lines GROUP BY 1
+),
+pairs AS (
+    SELECT p.seller_id, r.review_id, r.review_score, r.sentiment
+    FROM (SELECT DISTINCT order_id, seller_id FROM order_lines) p JOIN labelled r ON r.order_id = p.order_id
+),
+revs AS (
+    SELECT seller_id, count(*) AS reviews, avg(review_score) AS avg_review_score,
+           CAST(sum(CASE WHEN sentiment = 'negative' THEN 1 ELSE 0 END) AS BIGINT) AS negative_reviews
+    FROM pairs GROUP BY 1
+)
+SELECT s.seller_id, s.gmv, s.orders, s.units, coalesce(v.reviews, 0) AS reviews, v.avg_review_score,
+       coalesce(v.negative_reviews, 0) AS negative_reviews
+FROM sales s LEFT JOIN revs v ON v.seller_id IS NOT DISTINCT FROM s.seller_id""")
+
+ALL["seller_scorecard"] = SELLER_SCORECARD

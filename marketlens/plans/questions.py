@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import delivery, payments
+from ..operators import delivery, payments, sellers
 from ..operators import questions as Q
 from ..sources.tables import RAW_TABLES, Tables
 from .kpi import compute_daily_metrics, first_reviews
@@ -131,3 +131,8 @@ def delivery_delay_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders delivered after their estimate, per customer state and purchase month."""
     t = Tables(spark, tables_dir)
     return delivery.delivery_delay_by_state(t("shop_orders"), t("shop_customers"))
+
+
+def seller_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales and review standing per seller."""
+    return sellers.seller_scorecard(Tables(spark, tables_dir)("order_lines"), first_reviews(spark, tables_dir))

@@ -11,49 +11,62 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators import delivery, payments, sellers
 from ..operators import questions as Q
 from ..sources.tables import RAW_TABLES, Tables
-from .kpi import compute_daily_metrics, first_reviews
+from .kpi import compute_daily_metrics, first_reviews, read_kpi_table
 
 
-def top_categories_by_gmv(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
-    return Q.top_categories_by_gmv(compute_daily_metrics(spark, tables_dir), k)
+def _metrics(spark: SparkSession, tables_dir: str, metrics_path: str | None) -> DataFrame:
+    """The stored KPI table when a path is given (the daily job keeps it current), else a recompute."""
+    if metrics_path:
+        return read_kpi_table(spark, metrics_path)
+    return compute_daily_metrics(spark, tables_dir)
+
+
+def top_categories_by_gmv(spark: SparkSession, tables_dir: str, k: int = 5,
+                          metrics_path: str | None = None) -> DataFrame:
+    return Q.top_categories_by_gmv(_metrics(spark, tables_dir, metrics_path), k)
 
 
 def top_categories_by_volume(spark: SparkSession, tables_dir: str, measure: str = "units_sold",
-                             k: int = 5) -> DataFrame:
-    return Q.top_categories_by_volume(compute_daily_metrics(spark, tables_dir), measure, k)
+                             k: int = 5, metrics_path: str | None = None) -> DataFrame:
+    return Q.top_categories_by_volume(_metrics(spark, tables_dir, metrics_path), measure, k)
 
 
-def category_rating(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
-    return Q.category_rating(compute_daily_metrics(spark, tables_dir), k)
+def category_rating(spark: SparkSession, tables_dir: str, k: int = 5,
+                    metrics_path: str | None = None) -> DataFrame:
+    return Q.category_rating(_metrics(spark, tables_dir, metrics_path), k)
 
 
-def category_sales(spark: SparkSession, tables_dir: str, category: str = "furniture_home") -> DataFrame:
-    return Q.category_sales(compute_daily_metrics(spark, tables_dir), category)
+def category_sales(spark: SparkSession, tables_dir: str, category: str = "furniture_home",
+                   metrics_path: str | None = None) -> DataFrame:
+    return Q.category_sales(_metrics(spark, tables_dir, metrics_path), category)
 
 
 def recent_negative_categories(spark: SparkSession, tables_dir: str, as_of=None, days: int = 7,
-                               k: int = 5) -> DataFrame:
-    return Q.recent_negative_categories(compute_daily_metrics(spark, tables_dir), as_of, days, k)
+                               k: int = 5, metrics_path: str | None = None) -> DataFrame:
+    return Q.recent_negative_categories(_metrics(spark, tables_dir, metrics_path), as_of, days, k)
 
 
 def voc_breakdown(spark: SparkSession, tables_dir: str, as_of=None, days: int = 30) -> DataFrame:
     return Q.voc_breakdown(first_reviews(spark, tables_dir), as_of, days)
 
 
-def kpi_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Q.kpi_summary(compute_daily_metrics(spark, tables_dir))
+def kpi_summary(spark: SparkSession, tables_dir: str, metrics_path: str | None = None) -> DataFrame:
+    return Q.kpi_summary(_metrics(spark, tables_dir, metrics_path))
 
 
-def gmv_change_drivers(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    return Q.gmv_change_drivers(compute_daily_metrics(spark, tables_dir), as_of)
+def gmv_change_drivers(spark: SparkSession, tables_dir: str, as_of=None,
+                       metrics_path: str | None = None) -> DataFrame:
+    return Q.gmv_change_drivers(_metrics(spark, tables_dir, metrics_path), as_of)
 
 
-def negative_vs_gmv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Q.negative_vs_gmv(compute_daily_metrics(spark, tables_dir))
+def negative_vs_gmv(spark: SparkSession, tables_dir: str,
+                    metrics_path: str | None = None) -> DataFrame:
+    return Q.negative_vs_gmv(_metrics(spark, tables_dir, metrics_path))
 
 
-def category_trend(spark: SparkSession, tables_dir: str, as_of=None, days: int = 30) -> DataFrame:
-    return Q.category_trend(compute_daily_metrics(spark, tables_dir), as_of, days)
+def category_trend(spark: SparkSession, tables_dir: str, as_of=None, days: int = 30,
+                   metrics_path: str | None = None) -> DataFrame:
+    return Q.category_trend(_metrics(spark, tables_dir, metrics_path), as_of, days)
 
 
 def declining_products(spark: SparkSession, tables_dir: str, as_of=None, k: int = 10) -> DataFrame:
@@ -72,8 +85,9 @@ def repurchase_rate(spark: SparkSession, tables_dir: str, min_buyers: int = 5) -
     return Q.repurchase_rate(t("order_lines"), t("shop_orders"), t("shop_customers"), min_buyers)
 
 
-def promotion_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Q.promotion_candidates(compute_daily_metrics(spark, tables_dir))
+def promotion_candidates(spark: SparkSession, tables_dir: str,
+                         metrics_path: str | None = None) -> DataFrame:
+    return Q.promotion_candidates(_metrics(spark, tables_dir, metrics_path))
 
 
 def customer_churn(spark: SparkSession, tables_dir: str, as_of=None, days: int = 180) -> DataFrame:

@@ -108,3 +108,14 @@ def test_upsert_rows_overwrites_matched_keys(spark):
     new = spark.createDataFrame([(D, "b", Decimal("5")), (D, "c", Decimal("7"))], schema)
     got = sorted(tuple(r) for r in M.upsert_rows(old, new).collect())
     assert got == [(D, "a", Decimal("1.00")), (D, "b", Decimal("5.00")), (D, "c", Decimal("7.00"))]
+
+
+def test_questions_read_the_stored_kpi_table(spark, small_dir, tmp_path):
+    from marketlens.plans import kpi, questions
+
+    from .compare import norm_rows
+    path = str(tmp_path / "kpi")
+    kpi.daily_kpi_recompute(spark, small_dir, table_path=path)
+    for job in (questions.top_categories_by_gmv, questions.kpi_summary, questions.category_trend):
+        stored = norm_rows(job(spark, small_dir, metrics_path=path).collect())
+        assert stored == norm_rows(job(spark, small_dir).collect())

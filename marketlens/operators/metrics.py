@@ -1,12 +1,15 @@
 """Daily per-category KPIs: the fact join, the seven measures and the quality gate.
 
-Plan shape: reviews and lines meet in one shuffle on order_id; products and the
-category names are dimensions the planner broadcasts when their size allows. The
-measures are computed in two aggregation levels. Level one groups by (date, category,
-order, review) and needs no new shuffle, because the join output is already
-hash-partitioned on order_id. Since a review belongs to one order and one date, the
-three "distinct reviews with flag X" measures become plain sums at level two, leaving a
-single distinct count (orders) that Spark plans without row expansion.
+Plan shape: order lines are first folded map-side into one row per (order, product)
+with their price sum and unit count, so repeated units, and any order whose lines are
+mostly copies, shrink before they are shuffled. Reviews and these line groups then meet
+in one shuffle on order_id; products and category names are dimensions the planner
+broadcasts when their size allows. The measures are computed in two aggregation
+levels. Level one groups by (date, category, order, review) and needs no new shuffle
+when the join output is already hash-partitioned on order_id. Since a review belongs to
+one order and one date, the three "distinct reviews with flag X" measures become plain
+sums at level two, leaving a single distinct count (orders) that Spark plans without
+row expansion.
 """
 
 from __future__ import annotations
@@ -44,6 +47,17 @@ def review_line_facts(reviews: DataFrame, lines: DataFrame, products: DataFrame,
                         "sentiment", "voc_category")
 
 
+def kpi_facts(reviews: DataFrame, lines: DataFrame, products: DataFrame,
+              categories: DataFrame) -> DataFrame:
+    """The KPI fact rows with lines folded per (order, product): price_sum and units."""
+    groups = lines.groupBy("order_id", "product_id").agg(
+        F.sum("price").alias("price_sum"), F.count(F.lit(1)).alias("units"))
+    r = reviews.select("review_id", "order_id", "review_date", "review_score", "sentiment", "voc_category")
+    facts = r.join(groups, "order_id").join(category_names(products, categories), "product_id")
+    return facts.select("review_id", "order_id", "category_name_en", "review_date", "review_score",
+                        "sentiment", "voc_category", "price_sum", "units")
+
+
 def exact_mean_3dp(total: Column, n: Column) -> Column:
     """sum/n rounded once, half up, to 3 decimals; NULL when n is 0.
 
@@ -57,14 +71,21 @@ def exact_mean_3dp(total: Column, n: Column) -> Column:
 
 
 def daily_category_metrics(facts: DataFrame, date_col: str = "review_date") -> DataFrame:
-    """Seven measures per (metric_date, category_name_en); NULL dates are left out."""
+    """Seven measures per (metric_date, category_name_en); NULL dates are left out.
+
+    ``facts`` holds either one row per (review, line) with ``price``, or line groups
+    with ``price_sum`` and ``units`` (see ``kpi_facts``); both give the same measures.
+    """
     f = facts.where(F.col(date_col).isNotNull())
+    if "units" not in f.columns:
+        f = f.withColumn("price_sum", F.col("price")).withColumn("units", F.lit(1).cast("long"))
+    scored = F.col("review_score").isNotNull()
     lvl1 = f.groupBy(F.col(date_col).alias("metric_date"), "category_name_en",
                      "order_id", "review_id").agg(
-        F.sum("price").alias("gmv"),
-        F.count(F.lit(1)).alias("units"),
-        F.sum("review_score").alias("score_sum"),
-        F.count("review_score").alias("score_n"),
+        F.sum("price_sum").alias("gmv"),
+        F.sum("units").alias("units"),
+        F.sum(F.col("review_score").cast("long") * F.col("units")).alias("score_sum"),
+        F.sum(F.when(scored, F.col("units")).otherwise(F.lit(0))).alias("score_n"),
         F.max((F.col("sentiment") == "negative").cast("int")).alias("neg"),
         F.max((F.col("voc_category") == "quality").cast("int")).alias("q"),
         F.max((F.col("voc_category") == "delivery").cast("int")).alias("d"),

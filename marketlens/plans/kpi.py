@@ -43,7 +43,9 @@ def review_line_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def compute_daily_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The seven daily measures per (review date, category), not yet stored."""
-    return metrics.daily_category_metrics(review_line_facts(spark, tables_dir))
+    t = Tables(spark, tables_dir)
+    return metrics.daily_category_metrics(metrics.kpi_facts(
+        first_reviews(spark, tables_dir), t("order_lines"), t("shop_products"), t("category_names")))
 
 
 def with_load_stamp(df: DataFrame, loaded_at: _dt.datetime | None = None) -> DataFrame:
@@ -111,8 +113,7 @@ def kpi_merge(spark: SparkSession, tables_dir: str, since: str = "2023-01-01",
     t = Tables(spark, tables_dir)
     lines, products, cats = t("order_lines"), t("shop_products"), t("category_names")
     old_reviews = reviews.labelled_first_reviews(_first_half_reviews(spark, tables_dir))
-    old = metrics.daily_category_metrics(
-        metrics.review_line_facts(old_reviews, lines, products, cats))
+    old = metrics.daily_category_metrics(metrics.kpi_facts(old_reviews, lines, products, cats))
     path = store.new_run_dir(spark, "kpi_merge")
     publish_metrics(spark, old, path, loaded_at)
     new = compute_daily_metrics(spark, tables_dir).where(F.col("metric_date") >= F.lit(since).cast("date"))

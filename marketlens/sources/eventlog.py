@@ -78,9 +78,13 @@ def read_log(spark: SparkSession, log_dir: str, kind: str = "all") -> DataFrame:
 
 
 def scan_log(spark: SparkSession, log_dir: str, kind: str = "all") -> DataFrame:
-    """The log in its stable order: ``seq`` numbers lines within a node by ts, type, id."""
-    df = read_log(spark, log_dir, kind).drop("value")
-    return row_number_within(df, ["node_key"], ["ts", "event_type", "event_id"], out="seq")
+    """The log in its stable order: ``seq`` numbers lines within a node by ts, type, id.
+
+    Positions are those of the whole log, so asking for one kind changes no value.
+    """
+    df = read_log(spark, log_dir).drop("value")
+    numbered = row_number_within(df, ["node_key"], ["ts", "event_type", "event_id"], out="seq")
+    return numbered if kind == "all" else numbered.where(F.col("kind") == kind)
 
 
 def read_raw_lines(spark: SparkSession, log_dir: str) -> DataFrame:

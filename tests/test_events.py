@@ -65,6 +65,7 @@ def test_write_scan_and_filter(spark, shop, tmp_path):
     assert [r.event_type for r in sp] == ["order_item", "order_item", "review_created"]
     reviews = eventlog.scan_log(spark, f"{out}/log", "review").collect()
     assert {r.kind for r in reviews} == {"review"} and len(reviews) == 2
+    assert {(r.event_id, r.seq) for r in reviews} <= {(r.event_id, r.seq) for r in rows}
     manifest = spark.read.json(f"{out}/manifest").orderBy("node_key").collect()
     assert [(m.node_key, m.file_name, m.events) for m in manifest] == [
         ("SP|campinas", "sp_campinas", 2), ("SP|sao paulo", "sp_sao_paulo", 3)]

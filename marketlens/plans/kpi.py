@@ -57,7 +57,24 @@ def with_load_stamp(df: DataFrame, loaded_at: _dt.datetime | None = None) -> Dat
 
 
 def read_kpi_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*metrics.METRIC_COLUMNS, "loaded_at")
+    """The current version of a stored KPI table."""
+    df = store.latest_batch(spark, path)
+    if df is None:
+        raise FileNotFoundError(f"no KPI table under {path}")
+    return df.select(*metrics.METRIC_COLUMNS, "loaded_at")
+
+
+def upsert_metrics(spark: SparkSession, table_path: str, rows: DataFrame,
+                   loaded_at: _dt.datetime | None = None) -> None:
+    """Upsert ``rows`` on (metric_date, category) as a new version of the KPI table.
+
+    The table is an aggregate (days x categories), so each publish writes it whole as a
+    new numbered version, partitioned by month; older versions are left in place.
+    """
+    stamped = with_load_stamp(rows, loaded_at)
+    old = store.latest_batch(spark, table_path)
+    merged = stamped if old is None else metrics.upsert_rows(old.select(*stamped.columns), stamped)
+    store.write_next_batch(merged, table_path, KPI_PARTITION)
 
 
 def publish_metrics(spark: SparkSession, new_rows: DataFrame, table_path: str,
@@ -69,8 +86,7 @@ def publish_metrics(spark: SparkSession, new_rows: DataFrame, table_path: str,
     """
     staged = store.stage(new_rows)
     gate = metrics.enforce_gate(staged)
-    store.upsert_partitions(spark, table_path, with_load_stamp(staged, loaded_at),
-                            list(metrics.METRIC_KEY), KPI_PARTITION)
+    upsert_metrics(spark, table_path, staged, loaded_at)
     return gate
 
 
@@ -117,6 +133,5 @@ def kpi_merge(spark: SparkSession, tables_dir: str, since: str = "2023-01-01",
     path = store.new_run_dir(spark, "kpi_merge")
     publish_metrics(spark, old, path, loaded_at)
     new = compute_daily_metrics(spark, tables_dir).where(F.col("metric_date") >= F.lit(since).cast("date"))
-    store.upsert_partitions(spark, path, with_load_stamp(store.stage(new), loaded_at),
-                            list(metrics.METRIC_KEY), KPI_PARTITION)
+    upsert_metrics(spark, path, store.stage(new), loaded_at)
     return read_kpi_table(spark, path).select(*metrics.METRIC_COLUMNS)

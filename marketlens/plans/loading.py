@@ -30,12 +30,17 @@ def row_counts(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
 
 
 def raw_snapshot_load(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Replace every stored raw table whole and report the stored row counts."""
+    """Replace every stored raw table whole and report the stored row counts.
+
+    Each load writes every table as a new numbered version under ``store_dir/<table>``;
+    readers take the latest (``store.latest_batch``), so a load replaces the tables
+    whole without deleting what an earlier load wrote.
+    """
     store_dir = store_dir or store.new_run_dir(spark, "raw_snapshot")
     paths = {}
     for name, df in raw_tables(spark, tables_dir).items():
-        paths[name] = f"{store_dir}/{name}"
-        df.write.mode("overwrite").parquet(paths[name])
+        version = store.write_next_batch(df, f"{store_dir}/{name}")
+        paths[name] = store.batch_dir(f"{store_dir}/{name}", version)
     return row_counts(spark, paths)
 
 

@@ -141,6 +141,17 @@ def batch_dir(root: str, batch_id: int) -> str:
     return f"{root}/batch-{batch_id:09d}"
 
 
+def write_next_batch(df: DataFrame, root: str, partition_by: str | None = None) -> int:
+    """Write ``df`` as the next numbered version under ``root``; earlier versions stay."""
+    spark = df.sparkSession
+    next_id = (committed_batches(spark, root) or [0])[-1] + 1
+    w = df.write.mode("errorifexists")
+    if partition_by:
+        w = w.partitionBy(partition_by)
+    w.parquet(batch_dir(root, next_id))
+    return next_id
+
+
 def latest_batch(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
     """The newest committed snapshot under ``root``, or None."""
     ids = committed_batches(spark, root)

@@ -58,7 +58,9 @@ def test_snapshot_rerun_is_stable(spark, small_dir, tmp_path):
     first = norm_rows(loading.raw_snapshot_load(spark, small_dir, str(tmp_path / "snap")).collect())
     second = norm_rows(loading.raw_snapshot_load(spark, small_dir, str(tmp_path / "snap")).collect())
     assert first == second
-    stored = spark.read.parquet(str(tmp_path / "snap" / "order_reviews"))
+    from marketlens.sources import store
+    stored = store.latest_batch(spark, str(tmp_path / "snap" / "order_reviews"))
+    assert store.committed_batches(spark, str(tmp_path / "snap" / "order_reviews")) == [1, 2]
     assert stored.count() == stored.select("review_id").distinct().count()
 
 

@@ -2,9 +2,10 @@
 
 Every job writes under the shared folder the cluster names in ``spark.checkpoint.dir``
 (read from the session, never a machine-local default). Each run takes a fresh
-sub-folder, so no job overwrites a path it is still reading. Merges are staged
-with ``checkpoint()`` before a dynamic partition overwrite, which also cuts lineage so
-a lost executor does not force recomputation from the raw scans.
+sub-folder, so no job overwrites a path it is still reading. Merges are staged as
+Parquet in that folder before a dynamic partition overwrite, which also cuts lineage so
+a lost executor does not force recomputation from the raw scans. Small tables are kept
+as numbered versions (``batch-NNNNNNNNN`` folders); readers take the latest committed one.
 """
 
 from __future__ import annotations
@@ -28,11 +29,6 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(f"{shared_root(spark)}/{_WORK_SUBDIR}/rdd")
-
-
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder name for one run of ``job`` (created by the first write)."""
     return f"{shared_root(spark)}/{_WORK_SUBDIR}/{job}-{uuid.uuid4().hex}"
@@ -67,14 +63,6 @@ def utc_now_literal(now: _dt.datetime | None = None):
     return F.to_timestamp_ntz(F.lit(now.strftime("%Y-%m-%d %H:%M:%S.%f")))
 
 
-def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> None:
-    """Replace the table at ``path`` whole."""
-    w = df.write.mode("overwrite")
-    if partition_by:
-        w = w.partitionBy(partition_by)
-    w.parquet(path)
-
-
 def partition_values(df: DataFrame, col: str) -> list:
     """Distinct values of a partition column (bounded by the table's partition count)."""
     return [r[0] for r in df.select(col).distinct().collect()]
@@ -91,7 +79,7 @@ def upsert_partitions(spark: SparkSession, path: str, new: DataFrame, keys: list
     """
     old = try_read_parquet(spark, path, schema)
     if old is None:
-        new.write.mode("overwrite").partitionBy(partition_col).parquet(path)
+        new.write.mode("append").partitionBy(partition_col).parquet(path)
         return
     touched = partition_values(new, partition_col)
     old_touched = old.where(F.col(partition_col).isin(touched))

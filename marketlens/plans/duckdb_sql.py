@@ -7,7 +7,7 @@ fragments live in ``plans/sql``.
 
 from __future__ import annotations
 
-from .sql import compose
+from .sql import compose, fragment
 
 _KPI = ("first_reviews_labelled", "daily_category_metrics")
 _TOTALS = (*_KPI, "category_totals")
@@ -518,3 +518,70 @@ SELECT s.seller_id, s.gmv, s.orders, s.units, coalesce(v.reviews, 0) AS reviews,
 FROM sales s LEFT JOIN revs v ON v.seller_id IS NOT DISTINCT FROM s.seller_id""")
 
 ALL["seller_scorecard"] = SELLER_SCORECARD
+
+_EVENTS = fragment("event_log")
+
+EVENT_LOG_BUILD = _EVENTS + f"""
+SELECT {_uuid5_sql("event_type || ':' || natural_id", _EVENT_NS)} AS event_id, event_type, node_key, seller_id,
+       natural_id, ts, ts + to_days(shift.shift_days) AS occurred_at, shift.shift_days
+FROM ev, shift"""
+
+_MANIFEST = """
+, per AS (
+    SELECT node_key, count(*) AS events, count(DISTINCT seller_id) AS sellers,
+           CAST(sum(CASE WHEN kind = 'order' THEN 1 ELSE 0 END) AS BIGINT) AS order_items,
+           CAST(sum(CASE WHEN kind = 'review' THEN 1 ELSE 0 END) AS BIGINT) AS reviews,
+           min(ts) AS ts_start, max(ts) AS ts_end
+    FROM ev GROUP BY 1
+),
+named AS (
+    SELECT *, coalesce(nullif(trim(regexp_replace(lower(regexp_replace(replace(node_key, '|', '__'),
+                                                                      '^\\s+|\\s+$', '', 'g')),
+                                                    '[^a-z0-9]+', '_', 'g'), '_'), ''), 'na') AS _base
+    FROM per
+)"""
+
+EVENT_NODE_MANIFEST = _EVENTS + _MANIFEST + """
+SELECT node_key,
+       CASE WHEN row_number() OVER (PARTITION BY _base ORDER BY node_key) = 1 THEN _base
+            ELSE _base || '_' || CAST(row_number() OVER (PARTITION BY _base ORDER BY node_key) - 1 AS VARCHAR) END
+         AS file_name,
+       events, sellers, order_items, reviews, ts_start, ts_end
+FROM named"""
+
+EVENT_LOG_SUMMARY = _EVENTS + """
+SELECT count(DISTINCT node_key) AS nodes, count(*) AS total_events,
+       CAST(coalesce(sum(CASE WHEN kind = 'order' THEN 1 ELSE 0 END), 0) AS BIGINT) AS order_items,
+       CAST(coalesce(sum(CASE WHEN kind = 'review' THEN 1 ELSE 0 END), 0) AS BIGINT) AS reviews,
+       (SELECT shift_days FROM shift) AS shift_days, DATE '2026-05-31' AS as_of, 'state_city' AS granularity
+FROM ev"""
+
+ALL["event_log_build"] = EVENT_LOG_BUILD
+ALL["event_node_manifest"] = EVENT_NODE_MANIFEST
+ALL["event_log_summary"] = EVENT_LOG_SUMMARY
+
+CSV_EXPORT = """
+SELECT nullif(review_id, '') AS review_id, nullif(order_id, '') AS order_id, review_score,
+       nullif(review_comment_title, '') AS review_comment_title,
+       nullif(review_comment_message, '') AS review_comment_message,
+       review_creation_date, review_answer_timestamp
+FROM order_reviews"""
+
+REFERENTIAL_SAMPLE = compose("first_reviews_labelled", select="""
+, chosen AS (
+    SELECT order_id FROM (SELECT DISTINCT order_id FROM order_lines WHERE order_id IN (SELECT order_id FROM first_rows))
+    ORDER BY order_id LIMIT 5000
+),
+o AS (SELECT * FROM shop_orders WHERE order_id IN (SELECT order_id FROM chosen)),
+l AS (SELECT * FROM order_lines WHERE order_id IN (SELECT order_id FROM chosen))
+SELECT 'category_names' AS table_name, count(*) AS row_count FROM category_names
+UNION ALL SELECT 'shop_customers', count(*) FROM shop_customers WHERE customer_id IN (SELECT customer_id FROM o)
+UNION ALL SELECT 'shop_sellers', count(*) FROM shop_sellers WHERE seller_id IN (SELECT seller_id FROM l)
+UNION ALL SELECT 'shop_products', count(*) FROM shop_products WHERE product_id IN (SELECT product_id FROM l)
+UNION ALL SELECT 'shop_orders', count(*) FROM o
+UNION ALL SELECT 'order_lines', count(*) FROM l
+UNION ALL SELECT 'order_payments', count(*) FROM order_payments WHERE order_id IN (SELECT order_id FROM chosen)
+UNION ALL SELECT 'order_reviews', count(*) FROM first_rows WHERE order_id IN (SELECT order_id FROM chosen)""")
+
+ALL["csv_export"] = CSV_EXPORT
+ALL["referential_sample"] = REFERENTIAL_SAMPLE

@@ -14,9 +14,11 @@ import datetime as _dt
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .tables import ORD
+
 _WORK_SUBDIR = "marketlens"
 
 
@@ -68,6 +70,47 @@ def partition_values(df: DataFrame, col: str) -> list:
     return [r[0] for r in df.select(col).distinct().collect()]
 
 
+ORDER_BUCKET = "order_bucket"
+
+
+def order_bucket(order_id: Column, buckets: int) -> Column:
+    """A stable hash bucket of an order id, in [0, buckets)."""
+    return F.pmod(F.xxhash64(order_id), F.lit(buckets)).cast("int")
+
+
+def write_by_order_bucket(rows: DataFrame, path: str, buckets: int) -> DataFrame:
+    """Store ``rows`` partitioned by the hash bucket of their order_id; return the stored table.
+
+    A reader that needs a few orders then lists and reads only their buckets (see
+    ``rows_for_orders``). Rows are range-partitioned on (bucket, order_id, file position)
+    before the write, so each task writes a contiguous run of buckets (files grow with
+    tasks plus buckets, not their product), and an order or a run of copies holding a
+    large share of all rows is still cut across several tasks.
+    """
+    keyed = rows.withColumn(ORDER_BUCKET, order_bucket(F.col("order_id"), buckets))
+    keys = [ORDER_BUCKET, "order_id"] + ([ORD] if ORD in rows.columns else [])
+    n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (keyed.repartitionByRange(n, *keys).drop(ORD)
+     .write.mode("errorifexists").partitionBy(ORDER_BUCKET).parquet(path))
+    return rows.sparkSession.read.parquet(path)
+
+
+def rows_for_orders(table: DataFrame, orders: DataFrame, buckets: int | None = None) -> DataFrame:
+    """Rows of ``table`` whose order_id appears in ``orders``.
+
+    For a table stored by ``write_by_order_bucket`` with ``buckets`` buckets, only the
+    buckets of the wanted orders are read: their numbers (at most ``buckets`` of them)
+    prune the partitions at file listing. The semi-join then keeps the wanted orders, so
+    the rows of other orders are never shuffled or aggregated.
+    """
+    ids = orders.select("order_id")
+    if buckets is not None and ORDER_BUCKET in table.columns:
+        wanted = partition_values(ids.select(order_bucket(F.col("order_id"), buckets).alias(ORDER_BUCKET)),
+                                  ORDER_BUCKET)
+        table = table.where(F.col(ORDER_BUCKET).isin(wanted)).drop(ORDER_BUCKET)
+    return table.join(ids, "order_id", "left_semi")
+
+
 def upsert_partitions(spark: SparkSession, path: str, new: DataFrame, keys: list[str],
                       partition_col: str, schema=None) -> None:
     """Upsert ``new`` into the partitioned Parquet table at ``path`` by ``keys``.

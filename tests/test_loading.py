@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marketlens.operators import reviews as R
 from marketlens.plans import kpi, loading
-from marketlens.sources import csvio
+from marketlens.sources import csvio, store
 from marketlens.sources.tables import ORD, SCHEMAS, Tables
 
 from .compare import norm_rows
@@ -97,3 +97,18 @@ def test_kpi_merge_and_rerun(spark, small_dir):
     assert norm_rows(merged.where(F.col("metric_date") >= "2023-01-01").collect()) == norm_rows(new_part.collect())
     again = kpi.daily_kpi_recompute(spark, small_dir)
     assert norm_rows(again.collect()) == norm_rows(fresh.collect())
+
+
+def test_rows_for_orders_reads_only_wanted_buckets(spark, tmp_path):
+    rows = [("o1", 1, 10.0), ("o1", 2, 11.0), ("o1", 2, 11.0), ("o2", 1, 5.0), (None, 1, 7.0)]
+    rows += [("hot", i, 1.0) for i in range(40)] + [(f"o{i}", 1, float(i)) for i in range(3, 30)]
+    lines = spark.createDataFrame(rows, "order_id string, order_item_id int, price double")
+    stored = store.write_by_order_bucket(lines, str(tmp_path / "by_bucket"), 8)
+    wanted = spark.createDataFrame([("o1",), ("hot",), ("o1",), ("missing",), (None,)], "order_id string")
+    got = store.rows_for_orders(stored, wanted, 8)
+    expected = [r for r in rows if r[0] in {"o1", "hot"}]
+    assert norm_rows(got.select("order_id", "order_item_id", "price").collect()) == norm_rows(expected)
+    plain = store.rows_for_orders(lines, wanted)
+    assert norm_rows(plain.collect()) == norm_rows(expected)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and store.ORDER_BUCKET in plan.split("PartitionFilters")[1].split("]")[0]

@@ -76,6 +76,16 @@ def test_stream_metrics_equal_batch_recompute(spark, small_dir, four_batches):
         stream.select("metric_date", "category_name_en", "gmv", "negative_review_count").collect())
 
 
+def test_bucketed_lines_give_same_metrics(spark, small_dir, split_messages, four_batches, tmp_path):
+    t = Tables(spark, small_dir)
+    lines = P.bucketed_lines(spark, t("order_lines", ordered=True), 16, str(tmp_path / "lines"))
+    paths = P.run_review_pipeline(spark, P.file_messages(spark, split_messages, 1), lines,
+                                  t("shop_products"), t("category_names"), PipelinePaths(str(tmp_path / "run")),
+                                  ("analyzer", "aggregator"), order_buckets=16)
+    got = norm_rows(P.metrics_table(spark, paths).select(*M.METRIC_COLUMNS).collect())
+    assert got == norm_rows(P.metrics_table(spark, four_batches).select(*M.METRIC_COLUMNS).collect())
+
+
 def test_counters_add_up(spark, four_batches):
     c = {(r.job, r.counter): r.value for r in P.run_counters(spark, four_batches).collect()}
     assert c[("analyzer", "consumed")] == c[("analyzer", "analyzed")] + c[("analyzer", "dlq")]

@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..sources.store import stage
+
 METRIC_COLUMNS = (
     "metric_date", "category_name_en", "gmv", "order_count", "units_sold",
     "avg_review_score", "negative_review_count", "voc_quality_count", "voc_delivery_count",
@@ -126,6 +128,70 @@ def quality_gate(metrics: DataFrame) -> DataFrame:
                     passed.alias("passed"))
 
 
+# Per-day rule thresholds: the largest day-over-day GMV change, and how far a day's row
+# count may stray from the mean of the days before it (warn, fail) over how many days.
+MAX_GMV_CHANGE = 0.8
+ROW_COUNT_WARN = 0.5
+ROW_COUNT_FAIL = 0.9
+TRAILING_DAYS = 7
+REQUIRED_COLUMNS = ("metric_date", "category_name_en", "gmv", "order_count", "units_sold")
+
+
+def _rows_where(cond: Column) -> Column:
+    return F.sum(F.when(cond, F.lit(1)).otherwise(F.lit(0))).cast("long")
+
+
+def quality_rules(metrics: DataFrame) -> DataFrame:
+    """Per metric date: rule counts over the KPI rows and a pass/warn/fail status.
+
+    Row rules count offending rows: negative GMV, no orders, more negative reviews than
+    orders, a required column NULL. Day rules compare the day with earlier calendar days:
+    total GMV against the day before (only when that day has a non-zero GMV), and the row
+    count against the mean row count of the ``TRAILING_DAYS`` days before it, days without
+    rows counting as 0 (only when that mean is above 0). Earlier days are brought in by
+    moving each day's totals forward and joining on the date, so no window spans the table
+    and the day table (one row per date) is the largest thing any step holds.
+
+    Fail: any negative GMV, negatives above orders, required NULL, a GMV change of at least
+    ``MAX_GMV_CHANGE`` or a row count off its mean by more than ``ROW_COUNT_FAIL``. Warn: a
+    row without orders or a row count off by more than ``ROW_COUNT_WARN``.
+    """
+    null_required = F.lit(False)
+    for c in REQUIRED_COLUMNS:
+        null_required = null_required | F.col(c).isNull()
+    days = metrics.groupBy("metric_date").agg(
+        F.count(F.lit(1)).alias("row_count"),
+        F.sum("gmv").cast("decimal(18,2)").alias("gmv"),
+        _rows_where(F.col("gmv") < 0).alias("negative_gmv_rows"),
+        _rows_where(F.col("order_count") <= 0).alias("zero_order_rows"),
+        _rows_where(F.col("negative_review_count") > F.col("order_count")).alias("negatives_over_orders_rows"),
+        _rows_where(null_required).alias("null_required_rows"))
+    # Written once: the three uses below then read one row per date instead of each
+    # repeating the recompute.
+    days = stage(days)
+    prev = days.select(F.date_add("metric_date", 1).alias("metric_date"), F.col("gmv").alias("prev_gmv"))
+    trailing = (days.select(F.explode(F.sequence(F.lit(1), F.lit(TRAILING_DAYS))).alias("_k"),
+                            "metric_date", "row_count")
+                .groupBy(F.date_add("metric_date", F.col("_k")).alias("metric_date"))
+                .agg(F.sum("row_count").alias("_trailing_rows")))
+    r = days.join(prev, "metric_date", "left").join(trailing, "metric_date", "left")
+    p = F.col("prev_gmv").cast("double")
+    change = F.when(p != 0, (F.col("gmv").cast("double") - p) / p)
+    mean = F.coalesce(F.col("_trailing_rows"), F.lit(0)).cast("double") / F.lit(float(TRAILING_DAYS))
+    off = F.when(F.col("row_count_mean") > 0,
+                 F.abs(F.col("row_count") - F.col("row_count_mean")) / F.col("row_count_mean"))
+    r = r.select("metric_date", F.col("row_count").cast("long"), "gmv", "negative_gmv_rows", "zero_order_rows",
+                 "negatives_over_orders_rows", "null_required_rows", "prev_gmv", change.alias("gmv_change"),
+                 mean.alias("row_count_mean")).withColumn("_off", off)
+    fail = ((F.col("negative_gmv_rows") > 0) | (F.col("negatives_over_orders_rows") > 0)
+            | (F.col("null_required_rows") > 0)
+            | F.coalesce(F.abs(F.col("gmv_change")) >= MAX_GMV_CHANGE, F.lit(False))
+            | F.coalesce(F.col("_off") > ROW_COUNT_FAIL, F.lit(False)))
+    warn = (F.col("zero_order_rows") > 0) | F.coalesce(F.col("_off") > ROW_COUNT_WARN, F.lit(False))
+    status = F.when(fail, F.lit("fail")).when(warn, F.lit("warn")).otherwise(F.lit("pass"))
+    return r.withColumn("status", status).drop("_off")
+
+
 class QualityGateError(ValueError):
     """Raised when a KPI table fails its gate; nothing is published."""
 

@@ -295,6 +295,35 @@ SELECT review_id, arg_min_null(order_id, _ord) AS order_id, CAST(NULL AS VARCHAR
        arg_max_null(review_date, _ord) AS review_date
 FROM every_row GROUP BY 1""")
 
+KPI_QUALITY_RULES = compose(*_KPI, select="""
+, days AS (
+    SELECT metric_date, count(*) AS row_count, CAST(sum(gmv) AS DECIMAL(18,2)) AS gmv,
+           count(*) FILTER (WHERE gmv < 0) AS negative_gmv_rows,
+           count(*) FILTER (WHERE order_count <= 0) AS zero_order_rows,
+           count(*) FILTER (WHERE negative_review_count > order_count) AS negatives_over_orders_rows,
+           count(*) FILTER (WHERE metric_date IS NULL OR category_name_en IS NULL OR gmv IS NULL
+                            OR order_count IS NULL OR units_sold IS NULL) AS null_required_rows
+    FROM daily_category_metrics GROUP BY metric_date
+),
+r AS (
+    SELECT d.*, p.gmv AS prev_gmv,
+           CASE WHEN p.gmv::DOUBLE <> 0 THEN (d.gmv::DOUBLE - p.gmv::DOUBLE) / p.gmv::DOUBLE END AS gmv_change,
+           coalesce(sum(d.row_count) OVER (ORDER BY d.metric_date
+                                           RANGE BETWEEN INTERVAL 7 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING), 0)::DOUBLE
+             / 7 AS row_count_mean
+    FROM days d LEFT JOIN days p ON p.metric_date = d.metric_date - 1
+),
+o AS (
+    SELECT *, CASE WHEN row_count_mean > 0 THEN abs(row_count - row_count_mean) / row_count_mean END AS off FROM r
+)
+SELECT metric_date, row_count, gmv, negative_gmv_rows, zero_order_rows, negatives_over_orders_rows,
+       null_required_rows, prev_gmv, gmv_change, row_count_mean,
+       CASE WHEN negative_gmv_rows > 0 OR negatives_over_orders_rows > 0 OR null_required_rows > 0
+                 OR coalesce(abs(gmv_change) >= 0.8, false) OR coalesce(off > 0.9, false) THEN 'fail'
+            WHEN zero_order_rows > 0 OR coalesce(off > 0.5, false) THEN 'warn'
+            ELSE 'pass' END AS status
+FROM o""")
+
 ALL = {
     "daily_kpi_recompute": DAILY_KPI_RECOMPUTE,
     "review_labels_batch": REVIEW_LABELS_BATCH,
@@ -302,6 +331,7 @@ ALL = {
     "review_dedupe_latest": REVIEW_DEDUPE_LATEST,
     "review_line_facts": REVIEW_LINE_FACTS,
     "kpi_quality_gate": KPI_QUALITY_GATE,
+    "kpi_quality_rules": KPI_QUALITY_RULES,
     "top_categories_by_gmv": TOP_CATEGORIES_BY_GMV,
     "top_categories_by_volume": TOP_CATEGORIES_BY_VOLUME,
     "category_rating": CATEGORY_RATING,

@@ -103,6 +103,12 @@ def kpi_quality_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.quality_gate(compute_daily_metrics(spark, tables_dir))
 
 
+def kpi_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-day quality rules over a fresh recompute: what a KPI load should be checked for
+    beyond the one-row gate (sudden GMV swings, row-count drops, impossible counts)."""
+    return metrics.quality_rules(compute_daily_metrics(spark, tables_dir))
+
+
 def _first_half_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first ceil(n/2) review rows in file order."""
     r = Tables(spark, tables_dir)("order_reviews", ordered=True)

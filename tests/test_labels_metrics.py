@@ -119,3 +119,61 @@ def test_questions_read_the_stored_kpi_table(spark, small_dir, tmp_path):
     for job in (questions.top_categories_by_gmv, questions.kpi_summary, questions.category_trend):
         stored = norm_rows(job(spark, small_dir, metrics_path=path).collect())
         assert stored == norm_rows(job(spark, small_dir).collect())
+
+
+def _rules_by_hand(rows):
+    """The per-day rules computed row by row, for comparison."""
+    days = {}
+    for d, cat, gmv, orders, units, neg in rows:
+        day = days.setdefault(d, dict(rows=0, gmv=Decimal(0), neg_gmv=0, zero=0, over=0, nulls=0))
+        day["rows"] += 1
+        day["gmv"] += gmv or 0
+        day["neg_gmv"] += gmv is not None and gmv < 0
+        day["zero"] += orders is not None and orders <= 0
+        day["over"] += neg is not None and orders is not None and neg > orders
+        day["nulls"] += any(v is None for v in (d, cat, gmv, orders, units))
+    out = {}
+    for d, day in days.items():
+        prev = days.get(d - dt.timedelta(days=1))
+        change = None
+        if prev is not None and prev["gmv"] != 0:
+            change = (float(day["gmv"]) - float(prev["gmv"])) / float(prev["gmv"])
+        mean = sum(days[d - dt.timedelta(days=k)]["rows"] for k in range(1, 8)
+                   if d - dt.timedelta(days=k) in days) / 7.0
+        off = abs(day["rows"] - mean) / mean if mean > 0 else None
+        fail = (day["neg_gmv"] or day["over"] or day["nulls"] or (change is not None and abs(change) >= 0.8)
+                or (off is not None and off > 0.9))
+        warn = day["zero"] or (off is not None and off > 0.5)
+        out[d] = (day["rows"], day["neg_gmv"], day["zero"], day["over"], day["nulls"],
+                  None if change is None else round(change, 9), round(mean, 9),
+                  "fail" if fail else "warn" if warn else "pass")
+    return out
+
+
+def test_quality_rules_per_day(spark):
+    def day(k):
+        return dt.date(2024, 3, 1) + dt.timedelta(days=k)
+
+    rows = [
+        (day(0), "a", Decimal("100.00"), 2, 2, 0),
+        (day(0), "b", Decimal("50.00"), 1, 1, 0),
+        (day(1), "a", Decimal("160.00"), 1, 1, 0),      # +6.7% on the day before
+        (day(2), "a", Decimal("-5.00"), 1, 1, 0),       # negative GMV
+        (day(3), "a", Decimal("10.00"), 0, 1, 0),       # no orders
+        (day(3), None, Decimal("10.00"), 1, 1, 0),      # category missing
+        (day(4), "a", Decimal("10.00"), 1, 1, 3),       # more negatives than orders
+        (day(12), "a", Decimal("10.00"), 1, 1, 0),      # after a gap: no previous day
+        (day(12), "a", Decimal("10.00"), 1, 1, 0),      # repeated row
+        (day(13), "b", Decimal("0.00"), 1, 1, 0),
+        (day(14), "b", Decimal("7.00"), 1, 1, 0),       # previous day's GMV is 0
+    ]
+    schema = ("metric_date date, category_name_en string, gmv decimal(16,2), order_count long, "
+              "units_sold long, negative_review_count long")
+    got = {r.metric_date: (r.row_count, r.negative_gmv_rows, r.zero_order_rows, r.negatives_over_orders_rows,
+                           r.null_required_rows, None if r.gmv_change is None else round(r.gmv_change, 9),
+                           round(r.row_count_mean, 9), r.status)
+           for r in M.quality_rules(spark.createDataFrame(rows, schema)).collect()}
+    assert got == _rules_by_hand(rows)
+    assert got[day(1)][5] == round(10 / 150, 9)
+    assert got[day(12)][5] is None and got[day(14)][5] is None
+    assert got[day(2)][-1] == got[day(4)][-1] == got[day(3)][-1] == "fail"

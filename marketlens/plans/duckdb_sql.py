@@ -324,6 +324,38 @@ SELECT metric_date, row_count, gmv, negative_gmv_rows, zero_order_rows, negative
             ELSE 'pass' END AS status
 FROM o""")
 
+STREAM_ORDER_SALES = r"""
+WITH m AS (
+    SELECT *, try_cast(value AS JSON) AS j FROM broker_messages WHERE topic = 'order_events'
+),
+ok AS (
+    SELECT j->>'$.event_id' AS event_id, j->>'$.payload.product_id' AS product_id,
+           CAST(j->>'$.payload.price' AS DECIMAL(12,2)) AS price,
+           TRY_CAST(j->>'$.payload.freight_value' AS DECIMAL(12,2)) AS freight_value,
+           CAST(TRY_CAST(regexp_replace(j->>'$.occurred_at', '(Z|[+-]00:?00)$', '') AS TIMESTAMP) AS DATE) AS sale_date,
+           "timestamp", "partition", "offset"
+    FROM m
+    WHERE json_type(j) = 'OBJECT' AND json_type(j->'$.payload') = 'OBJECT'
+      AND j->>'$.event_id' IS NOT NULL AND j->>'$.payload.order_id' IS NOT NULL
+      AND json_type(j->'$.payload.price') IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT')
+      AND TRY_CAST(regexp_replace(j->>'$.occurred_at', '(Z|[+-]00:?00)$', '') AS TIMESTAMP) IS NOT NULL
+),
+first_delivery AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY event_id
+                                                ORDER BY "timestamp", "partition", "offset") AS rn FROM ok)
+    WHERE rn = 1
+),
+cat AS (
+    SELECT p.product_id,
+           min(coalesce(c.product_category_name_english, p.product_category_name, 'unknown')) AS category_name_en
+    FROM shop_products p LEFT JOIN category_names c ON c.product_category_name = p.product_category_name
+    GROUP BY 1
+)
+SELECT f.sale_date, coalesce(c.category_name_en, 'unknown') AS category_name_en, count(*) AS order_items,
+       CAST(sum(f.price) AS DECIMAL(18,2)) AS gmv, CAST(sum(f.freight_value) AS DECIMAL(18,2)) AS freight
+FROM first_delivery f LEFT JOIN cat c ON c.product_id = f.product_id
+GROUP BY 1, 2"""
+
 ALL = {
     "daily_kpi_recompute": DAILY_KPI_RECOMPUTE,
     "review_labels_batch": REVIEW_LABELS_BATCH,
@@ -359,6 +391,7 @@ ALL = {
     "question_intent": QUESTION_INTENT,
     "topic_retention": TOPIC_RETENTION,
     "topic_message_counts": TOPIC_MESSAGE_COUNTS,
+    "stream_order_sales": STREAM_ORDER_SALES,
     "raw_snapshot_load": RAW_SNAPSHOT_LOAD,
     "review_analysis_merge": REVIEW_ANALYSIS_MERGE,
 }

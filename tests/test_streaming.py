@@ -183,3 +183,52 @@ def test_crash_between_sinks_then_restart(spark, small_dir, split_messages, four
 def store_ids(spark, root):
     from marketlens.sources import store
     return store.committed_batches(spark, root)
+
+
+def _order_files(small_dir, folder):
+    """The order messages in three files, one micro-batch each. The last file delivers the
+    first two events again, the second with a made-up price, at later offsets."""
+    import json
+
+    import pyarrow as pa
+    import pyarrow.compute as pc
+    tbl = pq.read_table(table_path(small_dir, "broker_messages"))
+    orders = tbl.filter(pc.equal(tbl["topic"], "order_events")).sort_by([("timestamp", "ascending")])
+    again = orders.slice(0, 2).to_pylist()
+    changed = json.loads(again[1]["value"])
+    changed["payload"]["price"] = 999.99
+    again[1]["value"] = json.dumps(changed)
+    top = max(orders["offset"].to_pylist())
+    for i, row in enumerate(again):
+        row["offset"] = top + 1 + i
+    step = -(-orders.num_rows // 3)
+    parts = [orders.slice(i * step, step) for i in range(3)]
+    parts[2] = pa.concat_tables([parts[2], pa.Table.from_pylist(again, schema=orders.schema)])
+    for i, part in enumerate(parts):
+        path = os.path.join(folder, f"part-{i}.parquet")
+        pq.write_table(part, path)
+        os.utime(path, (1_000_000 + i, 1_000_000 + i))
+    return [os.path.join(folder, f"part-{i}.parquet") for i in range(3)]
+
+
+def test_order_sales_count_each_line_once(spark, small_dir, tmp_path):
+    from marketlens.plans import streams
+    from marketlens.sources import store
+    from marketlens.streaming.consumers import OrderSalesAggregator
+    folder = tmp_path / "orders"
+    folder.mkdir()
+    files = _order_files(small_dir, str(folder))
+    t = Tables(spark, small_dir)
+    paths = P.run_order_pipeline(spark, P.file_messages(spark, str(folder), 1), t("shop_products"),
+                                 t("category_names"), PipelinePaths(str(tmp_path / "run")))
+    whole = norm_rows(streams.stream_order_sales(spark, small_dir).collect())
+    assert norm_rows(P.order_sales_table(spark, paths).collect()) == whole
+    c = {(r.job, r.counter): r.value for r in P.run_counters(spark, paths, ("orders",)).collect()}
+    assert c[("orders", "consumed")] == c[("orders", "counted")] + 2
+    # A restart finds nothing new; a retried last batch writes the same snapshot.
+    P.run_order_pipeline(spark, P.file_messages(spark, str(folder), 1), t("shop_products"),
+                         t("category_names"), paths)
+    last = store.committed_batches(spark, paths.order_sales)[-1]
+    OrderSalesAggregator(paths, t("shop_products"), t("category_names"))(spark.read.parquet(files[-1]), last)
+    assert norm_rows(P.order_sales_table(spark, paths).collect()) == whole
+    assert len(store.committed_batches(spark, paths.order_sales)) == 3

@@ -37,6 +37,29 @@ def category_names(products: DataFrame, categories: DataFrame) -> DataFrame:
                                F.lit("unknown")).alias("category_name_en")))
 
 
+def daily_category_sales(lines: DataFrame, orders: DataFrame, products: DataFrame,
+                         categories: DataFrame) -> DataFrame:
+    """Per purchase date and category: order lines, distinct orders, GMV and freight.
+
+    Every line counts: lines of an order with no recorded purchase time fall on a NULL
+    date, and lines of an unknown product on the 'unknown' category. An order's date is
+    its earliest recorded purchase time, and a product takes one category even where the
+    product table repeats it. Lines are folded per (order, product) before the join, so
+    an order with very many lines moves as a few rows.
+    """
+    folded = lines.groupBy("order_id", "product_id").agg(
+        F.count(F.lit(1)).alias("items"), F.sum("price").alias("gmv"), F.sum("freight_value").alias("freight"))
+    dates = orders.groupBy("order_id").agg(F.to_date(F.min("order_purchase_timestamp")).alias("sale_date"))
+    cats = (category_names(products, categories).groupBy("product_id")
+            .agg(F.min("category_name_en").alias("category_name_en")))
+    j = folded.join(dates, "order_id", "left").join(cats, "product_id", "left")
+    return j.groupBy("sale_date", F.coalesce("category_name_en", F.lit("unknown")).alias("category_name_en")).agg(
+        F.sum("items").cast("long").alias("order_items"),
+        F.count_distinct("order_id").cast("long").alias("orders"),
+        F.sum("gmv").cast("decimal(18,2)").alias("gmv"),
+        F.sum("freight").cast("decimal(18,2)").alias("freight"))
+
+
 def review_line_facts(reviews: DataFrame, lines: DataFrame, products: DataFrame,
                       categories: DataFrame) -> DataFrame:
     """One row per (labelled review, line of its order) whose product is known."""

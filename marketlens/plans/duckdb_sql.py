@@ -356,6 +356,24 @@ SELECT f.sale_date, coalesce(c.category_name_en, 'unknown') AS category_name_en,
 FROM first_delivery f LEFT JOIN cat c ON c.product_id = f.product_id
 GROUP BY 1, 2"""
 
+DAILY_CATEGORY_SALES = """
+WITH folded AS (
+    SELECT order_id, product_id, count(*) AS items, sum(price) AS gmv, sum(freight_value) AS freight
+    FROM order_lines GROUP BY 1, 2
+),
+dates AS (SELECT order_id, CAST(min(order_purchase_timestamp) AS DATE) AS sale_date FROM shop_orders GROUP BY 1),
+cat AS (
+    SELECT p.product_id,
+           min(coalesce(c.product_category_name_english, p.product_category_name, 'unknown')) AS category_name_en
+    FROM shop_products p LEFT JOIN category_names c ON c.product_category_name = p.product_category_name
+    GROUP BY 1
+)
+SELECT d.sale_date, coalesce(c.category_name_en, 'unknown') AS category_name_en,
+       CAST(sum(f.items) AS BIGINT) AS order_items, count(DISTINCT f.order_id) AS orders,
+       CAST(sum(f.gmv) AS DECIMAL(18,2)) AS gmv, CAST(sum(f.freight) AS DECIMAL(18,2)) AS freight
+FROM folded f LEFT JOIN dates d ON d.order_id = f.order_id LEFT JOIN cat c ON c.product_id = f.product_id
+GROUP BY 1, 2"""
+
 ALL = {
     "daily_kpi_recompute": DAILY_KPI_RECOMPUTE,
     "review_labels_batch": REVIEW_LABELS_BATCH,
@@ -364,6 +382,7 @@ ALL = {
     "review_line_facts": REVIEW_LINE_FACTS,
     "kpi_quality_gate": KPI_QUALITY_GATE,
     "kpi_quality_rules": KPI_QUALITY_RULES,
+    "daily_category_sales": DAILY_CATEGORY_SALES,
     "top_categories_by_gmv": TOP_CATEGORIES_BY_GMV,
     "top_categories_by_volume": TOP_CATEGORIES_BY_VOLUME,
     "category_rating": CATEGORY_RATING,

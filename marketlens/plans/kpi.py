@@ -109,6 +109,13 @@ def kpi_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.quality_rules(compute_daily_metrics(spark, tables_dir))
 
 
+def daily_category_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order-side sales per purchase date and category, beside the review-dated KPIs."""
+    t = Tables(spark, tables_dir)
+    return metrics.daily_category_sales(t("order_lines"), t("shop_orders"), t("shop_products"),
+                                        t("category_names"))
+
+
 def _first_half_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first ceil(n/2) review rows in file order."""
     r = Tables(spark, tables_dir)("order_reviews", ordered=True)

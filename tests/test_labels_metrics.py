@@ -12,6 +12,8 @@ from marketlens.functions import labels as L
 from marketlens.operators import metrics as M
 from marketlens.operators.reviews import label_reviews
 
+from .tables import ts
+
 
 def _label(spark, rows):
     df = spark.createDataFrame(rows, "review_score int, review_comment_title string, review_comment_message string")
@@ -177,3 +179,30 @@ def test_quality_rules_per_day(spark):
     assert got[day(1)][5] == round(10 / 150, 9)
     assert got[day(12)][5] is None and got[day(14)][5] is None
     assert got[day(2)][-1] == got[day(4)][-1] == got[day(3)][-1] == "fail"
+
+
+def test_daily_category_sales_keeps_every_line(spark):
+    lines = spark.createDataFrame([
+        ("o1", 1, "p1", Decimal("10.00"), Decimal("1.00")),
+        ("o1", 2, "p1", Decimal("10.00"), Decimal("1.00")),
+        ("o1", 3, "p2", Decimal("5.00"), None),
+        ("o2", 1, "p9", Decimal("7.50"), Decimal("2.00")),   # product not in the product table
+        ("o3", 1, "p1", Decimal("1.00"), Decimal("0.50")),   # order not in the order table
+    ], "order_id string, order_item_id int, product_id string, price decimal(12,2), freight_value decimal(12,2)")
+    orders = spark.createDataFrame([
+        ("o1", ts("2024-01-02 10:00:00")), ("o1", ts("2024-01-01 23:00:00")),   # repeated order: earliest wins
+        ("o2", ts("2024-01-02 00:00:00")),
+    ], "order_id string, order_purchase_timestamp timestamp_ntz")
+    products = spark.createDataFrame([("p1", "brinquedos"), ("p2", None), ("p2", "livros")],
+                                     "product_id string, product_category_name string")
+    cats = spark.createDataFrame([("brinquedos", "toys")],
+                                 "product_category_name string, product_category_name_english string")
+    got = {(r.sale_date, r.category_name_en): (r.order_items, r.orders, r.gmv, r.freight)
+           for r in M.daily_category_sales(lines, orders, products, cats).collect()}
+    d1, d2 = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
+    assert got == {
+        (d1, "toys"): (2, 1, Decimal("20.00"), Decimal("2.00")),
+        (d1, "livros"): (1, 1, Decimal("5.00"), None),
+        (d2, "unknown"): (1, 1, Decimal("7.50"), Decimal("2.00")),
+        (None, "toys"): (1, 1, Decimal("1.00"), Decimal("0.50")),
+    }

@@ -73,9 +73,9 @@ def partition_values(df: DataFrame, col: str) -> list:
 ORDER_BUCKET = "order_bucket"
 
 
-def order_bucket(order_id: Column, buckets: int) -> Column:
-    """A stable hash bucket of an order id, in [0, buckets)."""
-    return F.pmod(F.xxhash64(order_id), F.lit(buckets)).cast("int")
+def hash_bucket(key: Column, buckets: int) -> Column:
+    """A stable hash bucket of a key, in [0, buckets): the partition value of bucketed tables."""
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
 
 
 def write_by_order_bucket(rows: DataFrame, path: str, buckets: int) -> DataFrame:
@@ -87,7 +87,7 @@ def write_by_order_bucket(rows: DataFrame, path: str, buckets: int) -> DataFrame
     tasks plus buckets, not their product), and an order or a run of copies holding a
     large share of all rows is still cut across several tasks.
     """
-    keyed = rows.withColumn(ORDER_BUCKET, order_bucket(F.col("order_id"), buckets))
+    keyed = rows.withColumn(ORDER_BUCKET, hash_bucket(F.col("order_id"), buckets))
     keys = [ORDER_BUCKET, "order_id"] + ([ORD] if ORD in rows.columns else [])
     n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (keyed.repartitionByRange(n, *keys).drop(ORD)
@@ -105,7 +105,7 @@ def rows_for_orders(table: DataFrame, orders: DataFrame, buckets: int | None = N
     """
     ids = orders.select("order_id")
     if buckets is not None and ORDER_BUCKET in table.columns:
-        wanted = partition_values(ids.select(order_bucket(F.col("order_id"), buckets).alias(ORDER_BUCKET)),
+        wanted = partition_values(ids.select(hash_bucket(F.col("order_id"), buckets).alias(ORDER_BUCKET)),
                                   ORDER_BUCKET)
         table = table.where(F.col(ORDER_BUCKET).isin(wanted)).drop(ORDER_BUCKET)
     return table.join(ids, "order_id", "left_semi")

@@ -232,3 +232,12 @@ def test_order_sales_count_each_line_once(spark, small_dir, tmp_path):
     OrderSalesAggregator(paths, t("shop_products"), t("category_names"))(spark.read.parquet(files[-1]), last)
     assert norm_rows(P.order_sales_table(spark, paths).collect()) == whole
     assert len(store.committed_batches(spark, paths.order_sales)) == 3
+    # Folding the appended ids keeps each id once, and a retry after it still adds nothing.
+    before = spark.read.parquet(paths.order_seen)
+    ids = before.select("event_id").distinct().count()
+    assert before.count() > ids
+    P.compact_order_ids(spark, paths)
+    after = spark.read.parquet(paths.order_seen)
+    assert after.count() == after.select("event_id").distinct().count() == ids
+    OrderSalesAggregator(paths, t("shop_products"), t("category_names"))(spark.read.parquet(files[-1]), last)
+    assert norm_rows(P.order_sales_table(spark, paths).collect()) == whole

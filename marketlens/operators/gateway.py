@@ -8,7 +8,7 @@ join the planner may broadcast when its size allows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.ids import sha256_hex, uuid5
@@ -66,21 +66,61 @@ def model_usage_log(calls: DataFrame) -> DataFrame:
                         F.lit(None).cast("decimal(10,6)").alias("estimated_cost_usd"))
 
 
+def mean_half_up_1dp(total: Column, n: Column) -> Column:
+    """total / n rounded half up to one decimal, exactly; NULL when n is 0.
+
+    Integer tenths: floor((20*total + n) / (2n)), then divided by 10.
+    """
+    a = F.lit(20) * total + n
+    b = F.lit(2) * n
+    return F.when(n > 0, ((a - F.pmod(a, b)) / b) / F.lit(10.0))
+
+
 def usage_summary(requests: DataFrame, model_logs: DataFrame) -> DataFrame:
     """Requests, mean latency (half up to 1 decimal, 0.0 if none), model-log rows."""
     model_rows = model_logs.select(F.count(F.lit(1))).scalar()
     r = requests.agg(F.count(F.lit(1)).alias("total_requests"),
                      F.sum("latency_ms").alias("_s"), F.count("latency_ms").alias("_n"))
-    # Exact half-up rounding in integer tenths: floor((20*s + n) / (2n)).
-    a = F.lit(20) * F.col("_s") + F.col("_n")
-    b = F.lit(2) * F.col("_n")
-    tenths = (a - F.pmod(a, b)) / b
-    mean = F.when(F.col("_n") > 0, tenths / F.lit(10.0))
+    mean = mean_half_up_1dp(F.col("_s"), F.col("_n"))
     return r.select(F.col("total_requests").cast("long"),
                     F.coalesce(mean.cast("double"), F.lit(0.0)).alias("avg_latency_ms"),
                     model_rows.cast("long").alias("model_log_rows"))
 
 
+PERIODS = ("day", "week", "month")
+
+
+def usage_by_period(calls: DataFrame, period: str = "day", start: str | None = None,
+                    end: str | None = None) -> DataFrame:
+    """Per period and endpoint: requests, errors, rejections, cache hits and their share,
+    and the mean latency (half up to 1 decimal; NULL when no call has one).
+
+    A period is the day, the week from Monday or the month of created_at; ``start``
+    (inclusive) and ``end`` (exclusive) bound created_at when given. A call without a
+    status counts as a success.
+    """
+    if period not in PERIODS:
+        raise ValueError(f"period must be one of {PERIODS}")
+    created = F.col("created_at")
+    if start is not None:
+        calls = calls.where(created >= F.to_timestamp_ntz(F.lit(start)))
+    if end is not None:
+        calls = calls.where(created < F.to_timestamp_ntz(F.lit(end)))
+
+    def n_where(cond: Column) -> Column:
+        return F.sum(F.when(cond, F.lit(1)).otherwise(F.lit(0))).cast("long")
+
+    g = calls.groupBy(F.date_trunc(period, created).cast("date").alias("period_start"), "endpoint").agg(
+        F.count(F.lit(1)).cast("long").alias("requests"),
+        n_where(F.col("status") == "error").alias("errors"),
+        n_where(F.col("status") == "rejected").alias("rejected"),
+        n_where(F.col("cache_hit")).alias("cache_hits"),
+        F.sum("latency_ms").alias("_s"), F.count("latency_ms").alias("_n"))
+    return g.select("period_start", "endpoint", "requests", "errors", "rejected", "cache_hits",
+                    (F.col("cache_hits") / F.col("requests")).cast("double").alias("cache_hit_rate"),
+                    mean_half_up_1dp(F.col("_s"), F.col("_n")).cast("double").alias("avg_latency_ms"))
+
+
 def usage_by_endpoint(requests: DataFrame) -> DataFrame:
     return requests.groupBy("endpoint").agg(F.count(F.lit(1)).cast("long").alias("requests"))
 

@@ -237,6 +237,17 @@ FROM r"""
 USAGE_BY_ENDPOINT = """
 SELECT endpoint, count(DISTINCT request_id) AS requests FROM gateway_calls GROUP BY 1"""
 
+USAGE_BY_PERIOD = """
+WITH r AS (SELECT DISTINCT ON (request_id) * FROM gateway_calls)
+SELECT CAST(date_trunc('day', created_at) AS DATE) AS period_start, endpoint, count(*) AS requests,
+       count(*) FILTER (WHERE status = 'error') AS errors,
+       count(*) FILTER (WHERE status = 'rejected') AS rejected,
+       count(*) FILTER (WHERE cache_hit) AS cache_hits,
+       (count(*) FILTER (WHERE cache_hit))::DOUBLE / count(*) AS cache_hit_rate,
+       CASE WHEN count(latency_ms) > 0
+            THEN ((20 * sum(latency_ms) + count(latency_ms)) // (2 * count(latency_ms)))::DOUBLE / 10 END AS avg_latency_ms
+FROM r GROUP BY 1, 2"""
+
 REQUEST_KEY_ATTRIBUTION = """
 WITH r AS (SELECT DISTINCT request_id, presented_key FROM gateway_calls),
 k AS (SELECT key_hash, id FROM access_keys WHERE is_active)
@@ -406,6 +417,7 @@ ALL = {
     "purchase_time_repair": PURCHASE_TIME_REPAIR,
     "usage_report": USAGE_REPORT,
     "usage_by_endpoint": USAGE_BY_ENDPOINT,
+    "usage_by_period": USAGE_BY_PERIOD,
     "request_key_attribution": REQUEST_KEY_ATTRIBUTION,
     "question_intent": QUESTION_INTENT,
     "topic_retention": TOPIC_RETENTION,

@@ -50,6 +50,12 @@ def usage_by_endpoint(spark: SparkSession, tables_dir: str) -> DataFrame:
     return G.usage_by_endpoint(_calls(spark, tables_dir))
 
 
+def usage_by_period(spark: SparkSession, tables_dir: str, period: str = "day", start: str | None = None,
+                    end: str | None = None) -> DataFrame:
+    """Gateway usage per day (or week, or month) and endpoint, optionally within [start, end)."""
+    return G.usage_by_period(_calls(spark, tables_dir), period, start, end)
+
+
 def request_key_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     att = G.attribute_keys(_calls(spark, tables_dir), Tables(spark, tables_dir)("access_keys"))
     return att.select("request_id", "outcome", "api_key_id")

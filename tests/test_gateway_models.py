@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from marketlens.operators import gateway as G
 from marketlens.operators import model_labels as ML
 
+from .tables import ts
+
 
 @pytest.mark.parametrize("sql,verdict", [
     ("SELECT category_name_en, SUM(gmv) FROM shop_ops.daily_category_metrics GROUP BY 1", "no_limit"),
@@ -98,3 +100,27 @@ def test_insert_if_absent_is_idempotent(spark, small_dir):
     twice = ops.register_unknown_keys(once, calls)
     assert once.count() == twice.count() == once.select("key_hash").distinct().count()
     assert once.where("not is_active").count() >= keys.where("not is_active").count()
+
+
+def test_usage_by_period_weeks_and_bounds(spark):
+    # Made-up gateway calls for the test.
+    calls = spark.createDataFrame([
+        ("r1", "/v1/chat", True, 100, "success", ts("2026-06-01 09:00:00")),    # Monday
+        ("r2", "/v1/chat", False, 101, None, ts("2026-06-07 23:59:59")),        # Sunday, same week; no status
+        ("r3", "/v1/chat", None, None, "error", ts("2026-06-08 00:00:00")),     # next Monday; no latency
+        ("r4", "/v1/sql/generate", False, 5, "rejected", ts("2026-06-02 12:00:00")),
+        ("r5", "/v1/chat", True, 7, "success", ts("2026-05-31 23:00:00")),      # before the start
+    ], "request_id string, endpoint string, cache_hit boolean, latency_ms int, status string, "
+       "created_at timestamp_ntz")
+    got = {(r.period_start.isoformat(), r.endpoint): tuple(r)[2:]
+           for r in G.usage_by_period(calls, "week", start="2026-06-01 00:00:00").collect()}
+    assert got == {
+        ("2026-06-01", "/v1/chat"): (2, 0, 0, 1, 0.5, 100.5),
+        ("2026-06-01", "/v1/sql/generate"): (1, 0, 1, 0, 0.0, 5.0),
+        ("2026-06-08", "/v1/chat"): (1, 1, 0, 0, 0.0, None),
+    }
+    months = G.usage_by_period(calls, "month", end="2026-06-08 00:00:00").collect()
+    assert sorted((r.period_start.isoformat(), r.endpoint, r.requests) for r in months) == [
+        ("2026-05-01", "/v1/chat", 1), ("2026-06-01", "/v1/chat", 2), ("2026-06-01", "/v1/sql/generate", 1)]
+    with pytest.raises(ValueError):
+        G.usage_by_period(calls, "hour")

@@ -8,7 +8,7 @@ join the planner may broadcast when its size allows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.ids import sha256_hex, uuid5
@@ -121,6 +121,34 @@ def usage_by_period(calls: DataFrame, period: str = "day", start: str | None = N
                     mean_half_up_1dp(F.col("_s"), F.col("_n")).cast("double").alias("avg_latency_ms"))
 
 
+# Latency percentiles reported per endpoint, in thousandths (50th, 95th, 99th).
+PERCENTILES_PER_MILLE = (500, 950, 990)
+
+
+def latency_percentiles(calls: DataFrame, per_mille=PERCENTILES_PER_MILLE) -> DataFrame:
+    """Per endpoint: calls with a latency, nearest-rank latency percentiles and the maximum.
+
+    The percentile p (in thousandths) is the smallest latency at or below which at least
+    ceil(p * n / 1000) of the endpoint's n latencies lie; it is exact. The work runs on
+    per-(endpoint, latency) counts, so what one endpoint's window holds is bounded by its
+    distinct latency values, not by its number of calls.
+    """
+    hist = (calls.where(F.col("latency_ms").isNotNull()).groupBy("endpoint", "latency_ms")
+            .agg(F.count(F.lit(1)).alias("_n")))
+    running = Window.partitionBy("endpoint").orderBy("latency_ms").rowsBetween(Window.unboundedPreceding, 0)
+    cum = (hist.withColumn("_cum", F.sum("_n").over(running))
+           .withColumn("_total", F.sum("_n").over(Window.partitionBy("endpoint"))))
+
+    def rank_needed(pm: int) -> Column:
+        a = F.lit(pm) * F.col("_total") + F.lit(999)
+        return (a - F.pmod(a, F.lit(1000))) / F.lit(1000)
+
+    cols = [F.min(F.when(F.col("_cum") >= rank_needed(pm), F.col("latency_ms"))).alias(f"p{pm // 10}_ms")
+            for pm in per_mille]
+    return cum.groupBy("endpoint").agg(F.max("_total").cast("long").alias("calls"), *cols,
+                                       F.max("latency_ms").alias("max_latency_ms"))
+
+
 def usage_by_endpoint(requests: DataFrame) -> DataFrame:
     return requests.groupBy("endpoint").agg(F.count(F.lit(1)).cast("long").alias("requests"))
 

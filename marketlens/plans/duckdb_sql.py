@@ -248,6 +248,18 @@ SELECT CAST(date_trunc('day', created_at) AS DATE) AS period_start, endpoint, co
             THEN ((20 * sum(latency_ms) + count(latency_ms)) // (2 * count(latency_ms)))::DOUBLE / 10 END AS avg_latency_ms
 FROM r GROUP BY 1, 2"""
 
+LATENCY_PERCENTILES = """
+WITH r AS (SELECT DISTINCT ON (request_id) endpoint, latency_ms FROM gateway_calls),
+h AS (SELECT endpoint, latency_ms, count(*) AS n FROM r WHERE latency_ms IS NOT NULL GROUP BY 1, 2),
+c AS (SELECT *, sum(n) OVER (PARTITION BY endpoint ORDER BY latency_ms) AS cum,
+             sum(n) OVER (PARTITION BY endpoint) AS total FROM h)
+SELECT endpoint, CAST(max(total) AS BIGINT) AS calls,
+       min(latency_ms) FILTER (WHERE cum >= (500 * total + 999) // 1000) AS p50_ms,
+       min(latency_ms) FILTER (WHERE cum >= (950 * total + 999) // 1000) AS p95_ms,
+       min(latency_ms) FILTER (WHERE cum >= (990 * total + 999) // 1000) AS p99_ms,
+       max(latency_ms) AS max_latency_ms
+FROM c GROUP BY 1"""
+
 REQUEST_KEY_ATTRIBUTION = """
 WITH r AS (SELECT DISTINCT request_id, presented_key FROM gateway_calls),
 k AS (SELECT key_hash, id FROM access_keys WHERE is_active)
@@ -418,6 +430,7 @@ ALL = {
     "usage_report": USAGE_REPORT,
     "usage_by_endpoint": USAGE_BY_ENDPOINT,
     "usage_by_period": USAGE_BY_PERIOD,
+    "latency_percentiles": LATENCY_PERCENTILES,
     "request_key_attribution": REQUEST_KEY_ATTRIBUTION,
     "question_intent": QUESTION_INTENT,
     "topic_retention": TOPIC_RETENTION,

@@ -56,6 +56,11 @@ def usage_by_period(spark: SparkSession, tables_dir: str, period: str = "day", s
     return G.usage_by_period(_calls(spark, tables_dir), period, start, end)
 
 
+def latency_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact p50, p95 and p99 latency per gateway endpoint, against the latency targets."""
+    return G.latency_percentiles(_calls(spark, tables_dir))
+
+
 def request_key_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     att = G.attribute_keys(_calls(spark, tables_dir), Tables(spark, tables_dir)("access_keys"))
     return att.select("request_id", "outcome", "api_key_id")

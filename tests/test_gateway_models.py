@@ -124,3 +124,21 @@ def test_usage_by_period_weeks_and_bounds(spark):
         ("2026-05-01", "/v1/chat", 1), ("2026-06-01", "/v1/chat", 2), ("2026-06-01", "/v1/sql/generate", 1)]
     with pytest.raises(ValueError):
         G.usage_by_period(calls, "hour")
+
+
+def _nearest_rank(values, per_mille):
+    ordered = sorted(values)
+    need = -(-per_mille * len(ordered) // 1000)
+    return ordered[need - 1]
+
+
+def test_latency_percentiles_match_nearest_rank(spark):
+    chat = [120, 5, 5, 5, 900, 37, 37, 12000, 64, 64, 64, 64, 3, 250, 250, 18, 7, 7, 1, 4400, 88]
+    rows = [(f"c{i}", "/v1/chat", v) for i, v in enumerate(chat)]
+    rows += [("s1", "/v1/sql/generate", 42), ("s2", "/v1/sql/generate", None), ("n1", None, 9)]
+    calls = spark.createDataFrame(rows, "request_id string, endpoint string, latency_ms int")
+    got = {r.endpoint: tuple(r)[1:] for r in G.latency_percentiles(calls).collect()}
+    assert got["/v1/chat"] == (len(chat), _nearest_rank(chat, 500), _nearest_rank(chat, 950),
+                               _nearest_rank(chat, 990), max(chat))
+    assert got["/v1/sql/generate"] == (1, 42, 42, 42, 42)
+    assert got[None] == (1, 9, 9, 9, 9)

@@ -149,6 +149,30 @@ def latency_percentiles(calls: DataFrame, per_mille=PERCENTILES_PER_MILLE) -> Da
                                        F.max("latency_ms").alias("max_latency_ms"))
 
 
+def normalized_question(text: Column) -> Column:
+    """Lower case, runs of ASCII whitespace as one space, no leading or trailing space."""
+    return F.trim(F.regexp_replace(F.lower(text), r"[ \t\n\r\f]+", " "))
+
+
+def repeated_questions(calls: DataFrame) -> DataFrame:
+    """Questions asked more than once, by normalized text: the load a query cache can serve.
+
+    Per text: its SHA-256 key, requests, distinct sessions, requests served from the
+    cache, and the first and last time it was asked. Empty texts are left out.
+    """
+    q = normalized_question(F.col("query_text"))
+    asked = calls.select(q.alias("query_text"), "session_id", "cache_hit", "created_at").where(
+        F.col("query_text").isNotNull() & (F.col("query_text") != ""))
+    g = asked.groupBy("query_text").agg(
+        F.count(F.lit(1)).cast("long").alias("requests"),
+        F.count_distinct("session_id").cast("long").alias("sessions"),
+        F.sum(F.when(F.col("cache_hit"), F.lit(1)).otherwise(F.lit(0))).cast("long").alias("cache_hits"),
+        F.min("created_at").alias("first_at"), F.max("created_at").alias("last_at"))
+    return g.where(F.col("requests") > 1).select(
+        sha256_hex(F.col("query_text")).alias("query_hash"), "query_text", "requests", "sessions",
+        "cache_hits", "first_at", "last_at")
+
+
 def usage_by_endpoint(requests: DataFrame) -> DataFrame:
     return requests.groupBy("endpoint").agg(F.count(F.lit(1)).cast("long").alias("requests"))
 

@@ -260,6 +260,21 @@ SELECT endpoint, CAST(max(total) AS BIGINT) AS calls,
        max(latency_ms) AS max_latency_ms
 FROM c GROUP BY 1"""
 
+REPEATED_QUESTIONS = r"""
+WITH r AS (SELECT DISTINCT ON (request_id) * FROM gateway_calls),
+q AS (
+    SELECT trim(regexp_replace(lower(query_text), '[ \t\n\r\f]+', ' ', 'g')) AS query_text,
+           session_id, cache_hit, created_at
+    FROM r
+),
+g AS (
+    SELECT query_text, count(*) AS requests, count(DISTINCT session_id) AS sessions,
+           count(*) FILTER (WHERE cache_hit) AS cache_hits, min(created_at) AS first_at, max(created_at) AS last_at
+    FROM q WHERE query_text IS NOT NULL AND query_text <> '' GROUP BY 1
+)
+SELECT sha256(query_text) AS query_hash, query_text, requests, sessions, cache_hits, first_at, last_at
+FROM g WHERE requests > 1"""
+
 REQUEST_KEY_ATTRIBUTION = """
 WITH r AS (SELECT DISTINCT request_id, presented_key FROM gateway_calls),
 k AS (SELECT key_hash, id FROM access_keys WHERE is_active)
@@ -431,6 +446,7 @@ ALL = {
     "usage_by_endpoint": USAGE_BY_ENDPOINT,
     "usage_by_period": USAGE_BY_PERIOD,
     "latency_percentiles": LATENCY_PERCENTILES,
+    "repeated_questions": REPEATED_QUESTIONS,
     "request_key_attribution": REQUEST_KEY_ATTRIBUTION,
     "question_intent": QUESTION_INTENT,
     "topic_retention": TOPIC_RETENTION,

@@ -61,6 +61,11 @@ def latency_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return G.latency_percentiles(_calls(spark, tables_dir))
 
 
+def repeated_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Questions asked more than once, with their cache hits, to size a query cache."""
+    return G.repeated_questions(_calls(spark, tables_dir))
+
+
 def request_key_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     att = G.attribute_keys(_calls(spark, tables_dir), Tables(spark, tables_dir)("access_keys"))
     return att.select("request_id", "outcome", "api_key_id")

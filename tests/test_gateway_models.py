@@ -142,3 +142,22 @@ def test_latency_percentiles_match_nearest_rank(spark):
                                _nearest_rank(chat, 990), max(chat))
     assert got["/v1/sql/generate"] == (1, 42, 42, 42, 42)
     assert got[None] == (1, 9, 9, 9, 9)
+
+
+def test_repeated_questions_fold_case_and_spaces(spark):
+    # Made-up questions for the test.
+    calls = spark.createDataFrame([
+        ("a", "Top  categories\tby GMV ", "s1", True, ts("2026-06-02 10:00:00")),
+        ("b", "top categories by gmv", "s2", False, ts("2026-06-01 10:00:00")),
+        ("c", "TOP CATEGORIES\nBY GMV", None, True, ts("2026-06-03 10:00:00")),
+        ("d", "asked once", "s1", False, ts("2026-06-01 11:00:00")),
+        ("e", "   ", "s1", False, ts("2026-06-01 12:00:00")),
+        ("f", "  ", "s2", False, ts("2026-06-01 13:00:00")),
+        ("g", None, "s3", False, ts("2026-06-01 14:00:00")),
+        ("h", None, "s3", False, ts("2026-06-01 15:00:00")),
+    ], "request_id string, query_text string, session_id string, cache_hit boolean, created_at timestamp_ntz")
+    rows = G.repeated_questions(calls).collect()
+    assert [(r.query_text, r.requests, r.sessions, r.cache_hits) for r in rows] == [
+        ("top categories by gmv", 3, 2, 2)]
+    assert rows[0].first_at == ts("2026-06-01 10:00:00") and rows[0].last_at == ts("2026-06-03 10:00:00")
+    assert len(rows[0].query_hash) == 64

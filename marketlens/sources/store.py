@@ -111,6 +111,25 @@ def rows_for_orders(table: DataFrame, orders: DataFrame, buckets: int | None = N
     return table.join(ids, "order_id", "left_semi")
 
 
+def fold_appended(spark: SparkSession, path: str, partition_col: str, keys: list[str],
+                  earliest: str | None = None) -> None:
+    """Rewrite an append-only partitioned table as one row per key (with the least value of
+    ``earliest`` when given), one set of files per partition.
+
+    The folded rows are staged first, so no partition is overwritten from its own files.
+    Run it while nothing appends to the table.
+    """
+    table = try_read_parquet(spark, path)
+    if table is None:
+        return
+    group = list(dict.fromkeys([*keys, partition_col]))
+    folded = (table.groupBy(*group).agg(F.min(earliest).alias(earliest)) if earliest
+              else table.select(*group).distinct())
+    (stage(folded).repartition(partition_col)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(partition_col).parquet(path))
+
+
 def upsert_partitions(spark: SparkSession, path: str, new: DataFrame, keys: list[str],
                       partition_col: str, schema=None) -> None:
     """Upsert ``new`` into the partitioned Parquet table at ``path`` by ``keys``.

@@ -153,6 +153,33 @@ def test_review_that_moves_date_leaves_its_old_date(spark, tmp_path):
     assert feed["2024-03-07"] == 1
 
 
+def test_review_moves_back_after_the_index_is_folded(spark, tmp_path):
+    from decimal import Decimal
+
+    from .tables import write_tables
+    tables = write_tables(str(tmp_path / "t"), {
+        "order_lines": [("o1", 1, "p1", "s1", ts("2024-01-01"), Decimal("10.00"), Decimal("1.00"))],
+        "shop_products": [("p1", "moveis", None, None, None, None, None, None, None)],
+        "category_names": [("moveis", "furniture")],
+    })
+    msgs = str(tmp_path / "msgs")
+    dates = [("a", 0, 5, "2024-01-05", None), ("b", 1, 1, "2024-03-07", "atraso"), ("c", 2, 2, "2024-01-09", None)]
+    for name, offset, score, date, title in dates:
+        write_tables(f"{msgs}/{name}", {"broker_messages": [_msg(offset, "r1", score, date, title)]})
+        os.utime(f"{msgs}/{name}/broker_messages.parquet", (1_000_000 * (offset + 1),) * 2)
+    root = str(tmp_path / "run")
+    paths = _run(spark, msgs + "/[ab]/broker_messages.parquet", tables, root, max_files=1)
+    index = spark.read.parquet(paths.review_index)
+    assert sorted(r.date_month for r in index.collect()) == ["2024-01", "2024-03"]
+    P.compact_review_index(spark, paths)
+    assert spark.read.parquet(paths.review_index).count() == 2
+    paths = _run(spark, msgs + "/*/broker_messages.parquet", tables, root, max_files=1)
+    (row,) = P.analysis_table(spark, paths).collect()
+    assert (row.review_score, str(row.sim_review_date)) == (2, "2024-01-09")
+    m = [(str(r.metric_date), r.negative_review_count) for r in P.metrics_table(spark, paths).collect()]
+    assert m == [("2024-01-09", 1)]
+
+
 def test_crash_between_sinks_then_restart(spark, small_dir, split_messages, four_batches, tmp_path):
     """A batch that fails after its table write is retried from the checkpoint with the same result."""
     from marketlens.streaming import consumers as C

@@ -268,3 +268,28 @@ def test_order_sales_count_each_line_once(spark, small_dir, tmp_path):
     assert after.count() == after.select("event_id").distinct().count() == ids
     OrderSalesAggregator(paths, t("shop_products"), t("category_names"))(spark.read.parquet(files[-1]), last)
     assert norm_rows(P.order_sales_table(spark, paths).collect()) == whole
+
+
+def test_reconcile_reports_what_a_stream_replay_differs_by(spark, small_dir, tmp_path):
+    from marketlens.plans import streams
+    cutoff = "2026-06-04 00:00:00"
+    t = Tables(spark, small_dir)
+    msgs = table_path(small_dir, "broker_messages")
+
+    def stream_table(where, name):
+        paths = P.run_review_pipeline(spark, P.file_messages(spark, msgs, where=where), t("order_lines"),
+                                      t("shop_products"), t("category_names"), PipelinePaths(str(tmp_path / name)),
+                                      ("analyzer", "aggregator"))
+        return {(r.metric_date, r.category_name_en): tuple(r)[2:]
+                for r in P.metrics_table(spark, paths).select(*M.METRIC_COLUMNS).collect()}
+
+    old = stream_table(F.col("timestamp") < F.to_timestamp_ntz(F.lit(cutoff)), "old")
+    new = stream_table(None, "new")
+    expected = []
+    for key in set(old) | set(new):
+        change = "added" if key not in old else "removed" if key not in new else (
+            "changed" if old[key] != new[key] else None)
+        if change:
+            expected.append((*key, change, old[key][0] if key in old else None, new[key][0] if key in new else None))
+    got = streams.kpi_reconcile(spark, small_dir, cutoff).collect()
+    assert norm_rows(got) == norm_rows(expected) and expected

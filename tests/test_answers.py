@@ -45,3 +45,19 @@ def test_evidence_pack_matches_the_search_it_packs(spark, small_dir):
             assert [i["rank"] for i in items] == list(range(1, len(items) + 1)) and len(items) <= k
             packed += 1
     assert packed > 0
+
+
+def test_question_embeddings_one_fixed_vector_per_question(spark, small_dir):
+    import numpy as np
+    rows = vectors.question_embeddings(spark, small_dir).collect()
+    calls = distinct_calls(Tables(spark, small_dir)("gateway_calls")).where(F.col("query_text").isNotNull())
+    text = {r.request_id: r.query_text for r in calls.collect()}
+    assert sorted(r.request_id for r in rows) == sorted(text)
+    by_text = {}
+    for r in rows:
+        v = np.asarray(r.vector, dtype=np.float64)
+        assert v.shape == (384,)
+        assert abs(np.linalg.norm(v) - 1.0) < 1e-5 or not v.any()
+        by_text.setdefault(text[r.request_id], []).append(v)
+    repeated = [vs for vs in by_text.values() if len(vs) > 1]
+    assert repeated and all(np.array_equal(vs[0], v) for vs in repeated for v in vs)

@@ -116,16 +116,19 @@ def fold_appended(spark: SparkSession, path: str, partition_col: str, keys: list
     """Rewrite an append-only partitioned table as one row per key (with the least value of
     ``earliest`` when given), one set of files per partition.
 
-    The folded rows are staged first, so no partition is overwritten from its own files.
-    Run it while nothing appends to the table.
+    The folded rows are staged first, so no partition is overwritten from its own files,
+    then range-partitioned on (partition, keys): every task writes a contiguous run of
+    partitions, and a large partition is split across tasks. Run it while nothing
+    appends to the table.
     """
     table = try_read_parquet(spark, path)
     if table is None:
         return
-    group = list(dict.fromkeys([*keys, partition_col]))
+    group = list(dict.fromkeys([partition_col, *keys]))
     folded = (table.groupBy(*group).agg(F.min(earliest).alias(earliest)) if earliest
               else table.select(*group).distinct())
-    (stage(folded).repartition(partition_col)
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (stage(folded).repartitionByRange(n, *group)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
 

@@ -50,9 +50,7 @@ def daily_category_sales(lines: DataFrame, orders: DataFrame, products: DataFram
     folded = lines.groupBy("order_id", "product_id").agg(
         F.count(F.lit(1)).alias("items"), F.sum("price").alias("gmv"), F.sum("freight_value").alias("freight"))
     dates = orders.groupBy("order_id").agg(F.to_date(F.min("order_purchase_timestamp")).alias("sale_date"))
-    cats = (category_names(products, categories).groupBy("product_id")
-            .agg(F.min("category_name_en").alias("category_name_en")))
-    j = folded.join(dates, "order_id", "left").join(cats, "product_id", "left")
+    j = folded.join(dates, "order_id", "left").join(product_categories(products, categories), "product_id", "left")
     return j.groupBy("sale_date", F.coalesce("category_name_en", F.lit("unknown")).alias("category_name_en")).agg(
         F.sum("items").cast("long").alias("order_items"),
         F.count_distinct("order_id").cast("long").alias("orders"),
@@ -60,6 +58,12 @@ def daily_category_sales(lines: DataFrame, orders: DataFrame, products: DataFram
         F.sum("freight").cast("decimal(18,2)").alias("freight"))
 
 
+def product_categories(products: DataFrame, categories: DataFrame) -> DataFrame:
+    """One category per product (the least, where the product table repeats an id)."""
+    return (category_names(products, categories).groupBy("product_id")
+            .agg(F.min("category_name_en").alias("category_name_en")))
+
+
 def review_line_facts(reviews: DataFrame, lines: DataFrame, products: DataFrame,
                       categories: DataFrame) -> DataFrame:
     """One row per (labelled review, line of its order) whose product is known."""

@@ -412,6 +412,57 @@ SELECT d.sale_date, coalesce(c.category_name_en, 'unknown') AS category_name_en,
 FROM folded f LEFT JOIN dates d ON d.order_id = f.order_id LEFT JOIN cat c ON c.product_id = f.product_id
 GROUP BY 1, 2"""
 
+ORDER_DELIVERY_CHECK = r"""
+WITH lines_o AS (SELECT *, row_number() OVER () AS _ord FROM order_lines),
+tab AS (
+    SELECT order_id, order_item_id, product_id, price, freight_value FROM (
+        SELECT *, row_number() OVER (PARTITION BY order_id, order_item_id ORDER BY _ord) AS rn
+        FROM lines_o WHERE seller_id IN (SELECT seller_id FROM shop_sellers))
+    WHERE rn = 1
+),
+m AS (SELECT *, try_cast(value AS JSON) AS j FROM broker_messages WHERE topic = 'order_events'),
+ok AS (
+    SELECT j->>'$.payload.order_id' AS order_id, TRY_CAST(j->>'$.payload.order_item_id' AS INTEGER) AS order_item_id,
+           j->>'$.payload.product_id' AS product_id, CAST(j->>'$.payload.price' AS DECIMAL(12,2)) AS price,
+           TRY_CAST(j->>'$.payload.freight_value' AS DECIMAL(12,2)) AS freight_value,
+           "timestamp", "partition", "offset"
+    FROM m
+    WHERE json_type(j) = 'OBJECT' AND json_type(j->'$.payload') = 'OBJECT'
+      AND j->>'$.event_id' IS NOT NULL AND j->>'$.payload.order_id' IS NOT NULL
+      AND json_type(j->'$.payload.price') IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT')
+      AND TRY_CAST(regexp_replace(j->>'$.occurred_at', '(Z|[+-]00:?00)$', '') AS TIMESTAMP) IS NOT NULL
+),
+dl AS (
+    SELECT order_id, order_item_id, product_id, price, freight_value, deliveries FROM (
+        SELECT *, count(*) OVER (PARTITION BY order_id, order_item_id) AS deliveries,
+               row_number() OVER (PARTITION BY order_id, order_item_id
+                                  ORDER BY "timestamp", "partition", "offset") AS rn
+        FROM ok)
+    WHERE rn = 1
+),
+cat AS (
+    SELECT p.product_id,
+           min(coalesce(c.product_category_name_english, p.product_category_name, 'unknown')) AS category_name_en
+    FROM shop_products p LEFT JOIN category_names c ON c.product_category_name = p.product_category_name
+    GROUP BY 1
+),
+j AS (
+    SELECT coalesce(t.t_row, false) AS in_table,
+           d.deliveries IS NOT NULL AS sent, d.deliveries,
+           coalesce(t.product_id, d.product_id) AS product_id,
+           t.price AS t_price, t.freight_value AS t_freight, d.price AS d_price, d.freight_value AS d_freight
+    FROM (SELECT *, true AS t_row FROM tab) t
+    FULL JOIN dl d ON d.order_id = t.order_id AND d.order_item_id = t.order_item_id
+)
+SELECT coalesce(c.category_name_en, 'unknown') AS category_name_en,
+       count(*) FILTER (WHERE in_table) AS table_lines, count(*) FILTER (WHERE sent) AS delivered_lines,
+       count(*) FILTER (WHERE in_table AND NOT sent) AS missing, count(*) FILTER (WHERE sent AND NOT in_table) AS extra,
+       count(*) FILTER (WHERE deliveries > 1) AS redelivered,
+       count(*) FILTER (WHERE in_table AND sent AND NOT (t_price IS NOT DISTINCT FROM d_price
+                                                         AND t_freight IS NOT DISTINCT FROM d_freight)) AS value_mismatch
+FROM j LEFT JOIN cat c ON c.product_id = j.product_id
+GROUP BY 1"""
+
 ALL = {
     "daily_kpi_recompute": DAILY_KPI_RECOMPUTE,
     "review_labels_batch": REVIEW_LABELS_BATCH,
@@ -452,6 +503,7 @@ ALL = {
     "topic_retention": TOPIC_RETENTION,
     "topic_message_counts": TOPIC_MESSAGE_COUNTS,
     "stream_order_sales": STREAM_ORDER_SALES,
+    "order_delivery_check": ORDER_DELIVERY_CHECK,
     "raw_snapshot_load": RAW_SNAPSHOT_LOAD,
     "review_analysis_merge": REVIEW_ANALYSIS_MERGE,
 }

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import topics as T
+from ..operators.metrics import product_categories
 from ..sources import store
 from ..sources.tables import Tables
 
@@ -16,6 +17,14 @@ def review_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Tables(spark, tables_dir)("broker_messages").where(F.col("topic") == "review_created")
 
 
+def order_delivery_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per category: order lines never delivered on the order topic, deliveries with no line,
+    repeated deliveries and deliveries whose price or freight differs from the line."""
+    t = Tables(spark, tables_dir)
+    return T.order_delivery_check(t("order_lines", ordered=True), t("shop_sellers"), t("broker_messages"),
+                                  product_categories(t("shop_products"), t("category_names")))
+
+
 def review_dead_letters_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dead letters of the review topic with their reason (not written)."""
     return T.dead_letters(T.parse_review_messages(review_messages(spark, tables_dir)))

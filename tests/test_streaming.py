@@ -293,3 +293,42 @@ def test_reconcile_reports_what_a_stream_replay_differs_by(spark, small_dir, tmp
             expected.append((*key, change, old[key][0] if key in old else None, new[key][0] if key in new else None))
     got = streams.kpi_reconcile(spark, small_dir, cutoff).collect()
     assert norm_rows(got) == norm_rows(expected) and expected
+
+
+def _order_msg(offset, order_id, item, product, price, freight=1.0):
+    # Made-up order_events message for the test.
+    import json
+    value = json.dumps({"event_id": f"e-{order_id}-{item}-{offset}", "event_type": "order_item",
+                        "occurred_at": "2026-06-01T00:00:00+00:00",
+                        "payload": {"order_id": order_id, "order_item_id": item, "seller_id": "s1",
+                                    "product_id": product, "price": price, "freight_value": freight}})
+    return ("order_events", 0, offset, "s1", value, ts(f"2026-06-01 00:00:{offset:02d}"))
+
+
+def test_order_delivery_check_counts_each_case(spark, tmp_path):
+    from decimal import Decimal
+
+    from marketlens.plans import topics
+
+    from .tables import write_tables
+    m = Decimal
+    folder = write_tables(str(tmp_path / "t"), {
+        "order_lines": [
+            ("o1", 1, "p1", "s1", ts("2024-01-01"), m("10.00"), m("1.00")),   # delivered twice
+            ("o1", 2, "p1", "s1", ts("2024-01-01"), m("20.00"), m("1.00")),   # delivered at another price
+            ("o2", 1, "p2", "s1", ts("2024-01-01"), m("5.00"), m("1.00")),    # never delivered
+            ("o2", 1, "p2", "s1", ts("2024-01-01"), m("6.00"), m("1.00")),    # repeated key: first row stands
+            ("o3", 1, "p2", "s9", ts("2024-01-01"), m("7.00"), m("1.00")),    # unknown seller: not expected
+        ],
+        "shop_sellers": [("s1", "01000", "sao paulo", "SP")],
+        "shop_products": [("p1", "moveis", None, None, None, None, None, None, None),
+                          ("p2", None, None, None, None, None, None, None, None)],
+        "category_names": [("moveis", "furniture")],
+        "broker_messages": [
+            _order_msg(0, "o1", 1, "p1", 10.0), _order_msg(1, "o1", 1, "p1", 10.0),
+            _order_msg(2, "o1", 2, "p1", 25.0), _order_msg(3, "o9", 1, "p1", 3.0),
+            ("order_events", 0, 4, "s1", "{not json", ts("2026-06-01 00:00:04")),   # made-up broken message
+        ],
+    })
+    got = {r.category_name_en: tuple(r)[1:] for r in topics.order_delivery_check(spark, folder).collect()}
+    assert got == {"furniture": (2, 3, 0, 1, 1, 1), "unknown": (1, 0, 1, 0, 0, 0)}

@@ -15,7 +15,8 @@ def _plan(df) -> str:
                                  questions.repurchase_rate, questions.customer_churn, events.derive_events,
                                  gateway.request_key_attribution, topics.review_dead_letters_frame,
                                  kpi.kpi_quality_rules, kpi.daily_category_sales, gateway.usage_by_period,
-                                 gateway.latency_percentiles, gateway.repeated_questions])
+                                 gateway.latency_percentiles, gateway.repeated_questions,
+                                 topics.order_delivery_check])
 def test_no_python_and_no_cartesian(spark, small_dir, job):
     plan = _plan(job(spark, small_dir))
     for node in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):

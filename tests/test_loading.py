@@ -112,3 +112,19 @@ def test_rows_for_orders_reads_only_wanted_buckets(spark, tmp_path):
     assert norm_rows(plain.collect()) == norm_rows(expected)
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and store.ORDER_BUCKET in plan.split("PartitionFilters")[1].split("]")[0]
+
+
+def test_order_bucket_layout_splits_a_hot_order(spark, tmp_path):
+    import glob
+
+    from .tables import write_tables
+    m = Decimal("1.00")
+    rows = [("hot", i, "p1", "s1", None, m, m) for i in range(400)]          # about a third of all rows
+    rows += [(f"o{i}", 1, "p1", "s1", None, m, m) for i in range(800)]
+    folder = write_tables(str(tmp_path / "t"), {"order_lines": rows})
+    lines = Tables(spark, folder)("order_lines", ordered=True)
+    stored = store.write_by_order_bucket(lines, str(tmp_path / "by_bucket"), 16)
+    assert stored.count() == len(rows) and store.ORDER_BUCKET in stored.columns
+    (hot_bucket,) = {r[0] for r in stored.where(F.col("order_id") == "hot").select(store.ORDER_BUCKET).collect()}
+    files = glob.glob(str(tmp_path / "by_bucket" / f"{store.ORDER_BUCKET}={hot_bucket}" / "*.parquet"))
+    assert len(files) > 1

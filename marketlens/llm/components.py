@@ -15,20 +15,23 @@ from pyspark.sql import functions as F
 from .workspace import Workspace
 
 
-def _star(links: DataFrame, large: bool) -> DataFrame:
+def _round(links: DataFrame) -> DataFrame:
     """links: (u, v) with v < u. Returns links of the same form with the same components."""
-    if large:
-        around = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    else:
-        around = links
+    around = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
     least = around.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-    joined = around.join(least, "u")
-    if large:
-        out = joined.where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-    else:
-        out = joined.select(F.col("v").alias("u"), F.col("m").alias("v")).unionByName(
-            least.select("u", F.col("m").alias("v")))
-    return out.where("u <> v").distinct()
+    large = around.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    least = large.groupBy("u").agg(F.min("v").alias("m"))
+    small = large.join(least, "u").where("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return small.unionByName(least.select("u", F.col("m").alias("v"))).distinct()
+
+
+def _settled(links: DataFrame) -> bool:
+    """Whether every vertex has one parent and no parent has a parent of its own."""
+    ends = links.select(F.explode(F.array(
+        F.struct(F.col("u").alias("id"), F.lit(1).alias("up")), F.struct(F.col("v").alias("id"), F.lit(0).alias("up"))))
+        .alias("x")).select("x.*")
+    return ends.groupBy("id").agg(F.sum("up").alias("ups"), F.min("up").alias("down")).where(
+        "ups > 1 or (ups = 1 and down = 0)").isEmpty()
 
 
 def connected_components(links: DataFrame, work: Workspace) -> DataFrame:
@@ -37,15 +40,10 @@ def connected_components(links: DataFrame, work: Workspace) -> DataFrame:
     """
     state = work.keep(links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
                       .distinct())
-    mark = None
-    while True:
-        following = work.keep(_star(_star(state, large=True), large=False))
+    while not _settled(state):
+        following = work.keep(_round(state))
         work.drop(state)
         state = following
-        seen = state.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if tuple(seen) == mark:
-            break
-        mark = tuple(seen)
     roots = state.select(F.col("v").alias("id")).distinct()
     return state.select(F.col("u").alias("id"), F.col("v").alias("component")).unionByName(
         roots.select("id", F.col("id").alias("component")))

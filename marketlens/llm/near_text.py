@@ -30,11 +30,11 @@ from pyspark.sql import functions as F
 
 from .components import connected_components
 from .textarrays import mix, odd_multipliers, runs, shingle_sets, text_buffers
-from .workspace import Workspace, parts
+from .workspace import Workspace, broadcast_within, parts
 
 BANDS, ROWS = 32, 5
 LOG_BASE = np.log(1.001)
-BLOCK = 512
+BLOCK_ROWS, BLOCK_SHINGLES = 2048, 8_000_000
 _HASHES = odd_multipliers(BANDS * ROWS, 3)
 _BAND_FACTORS = odd_multipliers(ROWS, 4)
 
@@ -120,8 +120,8 @@ class _Forest:
 
 
 def confirm(sets: list[np.ndarray], sketch: np.ndarray, left: np.ndarray, right: np.ndarray,
-            percent: int) -> Iterator[tuple[int, int]]:
-    """Links between documents ``left`` and ``right`` that connect all that are similar.
+            percent: int) -> _Forest:
+    """Trees that connect all similar documents of ``left`` with those of ``right``.
 
     Every likely pair is compared on the full sets unless earlier links connect it.
     """
@@ -143,37 +143,41 @@ def confirm(sets: list[np.ndarray], sketch: np.ndarray, left: np.ndarray, right:
         shared = int(np.count_nonzero(both[1:] == both[:-1]))
         if 100 * shared >= percent * (na + nb - shared):
             forest.up[ra] = rb
-            yield a, b
+    return forest
+
+
+_LINKS = pa.schema([("id", pa.int64()), ("component", pa.int64()), ("whole", pa.bool_())])
 
 
 def _confirm_batches(percent: int):
-    def links_of(rows: list[tuple]) -> Iterator[tuple[int, int]]:
-        _, i, j, _, _, _ = rows[0]
+    def linked(rows: list[tuple], found: list[tuple]) -> None:
+        _, i, j, _, _, _, blocks = rows[0]
         sets = [np.frombuffer(r[5], np.uint64) for r in rows]
-        joined = np.concatenate(sets)
         starts = np.concatenate([[0], np.cumsum([len(s) for s in sets])[:-1]])
-        sketch = registers(joined, starts)
+        sketch = registers(np.concatenate(sets), starts)
         block = np.array([r[4] for r in rows])
         left = np.flatnonzero(block == i)
         right = left if i == j else np.flatnonzero(block == j)
-        for a, b in confirm(sets, sketch, left, right, percent):
-            yield rows[a][3], rows[b][3]
+        forest = confirm(sets, sketch, left, right, percent)
+        least: dict[int, int] = {}
+        for x, row in enumerate(rows):  # rows come by id, so the first of a tree is its smallest
+            found.append((row[3], least.setdefault(forest.root(x), row[3]), blocks == 1))
 
     def confirm_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows: list[tuple] = []
+        found: list[tuple] = []
         for batch in batches:
-            found: list[tuple] = []
-            for row in zip(*(batch[c].to_pylist() for c in ("grp", "i", "j", "id", "block", "shingles"))):
+            for row in zip(*(batch[c].to_pylist() for c in ("grp", "i", "j", "id", "block", "shingles", "blocks"))):
                 if rows and row[:3] != rows[0][:3]:
-                    found += links_of(rows)
+                    linked(rows, found)
                     rows = []
                 rows.append(row)
-            yield pa.RecordBatch.from_pydict({"a": [x[0] for x in found], "b": [x[1] for x in found]},
-                                             pa.schema([("a", pa.int64()), ("b", pa.int64())]))
+            yield pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(zip(*found), _LINKS)]
+                                             if found else [pa.array([], f.type) for f in _LINKS], schema=_LINKS)
+            found = []
         if rows:
-            found = list(links_of(rows))
-            yield pa.RecordBatch.from_pydict({"a": [x[0] for x in found], "b": [x[1] for x in found]},
-                                             pa.schema([("a", pa.int64()), ("b", pa.int64())]))
+            linked(rows, found)
+            yield pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(zip(*found), _LINKS)], schema=_LINKS)
     return confirm_all
 
 
@@ -195,22 +199,28 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sketches = work.keep(texts.mapInArrow(
         _sketch_batches(width), "id long, n_shingles long, key1 long, key2 long, bands array<long>"))
     distinct = (sketches.where("n_shingles > 0").groupBy("key1", "key2")
-                .agg(F.min("id").alias("rep"), F.first("bands").alias("bands")).where("rep is not null"))
+                .agg(F.min("id").alias("rep"), F.first("bands").alias("bands"),
+                                             F.first("n_shingles").alias("n_shingles")).where("rep is not null"))
     banded = distinct.select("rep", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.min("rep").alias("a"), F.max("rep").alias("z")).where("a < z")
     candidates = banded.join(shared, "band").where("rep <> a").select("a", F.col("rep").alias("b"))
-    groups = work.keep(connected_components(candidates, work))
-    blocks = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    members = groups.join(blocks, "component").select("id", F.col("component").alias("grp"), "blocks")
-    sets = (texts.join(members, "id").mapInArrow(
+    groups = work.keep(connected_components(candidates, work).join(
+        distinct.select(F.col("rep").alias("id"), "n_shingles"), "id"))
+    blocks = groups.groupBy("component").agg(F.greatest(
+        F.ceil(F.count("*") / BLOCK_ROWS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
+    members = work.keep(groups.join(blocks, "component").select("id", F.col("component").alias("grp"), "blocks"))
+    sets = (texts.join(broadcast_within(members), "id").mapInArrow(
         _set_batches(width), "id long, grp long, blocks int, shingles binary").where("length(shingles) > 0"))
     tasks = (sets.withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select("grp", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
-                     "id", "block", "shingles"))
-    links = (tasks.repartition(parts(spark), "grp", "i", "j").sortWithinPartitions("grp", "i", "j", "id")
-             .mapInArrow(_confirm_batches(percent), "a long, b long"))
-    linked = connected_components(links, work)
+                     "id", "block", "shingles", "blocks"))
+    found = work.keep(tasks.repartition(parts(spark), "grp", "i", "j").sortWithinPartitions("grp", "i", "j", "id")
+                      .mapInArrow(_confirm_batches(percent), "id long, component long, whole boolean"))
+    linked = found.where("whole").select("id", "component").distinct()
+    across = found.where("not whole and id <> component").select(F.col("id").alias("a"), F.col("component").alias("b"))
+    if not across.isEmpty():
+        linked = linked.unionByName(connected_components(across, work))
     merged = distinct.select("key1", "key2", "rep").join(linked, F.col("rep") == F.col("id"), "left").select(
         "key1", "key2", F.coalesce("component", "rep").alias("group_id"))
     return (sketches.drop("bands").join(merged, ["key1", "key2"], "left")

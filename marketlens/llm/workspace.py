@@ -34,6 +34,14 @@ class Workspace:
         path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
+def broadcast_within(stored: DataFrame, rows: int = 2_000_000) -> DataFrame:
+    """Ask for a broadcast of a stored table of narrow rows if it has at most ``rows`` rows.
+
+    A longer table is left to the planner, which shuffles both sides.
+    """
+    return F.broadcast(stored) if stored.count() <= rows else stored
+
+
 def parts(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

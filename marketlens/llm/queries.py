@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from . import near_text
+from . import lines, near_text
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -14,3 +15,10 @@ def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents, on shingles of four words."""
     return near_text.near_duplicates(_table(spark, sf_dir, "documents"), width=4, percent=80)
+
+
+def documents_without_shared_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Lines of each document, those dropped because an earlier document has them, and the
+    SHA-256 of the text that stays."""
+    cleaned = lines.drop_shared_lines(_table(spark, sf_dir, "documents").select("doc_id", "text"))
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))

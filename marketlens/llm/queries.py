@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import lines, near_text, packing
+from . import lines, near_text, packing, quality
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -33,3 +33,15 @@ def documents_without_shared_lines(spark: SparkSession, sf_dir: str) -> DataFram
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 1024 tokens."""
     return packing.pack_documents(_table(spark, sf_dir, "documents"), _vocabulary("byte_bpe_50k.json"), with_ids=False)
+
+
+def good_documents(labels: DataFrame) -> DataFrame:
+    """Labels as the classifier takes them: good is of high quality and not toxic."""
+    return labels.select("doc_id", ((F.col("quality") == 1) & (F.col("toxic") == 0)).alias("good"))
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's probability of being good by text, by metadata and by both, and the verdict."""
+    docs = _table(spark, sf_dir, "documents")
+    model = quality.fit(docs, good_documents(_table(spark, sf_dir, "labels")))
+    return quality.score(docs, model).select("doc_id", "p_text", "p_meta", "p_good", "accepted")

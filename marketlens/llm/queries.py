@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import lines, near_text, packing, quality
+from . import decontaminate, lines, near_text, packing, quality
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -45,3 +45,8 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = _table(spark, sf_dir, "documents")
     model = quality.fit(docs, good_documents(_table(spark, sf_dir, "labels")))
     return quality.score(docs, model).select("doc_id", "p_text", "p_meta", "p_good", "accepted")
+
+
+def documents_with_benchmark_text(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents that contain a benchmark question, as it is or with other values."""
+    return decontaminate.contaminated(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"))

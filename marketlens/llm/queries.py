@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import decontaminate, lines, near_text, packing, quality
+from ..sources.store import new_run_dir
+from . import decontaminate, lines, near_text, packing, personal_data, quality, warc
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -50,3 +51,22 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 def documents_with_benchmark_text(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Documents that contain a benchmark question, as it is or with other values."""
     return decontaminate.contaminated(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"))
+
+
+def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Counts of personal data by kind in each document, a digest of the known formats, and all spans."""
+    found = personal_data.find_personal_data(_table(spark, sf_dir, "documents"))
+    kinds = personal_data.KINDS[:4]
+    every = F.transform("spans", lambda s: s["kind"])
+    counts = [(F.size(every) - F.size(F.array_remove(every, i))).cast("long").alias(f"n_{k}") for i, k in enumerate(kinds)]
+    known = F.filter("spans", lambda s: s["kind"] < len(kinds))
+    return found.select("doc_id", *counts, F.sha2(personal_data.listed(known), 256).alias("base_sha256"),
+                        personal_data.listed(F.col("spans")).alias("spans"))
+
+
+def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write all pages to dictionary-compressed archives and report the records read back."""
+    path = new_run_dir(spark, "page-archives")
+    warc.write_archives(_table(spark, sf_dir, "pages"), path)
+    return warc.read_archives(spark, path).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")

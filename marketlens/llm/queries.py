@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.store import new_run_dir
-from . import decontaminate, lines, near_text, packing, personal_data, quality, warc
+from . import decontaminate, lines, near_text, near_vectors, packing, personal_data, quality, token_counts, warc
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -70,3 +70,13 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     warc.write_archives(_table(spark, sf_dir, "pages"), path)
     return warc.read_archives(spark, path).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+
+
+def document_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Bytes and tokens of each document, and whether it is longer than 4096 tokens."""
+    return token_counts.count_tokens(_table(spark, sf_dir, "documents"), _vocabulary("piece_bpe_32k.model"), limit=4096)
+
+
+def near_duplicate_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Near-duplicate groups of all stored vectors, at a cosine of 0.95 or more."""
+    return near_vectors.near_duplicate_vectors(_table(spark, sf_dir, "embeddings"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.store import new_run_dir
-from . import decontaminate, lines, near_text, near_vectors, packing, personal_data, quality, token_counts, warc
+from . import decontaminate, lines, near_text, near_vectors, packing, personal_data, quality, repeats, token_counts, warc
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -80,3 +80,10 @@ def document_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Near-duplicate groups of all stored vectors, at a cosine of 0.95 or more."""
     return near_vectors.near_duplicate_vectors(_table(spark, sf_dir, "embeddings"))
+
+
+def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Bytes of each document that repeat elsewhere in strings of 400 bytes, and the SHA-256 of the rest."""
+    found = repeats.remove_repeats(_table(spark, sf_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"),
+                        F.sha2("kept", 256).alias("kept_sha256"))

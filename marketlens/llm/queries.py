@@ -15,7 +15,7 @@ def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
 
-def _vocabulary(name: str) -> str:
+def vocabulary(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
@@ -33,7 +33,7 @@ def documents_without_shared_lines(spark: SparkSession, sf_dir: str) -> DataFram
 
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 1024 tokens."""
-    return packing.pack_documents(_table(spark, sf_dir, "documents"), _vocabulary("byte_bpe_50k.json"), with_ids=False)
+    return packing.pack_documents(_table(spark, sf_dir, "documents"), vocabulary("byte_bpe_50k.json"), with_ids=False)
 
 
 def good_documents(labels: DataFrame) -> DataFrame:
@@ -74,7 +74,7 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def document_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Bytes and tokens of each document, and whether it is longer than 4096 tokens."""
-    return token_counts.count_tokens(_table(spark, sf_dir, "documents"), _vocabulary("piece_bpe_32k.model"), limit=4096)
+    return token_counts.count_tokens(_table(spark, sf_dir, "documents"), vocabulary("piece_bpe_32k.model"), limit=4096)
 
 
 def near_duplicate_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm import decontaminate, lines, near_text, packing, quality, queries
-from marketlens.llm.workspace import Workspace, broadcast_within
+from marketlens.llm.workspace import Workspace
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,7 +35,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     found = near_text.near_duplicates(docs, width=5, percent=80).where("doc_id is not null").groupBy("doc_id").agg(
         F.max("kept").alias("kept"), F.count("*").alias("n"))
     odd = work.keep(found.where("not kept or n > 1"))
-    gone, repeated = (broadcast_within(work.keep(odd.where(c).select("doc_id"))) for c in ("not kept", "kept"))
+    gone, repeated = (work.broadcast(work.keep(odd.where(c).select("doc_id"))) for c in ("not kept", "kept"))
     once = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
     return docs.join(gone, "doc_id", "left_anti").join(repeated, "doc_id", "left_anti").unionByName(once).select(docs.columns)
 
@@ -43,8 +43,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark question, also with other values."""
     items = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    found = Workspace(spark, "pipeline").keep(decontaminate.contaminated(docs, items).select("doc_id").distinct())
-    return docs.join(broadcast_within(found), "doc_id", "left_anti").select(docs.columns)
+    work = Workspace(spark, "pipeline")
+    found = work.keep(decontaminate.contaminated(docs, items).select("doc_id").distinct())
+    return docs.join(work.broadcast(found), "doc_id", "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

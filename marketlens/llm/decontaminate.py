@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .workspace import Workspace, broadcast_within
+from .workspace import Workspace
 
 WIDTH = 8
 NUMBER, NAME, UNIT = "\x01", "\x02", "\x03"
@@ -65,7 +65,7 @@ def contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text
     total = keys.groupBy("item").agg(F.countDistinct("ipos").alias("total"))
     spread = (texts.select("id", words(F.col("text"), True).alias("w"))
               .select("id", F.posexplode(windows("w")).alias("dpos", "window")))
-    hits = work.keep(spread.join(broadcast_within(keys, 500_000), "window").select("id", "item", "ipos", "dpos"))
+    hits = work.keep(spread.join(work.broadcast(keys), "window").select("id", "item", "ipos", "dpos"))
     found = (hits.groupBy("id", "item").agg(F.countDistinct("ipos").alias("n_windows"))
              .join(total, "item").withColumn("share", F.col("n_windows") / F.col("total")).where(F.col("share") >= min_share))
     found = work.keep(found.drop("total"))
@@ -79,7 +79,7 @@ def contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text
              .select("item", "ipos", F.get("raw", F.col("ipos")).alias("old")).distinct())
     places = work.keep(aligned.join(slots, ["item", "ipos"]))
     owners = work.keep(places.select("id").distinct())
-    values = (texts.join(broadcast_within(owners), "id", "left_semi")
+    values = (texts.join(work.broadcast(owners), "id", "left_semi")
               .select("id", F.posexplode(words(F.col("text"), False)).alias("dpos", "new")))
     pairs = places.join(values, ["id", "dpos"]).groupBy("id", "item", "old", "new").count()
     maps = pairs.groupBy("id", "item").agg(

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .workspace import Workspace, broadcast_within, content_key, parts
+from .workspace import Workspace, content_key, parts
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 SPACE = " \t\n\x0b\x0c\r"
@@ -39,13 +39,13 @@ def shared_lines(lines: DataFrame) -> DataFrame:
     return ends.where("keeper < last").drop("last")
 
 
-def keep_bitmaps(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_chars: int = 10) -> DataFrame:
+def keep_bitmaps(docs: DataFrame, work: Workspace, id_col: str = "doc_id", text_col: str = "text",
+                 min_chars: int = 10) -> DataFrame:
     """One row (id, dropped) for every document that loses lines.
 
     ``dropped`` is the compressed form of the keep bitmap: the sorted runs (first, last) of
     line positions, from 0, whose bit is off. All other bits are on.
     """
-    work = Workspace(docs.sparkSession, "lines")
     split = docs.where(F.col(text_col).isNotNull()).select(
         F.col(id_col).alias("id"), F.posexplode(F.split(F.col(text_col), "\n")).alias("pos", "line"))
     key = line_key(F.col("line"))
@@ -71,7 +71,8 @@ def drop_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     of ``docs`` named n_lines or n_dropped is replaced.
     """
     kept = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
-    bitmaps = broadcast_within(keep_bitmaps(docs, id_col, text_col, min_chars), 200_000).select(
+    work = Workspace(docs.sparkSession, "lines")
+    bitmaps = work.broadcast(keep_bitmaps(docs, work, id_col, text_col, min_chars)).select(
         F.col("id").alias("__id"), F.col("dropped").alias("__dropped"))
     joined = docs.select(*kept).join(bitmaps, F.col(id_col) == F.col("__id"), "left")
     text = F.coalesce(F.col(text_col), F.lit(""))

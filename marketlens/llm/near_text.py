@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from .components import connected_components
 from .textarrays import mix, odd_multipliers, runs, shingle_sets, text_buffers
-from .workspace import Workspace, broadcast_within, parts
+from .workspace import Workspace, parts
 
 BANDS, ROWS = 32, 5
 LOG_BASE = np.log(1.001)
@@ -209,7 +209,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     blocks = groups.groupBy("component").agg(F.greatest(
         F.ceil(F.count("*") / BLOCK_ROWS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
     members = work.keep(groups.join(blocks, "component").select("id", F.col("component").alias("grp"), "blocks"))
-    sets = (texts.join(broadcast_within(members), "id").mapInArrow(
+    sets = (texts.join(work.broadcast(members), "id").mapInArrow(
         _set_batches(width), "id long, grp long, blocks int, shingles binary").where("length(shingles) > 0"))
     tasks = (sets.withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .textarrays import mix, odd_multipliers, prefix_hashes, runs, span_hashes, text_buffers
-from .workspace import Workspace, broadcast_within, parts
+from .workspace import Workspace, parts
 
 LENGTH = 400
 PLACE_BITS = np.uint64(28)
@@ -182,7 +182,7 @@ def repeated_spans(docs: DataFrame, length: int, work: Workspace) -> DataFrame:
     marks = work.keep(picked.repartitionByRange(n, "lead", "stem").sortWithinPartitions("lead", "stem").mapInArrow(
         _neighbours, "key long, start int, windows int, stem long, repeated boolean, open boolean"))
     places = work.keep(marks.where("open").groupBy("key").agg(F.collect_list(F.struct("start", "windows", "stem")).alias("places")))
-    covered = long_ones.join(broadcast_within(places, 100_000), "key").mapInArrow(
+    covered = long_ones.join(work.broadcast(places), "key").mapInArrow(
         _fetch_batches(length), "key long, start int, stem long, covered binary")
     compared = covered.repartition(n, "stem").sortWithinPartitions("stem").mapInArrow(
         _window_batches(length), "key long, start long, end long")
@@ -204,7 +204,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     work = Workspace(docs.sparkSession, "repeats")
     raw = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
     rows = docs.select(F.col(id_col).alias("id"), raw.alias("raw")).withColumn("key", F.xxhash64("id", "raw"))
-    found = broadcast_within(repeated_spans(rows.select("key", "raw"), length, work), 200_000)
+    found = work.broadcast(repeated_spans(rows.select("key", "raw"), length, work))
     size = F.octet_length("raw").cast("long")
     spans = F.coalesce("spans", F.array().cast("array<struct<start:long,end:long>>"))
     gone = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])

@@ -14,11 +14,15 @@ from pyspark.sql import functions as F
 from ..sources.store import new_run_dir
 
 
+BROADCAST_BYTES = 16 << 20  # compressed
+
+
 class Workspace:
     def __init__(self, spark: SparkSession, job: str):
         self.spark = spark
         self.root = new_run_dir(spark, job)
         self._paths: dict[int, str] = {}
+        self._kept: list[DataFrame] = []  # so that no two tables share an id()
 
     def keep(self, df: DataFrame) -> DataFrame:
         """Write ``df`` and continue from the files."""
@@ -26,20 +30,26 @@ class Workspace:
         df.write.mode("errorifexists").parquet(path)
         stored = self.spark.read.schema(df.schema).parquet(path)
         self._paths[id(stored)] = path
+        self._kept.append(stored)
         return stored
 
-    def drop(self, stored: DataFrame) -> None:
-        """Remove a table that ``keep`` of this run wrote; nothing may still read it."""
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self._paths.pop(id(stored)))
-        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+    def _file(self, stored: DataFrame):
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self._paths[id(stored)])
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    def broadcast(self, stored: DataFrame) -> DataFrame:
+        """Ask for a broadcast of a table that ``keep`` wrote if its files are small enough.
 
-def broadcast_within(stored: DataFrame, rows: int = 2_000_000) -> DataFrame:
-    """Ask for a broadcast of a stored table of narrow rows if it has at most ``rows`` rows.
+        A larger one is left to the planner, which shuffles both sides.
+        """
+        system, path = self._file(stored)
+        return F.broadcast(stored) if system.getContentSummary(path).getLength() <= BROADCAST_BYTES else stored
 
-    A longer table is left to the planner, which shuffles both sides.
-    """
-    return F.broadcast(stored) if stored.count() <= rows else stored
+    def drop(self, stored: DataFrame) -> None:
+        """Remove a table that ``keep`` of this run wrote; nothing may still read it."""
+        system, path = self._file(stored)
+        system.delete(path, True)
+        del self._paths[id(stored)]
 
 
 def parts(spark: SparkSession) -> int:

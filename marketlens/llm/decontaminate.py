@@ -32,13 +32,17 @@ def words(text: Column, template: bool) -> Column:
     return F.split(bare, r"\s+")
 
 
-def windows(tokens: str) -> Column:
-    """Hashes of all runs of eight words, by doubling: words, pairs, fours, eights."""
-    hashed = F.transform(tokens, lambda w: F.xxhash64(w))
+def with_windows(rows: DataFrame, place: str) -> DataFrame:
+    """One row per run of eight words of column ``w``: its position as ``place`` and its hash as ``window``.
+
+    The hashes double in reach: words, pairs, fours, eights. Each step is a projection of its
+    own, so that no step is computed twice.
+    """
+    rows = rows.withColumn("h", F.transform("w", lambda w: F.xxhash64(w)))
     for step in (1, 2, 4):
-        rest = F.greatest(F.size(hashed) - step, F.lit(0))
-        hashed = F.zip_with(F.slice(hashed, 1, rest), F.slice(hashed, step + 1, rest), lambda a, b: F.xxhash64(a, b))
-    return hashed
+        rows = rows.withColumn("h", F.zip_with("h", F.slice("h", step + 1, 1 << 30), lambda a, b: F.xxhash64(a, b)))
+    whole = F.slice("h", 1, F.greatest(F.size("h") - (WIDTH - 1), F.lit(0)))
+    return rows.select(*[c for c in rows.columns if c != "h"], F.posexplode(whole).alias(place, "window"))
 
 
 def contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -57,14 +61,12 @@ def contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text
         F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     question = items.where(F.col(item_text_col).isNotNull() & F.col(item_col).isNotNull()).select(
         F.col(item_col).alias("item"), F.col(item_text_col).alias("text"))
-    keys = (question.select("item", words(F.col("text"), True).alias("w"))
-            .select("item", "w", F.posexplode(windows("w")).alias("ipos", "window"))
+    keys = (with_windows(question.select("item", words(F.col("text"), True).alias("w")), "ipos")
             .withColumn("plain", F.size(F.filter(F.slice("w", F.col("ipos") + 1, WIDTH), lambda x: ~x.rlike("[\x01-\x03]"))))
             .where("plain >= 4").select("item", "ipos", "window").distinct())
     keys = work.keep(keys)
     total = keys.groupBy("item").agg(F.countDistinct("ipos").alias("total"))
-    spread = (texts.select("id", words(F.col("text"), True).alias("w"))
-              .select("id", F.posexplode(windows("w")).alias("dpos", "window")))
+    spread = with_windows(texts.select("id", words(F.col("text"), True).alias("w")), "dpos").select("id", "dpos", "window")
     hits = work.keep(spread.join(work.broadcast(keys), "window").select("id", "item", "ipos", "dpos"))
     found = (hits.groupBy("id", "item").agg(F.countDistinct("ipos").alias("n_windows"))
              .join(total, "item").withColumn("share", F.col("n_windows") / F.col("total")).where(F.col("share") >= min_share))

@@ -43,7 +43,9 @@ def attribute_keys(calls: DataFrame, keys: DataFrame) -> DataFrame:
     # key_hash is unique, so the join adds at most one row per call.
     c = calls.withColumn("_hash", F.when(F.col("presented_key").isNotNull() & (F.col("presented_key") != ""),
                                          sha256_hex(F.col("presented_key"))))
-    j = c.join(active, "_hash", "left")
+    # Calls without a key stay out of the join, where their NULLs would all meet in one task.
+    j = c.where("_hash is not null").join(active, "_hash", "left").unionByName(
+        c.where("_hash is null"), allowMissingColumns=True)
     outcome = (F.when(F.col("_hash").isNull(), F.lit("missing"))
                .when(F.col("api_key_id").isNotNull(), F.lit("ok"))
                .otherwise(F.lit("invalid")))

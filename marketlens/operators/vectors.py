@@ -142,7 +142,8 @@ def _topk_block(k: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
         kk = min(k, len(cids))
         qo, co, so = [], [], []
         for start in range(0, len(qids), _ROWS_PER_PRODUCT):
-            sims = qv[start:start + _ROWS_PER_PRODUCT] @ cv.T
+            # Rounded, as equal vectors can differ in the last bit by their place in the matrix.
+            sims = np.round(qv[start:start + _ROWS_PER_PRODUCT] @ cv.T, 12)
             for i, s in enumerate(sims):
                 if kk < len(s):
                     cut = np.partition(s, len(s) - kk)[len(s) - kk]

@@ -125,7 +125,7 @@ def _first_half_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     w = Window.orderBy("_f").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_file.select("_f", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_base"),
                               F.sum("_n").over(Window.partitionBy()).alias("_total"))
-    pos = (r.join(F.broadcast(offsets), F.col(ORD)["file"] == F.col("_f"))
+    pos = (r.join(offsets, F.col(ORD)["file"] == F.col("_f"))
            .withColumn("_pos", F.col("_base") + F.col(ORD)["row"]))
     half = pos.where(F.col("_pos") < F.ceil(F.col("_total") / 2)).drop("_f", "_base", "_total", "_pos")
     return half

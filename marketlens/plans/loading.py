@@ -68,8 +68,7 @@ def referential_sample(spark: SparkSession, tables_dir: str, n: int = 5000,
     chosen = store.stage(chosen)
     if chosen.isEmpty():
         raise EmptySampleError("no reviewed orders to sample")
-    # ``chosen`` holds at most n rows, so broadcasting it is bounded by the parameter.
-    pick = F.broadcast(chosen)
+    pick = chosen
     orders = raw["shop_orders"].join(pick, "order_id", "left_semi")
     lines = raw["order_lines"].join(pick, "order_id", "left_semi")
     kept = {

@@ -1,9 +1,10 @@
-"""The event log on a tiny shop: two sellers, two orders, three lines, three review rows."""
+"""The event log on a tiny shop with a busy city, an order of two sellers and a late, repeated review."""
 
 from __future__ import annotations
 
 import datetime as dt
 import json
+from collections import Counter
 from decimal import Decimal
 
 import pytest
@@ -16,59 +17,56 @@ from marketlens.sources import eventlog
 
 from .tables import ts, write_tables
 
+LAST_DAY = "2021-07-09"
+SHIFT = (dt.date(2026, 5, 31) - dt.date.fromisoformat(LAST_DAY)).days
+
 
 @pytest.fixture(scope="module")
 def shop(tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("shop"))
+    line = lambda order, item, product, seller, day: (order, item, product, seller, ts(day), Decimal("19.90"), Decimal("0"))
     return write_tables(folder, {
-        "shop_sellers": [("sellerA", "01001", "sao paulo", "SP"), ("sellerB", "13000", "campinas", " SP ")],
-        "shop_orders": [("order1", "c1", "delivered", ts("2018-01-10 10:00"), None, None, None, None),
-                        ("order2", "c2", "delivered", ts("2018-02-15 09:30"), None, None, None, None)],
-        "order_lines": [("order1", 1, "prodX", "sellerA", ts("2018-01-12"), Decimal("100"), Decimal("10")),
-                        ("order1", 2, "prodY", "sellerA", ts("2018-01-12"), Decimal("50"), Decimal("5")),
-                        ("order2", 1, "prodZ", "sellerB", ts("2018-02-17"), Decimal("200"), Decimal("20"))],
-        "order_reviews": [("rev1", "order1", 5, None, "Muito bom", ts("2018-01-20"), None),
-                          ("rev1", "order1", 5, None, "Muito bom", ts("2018-01-20"), None),
-                          ("rev2", "order2", 2, "Ruim", "Chegou com atraso", ts("2018-02-25"), None)],
+        "shop_sellers": [("north", "24020", "niteroi", "RJ"), ("harbour", "24030", "niteroi", "RJ"),
+                         ("hill", "95670", "gramado", " RS ")],
+        "shop_orders": [(o, f"buyer-{o}", "delivered", ts(day), None, None, None, None)
+                        for o, day in (("o10", "2021-05-03 08:15"), ("o11", "2021-05-04 12:00"), ("o12", "2021-06-01 07:45"))],
+        "order_lines": [line("o10", 2, "chair", "hill", "2021-05-06"), line("o10", 1, "lamp", "north", "2021-05-06"),
+                        line("o11", 1, "lamp", "harbour", "2021-05-07"), line("o11", 2, "lamp", "harbour", "2021-05-07"),
+                        line("o12", 1, "rug", "north", "2021-06-04")],
+        "order_reviews": [("late", "o12", 4, None, None, ts(LAST_DAY), None), ("early", "o10", 1, None, "torto", ts("2021-05-20"), None),
+                          ("late", "o12", 4, None, None, ts(LAST_DAY), None)],
     })
 
 
-def test_counts_nodes_and_shift(spark, shop):
+def test_hot_node_and_shift(spark, shop):
+    """One city holds most events; a review belongs to the seller of its order's first line in the file."""
     ev = jobs.derive_events(spark, shop).collect()
-    assert len(ev) == 5
-    assert sum(r.kind == "order" for r in ev) == 3 and sum(r.kind == "review" for r in ev) == 2
-    nodes = {r.node_key for r in ev}
-    assert nodes == {"SP|sao paulo", "SP|campinas"}
-    assert sum(r.node_key == "SP|sao paulo" for r in ev) == 3
-    assert {r.shift_days for r in ev} == {3017}
-    assert max(r.ts for r in ev) == dt.datetime(2018, 2, 25)
-    rev = [r for r in ev if r.natural_id == "rev2"][0]
-    assert rev.occurred_at == dt.datetime(2018, 2, 25) + dt.timedelta(days=3017)
-    value = json.loads(rev.line)["value"]
-    assert value["payload"]["sim_review_date"] == "2026-05-31"
-    assert value["payload"]["seller_state"] == "SP" and value["occurred_at"].endswith("+00:00")
-
-
-def test_review_only_and_seller_granularity(spark, shop):
-    s = jobs.event_log_summary(spark, shop, kind="review").first()
-    assert (s.nodes, s.total_events, s.order_items, s.reviews) == (2, 2, 0, 2)
-    assert s.shift_days == 3017
-    assert jobs.event_log_summary(spark, shop, granularity="seller").first().nodes == 2
+    assert Counter((r.node_key, r.kind) for r in ev) == {
+        ("RJ|niteroi", "order"): 4, ("RJ|niteroi", "review"): 1, ("RS|gramado", "order"): 1, ("RS|gramado", "review"): 1}
+    assert {r.shift_days for r in ev} == {SHIFT}
+    late = next(r for r in ev if r.natural_id == "late")
+    assert late.occurred_at == dt.datetime(2026, 5, 31)
+    payload = json.loads(late.line)["value"]["payload"]
+    assert (payload["sim_review_date"], payload["seller_id"]) == ("2026-05-31", "north")
+
+
+def test_summary_by_kind_and_seller(spark, shop):
+    reviews = jobs.event_log_summary(spark, shop, kind="review").first()
+    assert (reviews.nodes, reviews.order_items, reviews.reviews, reviews.shift_days) == (2, 0, 2, SHIFT)
+    assert jobs.event_log_summary(spark, shop, granularity="seller").first().nodes == 3
 
 
 def test_write_scan_and_filter(spark, shop, tmp_path):
     out, _ = jobs.write_event_log(spark, shop, str(tmp_path / "log1"))
     rows = eventlog.scan_log(spark, f"{out}/log").orderBy("node_key", "seq").collect()
-    assert len(rows) == 5
-    sp = [r for r in rows if r.node_key == "SP|sao paulo"]
-    assert [r.seq for r in sp] == [1, 2, 3]
-    assert [r.event_type for r in sp] == ["order_item", "order_item", "review_created"]
+    city = [(r.seq, r.event_type) for r in rows if r.node_key == "RJ|niteroi"]
+    assert len(rows) == 7 and city == [*((i, "order_item") for i in (1, 2, 3, 4)), (5, "review_created")]
     reviews = eventlog.scan_log(spark, f"{out}/log", "review").collect()
     assert {r.kind for r in reviews} == {"review"} and len(reviews) == 2
     assert {(r.event_id, r.seq) for r in reviews} <= {(r.event_id, r.seq) for r in rows}
     manifest = spark.read.json(f"{out}/manifest").orderBy("node_key").collect()
     assert [(m.node_key, m.file_name, m.events) for m in manifest] == [
-        ("SP|campinas", "sp_campinas", 2), ("SP|sao paulo", "sp_sao_paulo", 3)]
+        ("RJ|niteroi", "rj_niteroi", 5), ("RS|gramado", "rs_gramado", 2)]
     (tmp_path / "empty").mkdir()
     with pytest.raises(FileNotFoundError):
         eventlog.read_log(spark, str(tmp_path / "empty"))
@@ -108,17 +106,14 @@ def test_node_keys_and_file_name_clashes(spark):
     assert names["SP|sao paulo"] == "sp_sao_paulo" and names["SP|sao-paulo"] == "sp_sao_paulo_1"
 
 
-def test_amplify_copies(spark):
-    # Made-up messages for the test.
-    msgs = spark.createDataFrame([
-        ("review_created", 0, 1, "s1", '{"event_id": "E", "payload": {"seller_id": "s1", "order_id": "o1", '
-         '"review_id": null}}'),
-        ("review_created", 0, 2, "s1", "{broken"),
-    ], "topic string, partition int, offset bigint, key string, value string")
-    got = sorted(tuple(r) for r in T.amplify(msgs, 2).collect())
-    assert got == [("review_created", 0, 1, 0, "s1", "E", "s1", "o1", None),
-                   ("review_created", 0, 1, 1, "s1-r1", "E:r1", "syn1:s1", "syn1:o1", None)]
-    assert T.amplify(msgs, 1).count() == 1
+def test_amplify_renames_each_copy(spark):
+    # Made-up messages for the test, one of them cut off.
+    value = json.dumps({"event_id": "ev-9", "payload": {"seller_id": "north", "order_id": "o10", "product_id": "lamp"}})
+    msgs = spark.createDataFrame([("order_events", 4, 17, "north", value), ("order_events", 4, 18, "north", value[:30])],
+                                 "topic string, partition int, offset bigint, key string, value string")
+    got = [tuple(r)[3:8] for r in sorted(T.amplify(msgs, 3).collect(), key=lambda r: r[3])]
+    assert got == [(0, "north", "ev-9", "north", "o10")] + [
+        (i, f"north-r{i}", f"ev-9:r{i}", f"syn{i}:north", f"syn{i}:o10") for i in (1, 2)]
 
 
 def test_dead_letter_reasons(spark):
@@ -138,5 +133,5 @@ def test_dead_letter_reasons(spark):
 def test_node_daily_load(spark, shop):
     rows = {(r.node_key, str(r.day)): (r.events, r.order_items, r.reviews)
             for r in jobs.seller_node_load(spark, shop).collect()}
-    assert sum(v[0] for v in rows.values()) == 5
-    assert rows[("SP|campinas", "2026-05-31")] == (1, 0, 1)
+    assert sum(v[0] for v in rows.values()) == 7
+    assert rows[("RJ|niteroi", "2026-05-31")] == (1, 0, 1)

@@ -34,7 +34,7 @@ def test_sha256(spark):
 
 
 def test_slug_and_strip(spark):
-    df = spark.createDataFrame([("São Paulo",), ("sp__sao paulo",), ("!!!",), (" \t x ",)], "s string")
+    df = spark.createDataFrame([("Foz do Iguaçu",), ("--rj / niteroi--",), ("?",), (" \t x ",)], "s string")
     got = df.select(text.slug(F.col("s")), text.ustrip(F.col("s"))).collect()
-    assert [r[0] for r in got] == ["s_o_paulo", "sp_sao_paulo", "na", "x"]
+    assert [r[0] for r in got] == ["foz_do_igua_u", "rj_niteroi", "na", "x"]
     assert got[3][1] == "x"

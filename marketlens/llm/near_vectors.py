@@ -6,10 +6,13 @@ another. The splits are fitted on a bounded sample; every vector is then sent do
 tree. Splits that would copy too many vectors, as inside a tight cluster, are not made:
 such a leaf stays large and is compared in blocks by several tasks.
 
-Inside a leaf all cosines come from one matrix product in double precision. A pair that
-shares several leaves is counted only in the first, which a second product over the earlier
-leaves tells. Tasks return a count of links for each vector and a spanning forest of the
-links, never the pairs themselves.
+Inside a leaf all cosines come from matrix products in single precision; those too near the
+threshold for it are computed again in double precision. A pair that shares several leaves
+is counted only in the first. Tasks return a count of links for each linked vector and a
+spanning forest of the links, never the pairs themselves.
+
+A vector travels once for each leaf it reaches. Few trees with narrow margins and large
+leaves keep that number low: a margin makes copies at every level of every tree.
 """
 
 from __future__ import annotations
@@ -25,8 +28,9 @@ from .components import connected_components
 from .workspace import Workspace, content_key, parts
 
 SAMPLE = 20_000
-TREES, LEAF, MARGIN, MOST_COPIED = 6, 1_000, 0.045, 0.3
-BLOCK = 1_536
+TREES, LEAF, MARGIN, MOST_COPIED = 3, 12_000, 0.02, 0.3
+BLOCK = 12_288
+ROWS = 256  # of a block compared at once
 
 
 class Tree:
@@ -73,69 +77,85 @@ class Tree:
         return np.concatenate(rows), np.concatenate(leaves)
 
 
-def _matrix(column: pa.Array) -> np.ndarray:
-    """Unit vectors in double precision."""
-    values = np.frombuffer(b"".join(column.to_pylist()), "<f8").reshape(len(column), -1)
-    return values / np.linalg.norm(values, axis=1, keepdims=True)
+def in_common(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whether each row of ``a`` shares a number with each row of ``b``; negative ones are padding."""
+    names = np.unique(a[a >= 0])
+    if not len(names):
+        return np.zeros((len(a), len(b)), bool)
+
+    def marks(rows: np.ndarray) -> np.ndarray:
+        at = np.searchsorted(names, rows).clip(max=len(names) - 1)
+        row, column = np.nonzero(names[at] == rows)
+        found = np.zeros((len(rows), len(names)), np.float32)
+        found[row, at[row, column]] = 1
+        return found
+    return marks(a) @ marks(b).T > 0
+
+
+def join_roots(root: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """Merge the trees of ``root`` that the links (i, j) connect; each ends at its smallest position."""
+    while True:
+        a, b = root[i], root[j]
+        apart = a != b
+        if not apart.any():
+            return root
+        i, j, a, b = i[apart], j[apart], a[apart], b[apart]
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while (root != root[root]).any():
+            root = root[root]
 
 
-def compare(a: np.ndarray, b: np.ndarray, seen_a: np.ndarray, seen_b: np.ndarray, copies: np.ndarray,
-            least: float, same: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Links of ``a``'s vectors to ``b``'s: weighted counts on both sides, and the link matrix.
+def compare(unit: np.ndarray, a: np.ndarray, b: np.ndarray, earlier: np.ndarray, copies: np.ndarray,
+            least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Links between the vectors at positions ``a`` and ``b``, or within ``a`` if both are the same.
 
-    Pairs that share an earlier leaf are in the matrix but not in the counts.
+    Returns for every vector the copies of others it is linked with, without those of pairs
+    that share one of the ``earlier`` leaves, and the smallest position it is connected to.
     """
-    close = a @ b.T >= least
-    if same:
-        np.fill_diagonal(close, False)
-    fresh = close & (seen_a @ seen_b.T == 0)
-    na = fresh @ copies[1]
-    return na, (np.zeros(len(b)) if same else fresh.T @ copies[0]), close
-
-
-def forest_labels(close: np.ndarray, same: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Smallest position that each row and column of a link matrix is connected to."""
-    n, m = close.shape
-    rows, columns = np.arange(n), (np.arange(n) if same else np.arange(n, n + m))
-    i, j = np.nonzero(close)
-    while len(i):
-        least = np.minimum(rows[i], columns[j])
-        before = rows.copy(), columns.copy()
-        np.minimum.at(rows, i, least)
+    same = a is b
+    links, root = np.zeros(len(unit)), np.arange(len(unit))
+    single, doubt = unit.astype(np.float32), max(1e-5, 2e-7 * unit.shape[1])
+    for start in range(0, len(a), ROWS):
+        rows, columns = a[start:start + ROWS], b[start:] if same else b
+        cosines = single[rows] @ single[columns].T
+        close = cosines >= least - doubt
         if same:
-            columns = rows = np.minimum(rows, rows[rows])
-        else:
-            np.minimum.at(columns, j, least)
-            both = np.concatenate([rows, columns])
-            both = np.minimum(both, both[both])
-            rows, columns = both[:n], both[n:]
-        if (before[0] == rows).all() and (before[1] == columns).all():
-            break
-    return rows, columns
+            close[:, :len(rows)] &= np.triu(np.ones((len(rows), len(rows)), bool), 1)
+        i, j = np.nonzero(close)
+        unsure = np.flatnonzero(cosines[i, j] < least + doubt)
+        for part in np.array_split(unsure, len(unsure) // 100_000 + 1):
+            exact = np.einsum("ij,ij->i", unit[rows[i[part]]], unit[columns[j[part]]])
+            close[i[part], j[part]] = exact >= least
+        i, j = np.nonzero(close)
+        if len(i):
+            root = join_roots(root, rows[i], columns[j])
+            own, other = np.unique(i), np.flatnonzero(close.any(axis=0))
+            fresh = close[np.ix_(own, other)] & ~in_common(earlier[rows[own]], earlier[columns[other]])
+            links[rows[own]] += fresh @ copies[columns[other]]
+            links[columns[other]] += copies[rows[own]] @ fresh
+    return links, root
 
 
-_FOUND = pa.schema([("id", pa.int64()), ("links", pa.int64()), ("least", pa.int64())])
+_FOUND = pa.schema([("k1", pa.int64()), ("k2", pa.int64()), ("id", pa.int64()), ("links", pa.int64()), ("least", pa.int64())])
 
 
-def _compare_batches(least: float):
+def _compare_batches(least: float, dtype: str):
     def leaf(rows: pa.Table) -> pa.RecordBatch:
-        i, j = rows["i"][0].as_py(), rows["j"][0].as_py()
-        ids, block = rows["id"].to_numpy(), rows["block"].to_numpy()
-        copies = rows["copies"].to_numpy().astype(float)
-        unit, own = _matrix(rows["vector"].combine_chunks()), rows["leaf"][0].as_py()
+        own, i, j = (rows[c][0].as_py() for c in ("leaf", "i", "j"))
+        unit = _unit(np.frombuffer(b"".join(rows["vector"].to_pylist()), dtype).reshape(len(rows), -1))
         paths = rows["leaves"].combine_chunks()
-        owner = np.repeat(np.arange(len(ids)), np.diff(paths.offsets.to_numpy()))
-        earlier = paths.flatten().to_numpy()
-        owner, earlier = owner[earlier < own], earlier[earlier < own]
-        names, place = np.unique(earlier, return_inverse=True)
-        seen = np.zeros((len(ids), max(len(names), 1)), np.float32)
-        seen[owner, place] = 1
-        a, b = np.flatnonzero(block == i), np.flatnonzero(block == j)
-        na, nb, close = compare(unit[a], unit[b], seen[a], seen[b], (copies[a], copies[b]), least, i == j)
-        la, lb = forest_labels(close, i == j)
-        names = ids[a] if i == j else np.concatenate([ids[a], ids[b]])
-        found = [(ids[a], na, names[la])] + ([] if i == j else [(ids[b], nb, names[lb])])
-        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x).astype(np.int64)) for x in zip(*found)], schema=_FOUND)
+        width = np.diff(paths.offsets.to_numpy())
+        earlier = np.full((len(rows), width.max()), -1)
+        earlier[np.arange(width.max()) < width[:, None]] = paths.flatten().to_numpy()
+        earlier[earlier >= own] = -1
+        block = rows["block"].to_numpy()
+        a = np.flatnonzero(block == i)
+        links, root = compare(unit, a, a if i == j else np.flatnonzero(block == j), earlier,
+                              rows["copies"].to_numpy().astype(float), least)
+        ids = rows["id"].to_numpy()
+        linked = np.flatnonzero((links > 0) | (root != np.arange(len(root))))
+        return pa.RecordBatch.from_arrays([pa.array(x[linked].astype(np.int64)) for x in (
+            rows["k1"].to_numpy(), rows["k2"].to_numpy(), ids, links, ids[root])], schema=_FOUND)
 
     def compare_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -155,6 +175,25 @@ def _compare_batches(least: float):
     return compare_all
 
 
+def _unit(values: np.ndarray) -> np.ndarray:
+    """Unit vectors in double precision."""
+    values = values.astype(float)
+    return values / np.linalg.norm(values, axis=1, keepdims=True)
+
+
+def _distinct_vectors(rows: DataFrame, work: Workspace) -> DataFrame:
+    """One row (k1, k2, id, copies, v) per different vector, with its smallest id.
+
+    Only vectors that occur more than once are shuffled.
+    """
+    keys = ["k1", "k2"]
+    repeated = work.broadcast(work.keep(rows.groupBy(*keys).count().where("count > 1").select(*keys)))
+    once = rows.join(repeated, keys, "left_anti").select(*keys, "id", F.lit(1).cast("long").alias("copies"), "v")
+    more = rows.join(repeated, keys, "left_semi").groupBy(*keys).agg(
+        F.min("id").alias("id"), F.count("*").alias("copies"), F.first("v").alias("v"))
+    return work.keep(once.unionByName(more))
+
+
 def near_duplicate_vectors(table: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
                            least: float = 0.95) -> DataFrame:
     """One row (id_col, n_links, component_id, kept) per row of ``table``.
@@ -167,56 +206,68 @@ def near_duplicate_vectors(table: DataFrame, id_col: str = "vec_id", vector_col:
     """
     spark = table.sparkSession
     work = Workspace(spark, "near-vectors")
-    vector = F.col(vector_col).cast("array<double>")
-    size = F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x)
-    k1, k2 = content_key(F.col("v"))
-    rows = work.keep(table.select(F.col(id_col).cast("long").alias("id"), vector.alias("v")).select(
+    single = table.schema[vector_col].dataType.elementType.typeName() == "float"
+    kind, dtype = ("float", "<f4") if single else ("double", "<f8")
+    size = F.aggregate("v", F.lit(0.0), lambda s, x: s + x.cast("double") * x.cast("double"))
+    rows = table.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast(f"array<{kind}>").alias("v")).select(
         "id", F.when((size > 0) & (size < float("inf")) & ~F.isnan(size), F.col("v")).alias("v"))
-        .select("id", "v", F.when(F.col("v").isNotNull(), k1).alias("k1"), F.when(F.col("v").isNotNull(), k2).alias("k2")))
+    k1, k2 = content_key(F.col("v"))
+    # Rows without a usable vector match nothing; their ids spread them over the tasks of the last join.
+    rows = rows.select("id", "v", F.when(F.col("v").isNull(), F.xxhash64("id")).otherwise(k1).alias("k1"),
+                       F.when(F.col("v").isNotNull(), k2).alias("k2"))
     usual = rows.where("v is not null").groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    valid = rows.where("id is not null").where(F.size("v") == (usual[0] if usual else 0))
-    distinct = work.keep(valid.groupBy("k1", "k2").agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.first("v").alias("v")))
+    distinct = _distinct_vectors(rows.where("id is not null").where(F.size("v") == (usual[0] if usual else 0)), work)
     total = distinct.count()
     sample = np.array([r[0] for r in distinct.orderBy("k1", "k2").limit(SAMPLE).select("v").toLocalIterator()])
-    if total:
-        sample /= np.linalg.norm(sample, axis=1, keepdims=True)
-    trees = [Tree(sample, total / len(sample), seed) for seed in range(TREES)] if total else []
-    shared = spark.sparkContext.broadcast(trees)
+    trees = [Tree(_unit(sample), total / len(sample), seed) for seed in range(TREES)] if total else []
+    forest = spark.sparkContext.broadcast(trees)
+
+    def leaves_of(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        values = batch["v"].flatten().to_numpy(zero_copy_only=False).astype(dtype).reshape(batch.num_rows, -1)
+        unit = _unit(values)
+        found = [(r, x + (t << 24)) for t, (r, x) in enumerate(tree.leaves(unit) for tree in forest.value)]
+        row, leaf = (np.concatenate(x) for x in zip(*found))
+        order = np.lexsort((leaf, row))
+        return values, row[order], leaf[order]
+
+    def count_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                names, counts = np.unique(leaves_of(batch)[2], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(names), pa.array(counts)], ["leaf", "n"])
+
+    # As many rows as the trees have leaves, which the size of the sample bounds.
+    sizes = distinct.select("v").mapInArrow(count_leaves, "leaf long, n long").groupBy("leaf").agg(F.sum("n")).collect()
+    blocks = spark.sparkContext.broadcast({leaf: -(-n // BLOCK) for leaf, n in sizes})
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            values = np.ascontiguousarray(batch["v"].flatten().to_numpy(zero_copy_only=False), "<f8").reshape(batch.num_rows, -1)
-            unit = values / np.linalg.norm(values, axis=1, keepdims=True)
-            found = [(r, x + (t << 32)) for t, (r, x) in enumerate(tree.leaves(unit) for tree in shared.value)]
-            row, leaf = (np.concatenate(x) for x in zip(*found))
-            order = np.lexsort((leaf, row))
-            offsets = np.searchsorted(row[order], np.arange(batch.num_rows + 1)).astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [batch["k1"], batch["k2"], batch["id"], batch["copies"], pa.array([v.tobytes() for v in values]),
-                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(leaf[order]))],
-                ["k1", "k2", "id", "copies", "vector", "leaves"])
-
-    placed = work.keep(distinct.select("k1", "k2", "id", "copies", "v").mapInArrow(
-        assign, "k1 long, k2 long, id long, copies long, vector binary, leaves array<long>"))
-    # Vectors are named by row while links are counted, as different ones may share an id.
-    placed = work.keep(placed.withColumn("row", F.monotonically_increasing_id()))
-    blocks = placed.select(F.explode("leaves").alias("leaf")).groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    tasks = (placed.select(F.col("row").alias("id"), "copies", "vector", "leaves", F.explode("leaves").alias("leaf")).join(blocks, "leaf")
-             .withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .withColumn("i", F.least("block", "other")).withColumn("j", F.greatest("block", "other")).drop("other", "blocks"))
+            values, row, leaf = leaves_of(batch)
+            offsets = pa.array(np.searchsorted(row, np.arange(batch.num_rows + 1)).astype(np.int32))
+            lists = [pa.ListArray.from_arrays(offsets, pa.array(np.asarray(x, np.int32)))
+                     for x in (leaf, [blocks.value[x] for x in leaf.tolist()])]
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in ("k1", "k2", "id", "copies")),
+                                              pa.array([v.tobytes() for v in values]), *lists],
+                                             ["k1", "k2", "id", "copies", "vector", "leaves", "blocks"])
+
+    # A leaf of several blocks is compared block by block, each pair of blocks in a task of its own.
+    tasks = (distinct.select("k1", "k2", "id", "copies", "v")
+             .mapInArrow(assign, "k1 long, k2 long, id long, copies long, vector binary, leaves array<int>, blocks array<int>")
+             .select("k1", "k2", "id", "copies", "vector", "leaves", F.explode(F.arrays_zip("leaves", "blocks")).alias("x"))
+             .select("k1", "k2", "id", "copies", "vector", "leaves", F.col("x.leaves").alias("leaf"), F.col("x.blocks").alias("n"))
+             .withColumn("block", F.pmod("k1", "n").cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n") - 1)))
+             .withColumn("i", F.least("block", "other")).withColumn("j", F.greatest("block", "other")).drop("other", "n"))
     found = work.keep(tasks.repartition(parts(spark), "leaf", "i", "j").sortWithinPartitions("leaf", "i", "j")
-                      .mapInArrow(_compare_batches(least), "id long, links long, least long"))
-    counts = found.groupBy("id").agg(F.sum("links").alias("links"))
-    names = placed.select("row", F.col("id").alias("name"))
-    links = (found.where("id <> least").select(F.col("id").alias("row"), "least").distinct().join(names, "row")
-             .select(F.col("name").alias("a"), F.col("least").alias("row")).join(names, "row").select("a", F.col("name").alias("b")))
-    linked = connected_components(links, work).withColumnRenamed("id", "rep")
-    each = (placed.select("k1", "k2", "row", "copies", F.col("id").alias("rep")).join(counts, F.col("row") == F.col("id"))
-            .drop("id").join(linked, "rep", "left")
-            .select("k1", "k2", (F.col("links") + F.col("copies") - 1).alias("links"), F.coalesce("component", "rep").alias("component")))
+                      .mapInArrow(_compare_batches(least, dtype), "k1 long, k2 long, id long, links long, least long"))
+    counts = found.groupBy("k1", "k2").agg(F.sum("links").alias("links"))
+    linked = connected_components(found.select(F.col("id").alias("a"), F.col("least").alias("b")), work)
+    each = (distinct.select("k1", "k2", "copies", "id").join(counts, ["k1", "k2"], "left")
+            .join(linked, "id", "left")
+            .select("k1", "k2", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"),
+                    F.coalesce("component", "id").alias("component")))
     return (rows.select("id", "k1", "k2").join(each, ["k1", "k2"], "left").select(
         F.col("id").alias(id_col), F.when(F.col("id").isNull(), 0).otherwise(F.coalesce("links", F.lit(0))).cast("long").alias("n_links"),
         F.when(F.col("id").isNotNull(), F.coalesce("component", "id")).alias("component_id"))

@@ -10,6 +10,7 @@ from ..operators import events as E
 from ..operators.topics import publish_frame
 from ..sources import eventlog, store
 from ..sources.tables import Tables
+from ..streaming.sources import publish
 
 
 def derive_events(spark: SparkSession, tables_dir: str, as_of=E.DEFAULT_AS_OF,
@@ -58,7 +59,10 @@ def event_log_scan(spark: SparkSession, tables_dir: str, kind: str = "all") -> D
 
 def event_node_manifest(spark: SparkSession, tables_dir: str, as_of=E.DEFAULT_AS_OF,
                         granularity: str = "state_city") -> DataFrame:
-    return E.node_manifest(derive_events(spark, tables_dir, as_of, granularity))
+    t = Tables(spark, tables_dir)
+    base = E.base_events(t("order_lines", ordered=True), t("order_reviews", ordered=True),
+                         t("shop_sellers"), t("shop_orders"), granularity)
+    return E.manifest_from_stats(store.stage(E.node_stats(base)))  # its times are not shifted
 
 
 def event_log_summary(spark: SparkSession, tables_dir: str, as_of=E.DEFAULT_AS_OF,
@@ -67,9 +71,11 @@ def event_log_summary(spark: SparkSession, tables_dir: str, as_of=E.DEFAULT_AS_O
 
 
 def topic_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every logged event as a keyed message routed to its topic."""
+    """Publish every logged event to its topic, one folder per topic; return the published messages."""
     out_dir, _ = write_event_log(spark, tables_dir)
-    return publish_frame(eventlog.read_raw_lines(spark, f"{out_dir}/log"))
+    messages = publish_frame(eventlog.read_raw_lines(spark, f"{out_dir}/log"))
+    publish(messages, f"{out_dir}/topics")
+    return spark.read.schema(messages.schema).parquet(f"{out_dir}/topics").select(*messages.columns)
 
 
 def seller_node_keys(spark: SparkSession, tables_dir: str, granularity: str = "state_city") -> DataFrame:

@@ -149,9 +149,7 @@ def upsert_partitions(spark: SparkSession, path: str, new: DataFrame, keys: list
     touched = partition_values(new, partition_col)
     old_touched = old.where(F.col(partition_col).isin(touched))
     kept = old_touched.join(new.select(*keys).distinct(), keys, "left_anti")
-    merged = stage(kept.unionByName(new.select(*old.columns)))
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).parquet(path))
+    _replace_logged(kept.unionByName(new.select(*old.columns)), path, partition_col)
 
 
 def replace_partitions(spark: SparkSession, path: str, rows: DataFrame, partition_col: str,
@@ -170,7 +168,37 @@ def replace_partitions(spark: SparkSession, path: str, rows: DataFrame, partitio
         part_type = staged.schema[partition_col].dataType
         holders = spark.createDataFrame([(v,) for v in empty], f"{partition_col} {part_type.simpleString()}")
         out = staged.unionByName(holders, allowMissingColumns=True)
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    _replace_logged(out, path, partition_col)
+
+
+def _replace_logged(rows: DataFrame, path: str, partition_col: str) -> None:
+    """Overwrite the partitions of ``rows``, from a copy that outlives a crash.
+
+    Spark deletes old partitions before it moves the new ones in. The new ones are
+    therefore complete in ``<path>_replacements`` first, and ``finish_replacement``
+    repeats an overwrite that was not marked as done.
+    """
+    write_next_batch(rows, f"{path}_replacements")
+    finish_replacement(rows.sparkSession, path, partition_col)
+
+
+def finish_replacement(spark: SparkSession, path: str, partition_col: str) -> None:
+    """Carry out the last logged overwrite of the table at ``path`` if a crash cut it off.
+
+    The table's only writer calls this before it reads the table.
+    """
+    log = f"{path}_replacements"
+    ids = committed_batches(spark, log)
+    if not ids:
+        return
+    done, fs = _fs(spark, f"{batch_dir(log, ids[-1])}.done")
+    if not fs.exists(done):
+        _overwrite_partitions(spark.read.parquet(batch_dir(log, ids[-1])), path, partition_col)
+        fs.create(done).close()
+
+
+def _overwrite_partitions(rows: DataFrame, path: str, partition_col: str) -> None:
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
 
 
@@ -214,6 +242,27 @@ def latest_batch(spark: SparkSession, root: str, schema=None) -> DataFrame | Non
     return reader.parquet(batch_dir(root, ids[-1]))
 
 
+def snapshot(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
+    """The newest snapshot under ``root`` (of a batch earlier than ``before``), with its repair if it has one."""
+    last = max((i for i in committed_batches(spark, root) if before is None or i < before), default=None)
+    if last is None:
+        return None
+    repaired = latest_batch(spark, f"{root}_repairs/after-{last}")
+    return spark.read.parquet(batch_dir(root, last)) if repaired is None else repaired
+
+
+def repair_snapshot(df: DataFrame, root: str) -> None:
+    """Put ``df`` in place of the newest snapshot under ``root``.
+
+    Repairs have numbers of their own, so the stream's next batch builds on the repair
+    and does not overwrite it.
+    """
+    ids = committed_batches(df.sparkSession, root)
+    if not ids:
+        raise ValueError(f"no stored snapshot to repair under {root}")
+    write_next_batch(df, f"{root}_repairs/after-{ids[-1]}")
+
+
 def all_batches(spark: SparkSession, root: str, schema) -> DataFrame:
     """Every committed batch folder under ``root`` (an empty frame when none)."""
     ids = committed_batches(spark, root)

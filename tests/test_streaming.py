@@ -207,6 +207,54 @@ def test_crash_between_sinks_then_restart(spark, small_dir, split_messages, four
     assert events == clean
 
 
+def test_crash_while_partitions_are_replaced(spark, split_messages, four_batches, tmp_path, monkeypatch):
+    """Months deleted by an overwrite that then fails come back with all their reviews."""
+    import shutil
+
+    from marketlens.sources import store
+    from marketlens.streaming import consumers as C
+    paths, calls, overwrite = PipelinePaths(str(tmp_path / "halfway")), [], store._overwrite_partitions
+
+    def crash_on_third(rows, path, column):
+        calls.append(path)
+        if len(calls) == 3:
+            for (month,) in rows.select(column).distinct().collect():
+                shutil.rmtree(f"{path}/{column}={month}", ignore_errors=True)
+            raise RuntimeError("made-up crash after the old partitions were deleted")
+        overwrite(rows, path, column)
+
+    monkeypatch.setattr(store, "_overwrite_partitions", crash_on_third)
+    make = P.file_messages(spark, split_messages, 1)
+    with pytest.raises(Exception):
+        P._drain(make(), C.ReviewAnalyzer(paths), paths.checkpoint("analyzer"))
+    P._drain(make(), C.ReviewAnalyzer(paths), paths.checkpoint("analyzer"))
+    assert len(calls) > 3
+    got = norm_rows(P.analysis_table(spark, paths).select(*FIXED).collect())
+    assert got == norm_rows(P.analysis_table(spark, four_batches).select(*FIXED).collect())
+
+
+def test_no_accepted_review_gives_empty_tables(spark, one_batch, tmp_path):
+    empty = PipelinePaths(str(tmp_path / "none"))
+    for table in (P.analysis_table, P.vector_table):
+        found = table(spark, empty)
+        assert found.collect() == []
+        assert [(f.name, f.dataType.simpleString()) for f in found.schema] == [
+            (f.name, f.dataType.simpleString()) for f in table(spark, one_batch).schema]
+
+
+def test_next_batch_builds_on_a_repaired_snapshot(spark, tmp_path):
+    from marketlens.sources import store
+    root = str(tmp_path / "kpis")
+    for i in range(2):
+        spark.range(i, i + 1).write.parquet(store.batch_dir(root, i))
+    store.repair_snapshot(spark.range(7, 8), root)
+    assert [r.id for r in store.snapshot(spark, root).collect()] == [7]
+    assert [r.id for r in store.snapshot(spark, root, before=2).collect()] == [7]
+    assert [r.id for r in store.snapshot(spark, root, before=1).collect()] == [0]
+    spark.range(9, 10).write.parquet(store.batch_dir(root, 2))
+    assert [r.id for r in store.snapshot(spark, root).collect()] == [9]
+
+
 def store_ids(spark, root):
     from marketlens.sources import store
     return store.committed_batches(spark, root)

@@ -200,19 +200,6 @@ def node_manifest(events: DataFrame) -> DataFrame:
     return manifest_from_stats(node_stats(events))
 
 
-def log_summary(events: DataFrame, as_of, granularity: str) -> DataFrame:
-    return events.agg(
-        F.countDistinct("node_key").alias("nodes"),
-        F.count(F.lit(1)).alias("total_events"),
-        F.coalesce(F.sum((F.col("kind") == "order").cast("long")), F.lit(0)).alias("order_items"),
-        F.coalesce(F.sum((F.col("kind") == "review").cast("long")), F.lit(0)).alias("reviews"),
-        F.max("shift_days").alias("shift_days"),
-    ).select(F.col("nodes").cast("long"), F.col("total_events").cast("long"),
-             F.col("order_items").cast("long"), F.col("reviews").cast("long"),
-             F.col("shift_days").cast("int"), F.lit(str(as_of)).cast("date").alias("as_of"),
-             F.lit(granularity).alias("granularity"))
-
-
 def summary_from_manifest(manifest: DataFrame, shift_days: Column, as_of, granularity: str) -> DataFrame:
     """The one-row build summary, from the per-node manifest (one row per node)."""
     return manifest.agg(
@@ -232,8 +219,8 @@ def topic_for_kind(kind: Column) -> Column:
 
 
 def node_daily_load(events: DataFrame) -> DataFrame:
-    """Events per seller node and shifted day, by kind: where a replay will be busiest."""
-    return events.groupBy("node_key", F.to_date("occurred_at").alias("day")).agg(
+    """Events per seller node and unshifted day, by kind: where a replay will be busiest."""
+    return events.groupBy("node_key", F.to_date("ts").alias("day")).agg(
         F.count(F.lit(1)).cast("long").alias("events"),
         F.sum((F.col("kind") == "order").cast("long")).alias("order_items"),
         F.sum((F.col("kind") == "review").cast("long")).alias("reviews"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import in_last_days, month_periods
 from ..functions.text import rtrim_spaces
+from ..sources import store
 
 
 def _date_param(value, default: Column) -> Column:
@@ -219,14 +220,14 @@ def customer_churn(orders: DataFrame, customers: DataFrame, as_of=None, days: in
     o = (orders.where(F.col("order_purchase_timestamp").isNotNull())
          .select("customer_id", "order_purchase_timestamp")
          .join(customers.select("customer_id", "customer_unique_id", "customer_state"), "customer_id"))
-    a = _date_param(as_of, F.to_date(latest(o, "order_purchase_timestamp")))
-    # Latest order per buyer; ties go to the smallest customer_id.
-    buyers = o.groupBy("customer_unique_id").agg(
+    # Latest order per buyer; ties go to the smallest customer_id. Staged, as the latest date of all is read from it too.
+    buyers = store.stage(o.groupBy("customer_unique_id").agg(
         F.max("order_purchase_timestamp").alias("last_ts"),
         F.min_by(F.col("customer_state"),
                  F.struct(F.expr("timestampdiff(MICROSECOND, order_purchase_timestamp, "
                                  "TIMESTAMP_NTZ'9999-01-01 00:00:00')").alias("to_end"),
-                          F.col("customer_id"))).alias("customer_state"))
+                          F.col("customer_id"))).alias("customer_state")))
+    a = _date_param(as_of, F.to_date(latest(buyers, "last_ts")))
     churned = F.datediff(a, F.to_date("last_ts")) > days
     return buyers.groupBy("customer_state").agg(
         F.count(F.lit(1)).alias("buyers"), F.sum(churned.cast("long")).alias("churned")

@@ -1,21 +1,22 @@
 """Review vectors: text recipes, encoders, the vector table and top-k search.
 
-Search never materialises all (query, review) pairs. Queries and candidates are cut
-into hash blocks of bounded size; each (query block, candidate block) group is scored
-as one matrix product inside ``applyInPandas`` and yields only its best ``k`` rows per
-query, which a final ranked filter merges. The approximate variant first routes both
-sides to k-means cells (an inverted-file index) so a query is scored only against the
-cells nearest to it; large cells are split into several blocks, so a crowded cell
-never lands whole in one task.
+Search never materialises all (query, review) pairs. The exact search leaves the reviews
+where they are: questions go to them in blocks of bounded size, each task scores its
+reviews with matrix products and returns only its best ``k`` per question, and a ranked
+filter merges those. The approximate variant first routes both sides to k-means cells (an
+inverted-file index), so a question is scored only against the cells nearest to it; a
+crowded cell is cut into hash blocks and never lands whole in one task.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -112,11 +113,6 @@ def point_rows(reviews: DataFrame, text: Column) -> DataFrame:
                           F.col("review_score").alias("score"), text.alias("text"))
 
 
-def merge_points(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Replace rows with the same id, keep the others."""
-    return old.join(new.select("id"), "id", "left_anti").unionByName(new.select(*old.columns))
-
-
 # ---------------------------------------------------------------- search
 _HIT = "qid string, cid string, sim double"
 
@@ -169,15 +165,13 @@ def _blocks(n: int, per_block: int) -> int:
 
 
 def blocked_top_k(queries: DataFrame, candidates: DataFrame, k: int, group: list[str],
-                  q_blocks: Column | int, c_blocks: Column | int) -> DataFrame:
+                  qb: Column, cb: Column) -> DataFrame:
     """Top-k candidates per query within groups, scored block by block.
 
     ``queries`` and ``candidates`` have (id, vec, *group). Each side is split into hash
     blocks within its group; a query row is replicated to every candidate block of its
     group and vice versa, so each (group, query block, candidate block) is scored once.
     """
-    qb = F.lit(q_blocks) if isinstance(q_blocks, int) else q_blocks
-    cb = F.lit(c_blocks) if isinstance(c_blocks, int) else c_blocks
     # Both sides must carry the grouping keys with identical types, or they hash apart.
     q = (queries.withColumn("_qb", F.pmod(F.xxhash64("qid"), qb).cast("int"))
          .withColumn("_cb", F.explode(F.sequence(F.lit(0), (cb - 1).cast("int")))))
@@ -187,76 +181,103 @@ def blocked_top_k(queries: DataFrame, candidates: DataFrame, k: int, group: list
     hits = (q.select(*keys, "qid", "vec").groupBy(*keys)
             .cogroup(c.select(*keys, "cid", "vec").groupBy(*keys))
             .applyInPandas(lambda a, b: _topk_block(k)(a, b), _HIT))
+    return _ranked(hits, k)
+
+
+def _ranked(hits: DataFrame, k: int) -> DataFrame:
     w = Window.partitionBy("qid").orderBy(F.desc("sim"), F.asc("cid"))
     return hits.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
 
 
-def exact_top_k(queries: DataFrame, candidates: DataFrame, k: int = 5,
-                block_rows: int = 8192) -> DataFrame:
-    """Exact cosine top-k for every query (qid, vec) against candidates (cid, vec)."""
-    nq = queries.count()
-    nc = candidates.count()
-    return blocked_top_k(queries.withColumn("_g", F.lit(0)), candidates.withColumn("_g", F.lit(0)),
-                         k, ["_g"], _blocks(nq, block_rows), _blocks(nc, block_rows)).drop("_g")
+def _best_in_task(sent: Broadcast, k: int, block_rows: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Best ``k`` candidates of one task for each question sent; holds ``k`` rows a question and one block."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        questions, best = sent.value, _hits([], [], [])
+        for pdf in batches:
+            for at in range(0, len(pdf), block_rows):
+                found = _topk_block(k)(questions, pdf.iloc[at:at + block_rows])
+                if len(best):
+                    found = (pd.concat([best, found], ignore_index=True)
+                             .sort_values(["qid", "sim", "cid"], ascending=[True, False, True]).groupby("qid").head(k))
+                best = found
+        yield best
+    return run
+
+
+def exact_top_k(queries: DataFrame, candidates: DataFrame, k: int = 5, block_rows: int = 8192,
+                query_rows: int = 32_768) -> DataFrame:
+    """Exact cosine top-k for every query (qid, vec) against candidates (cid, vec).
+
+    Queries are hashed into blocks of about ``query_rows`` (50 MB at 384 values), which bounds
+    what is broadcast at any size of either side. The candidates are read once per block and
+    never shuffled, so stage them first when they are the result of other work.
+    """
+    spark = queries.sparkSession
+    blocks = _blocks(queries.count(), query_rows)
+    hits = []
+    for block in range(blocks):
+        own = queries.where(F.pmod(F.xxhash64("qid"), F.lit(blocks)) == block).select("qid", "vec").toArrow()
+        sent = spark.sparkContext.broadcast(own.to_pandas())
+        hits.append(store.stage(candidates.select("cid", "vec").mapInPandas(_best_in_task(sent, k, block_rows), _HIT)))
+        sent.destroy()
+    return _ranked(reduce(DataFrame.unionByName, hits), k)
 
 
 def ivf_top_k(queries: DataFrame, candidates: DataFrame, k: int = 5, cells: int | None = None,
-              probe_share: float = 0.1, min_probed: int = 50, block_rows: int = 8192,
-              seed: int = 7, max_iter: int = 10, max_cells: int = 4096) -> DataFrame:
+              probes: int | None = None, min_probed: int = 50, block_rows: int = 8192,
+              seed: int = 7, max_iter: int = 10, rows_per_cell: int = 256) -> DataFrame:
     """Approximate cosine top-k through an inverted-file index.
 
-    The candidates are clustered into ``cells`` k-means cells (about sqrt(n) by
-    default). Each query scans its nearest cells, at least ``probe_share`` of them and
-    enough to cover ``min_probed`` candidates, so every query with k or more
-    candidates gets k answers. The centres and cell sizes are one row per cell, a
-    table bounded by ``cells``, which is what gets broadcast.
+    All n candidates are indexed in ``cells`` k-means cells, by default sqrt(n) of them. A
+    query scans its nearest ``probes`` cells, by default the square root of their number, and
+    more where those hold fewer than ``min_probed`` candidates; so a query with k or more
+    candidates gets k answers, and the rows it scans grow as n ** 0.75. The centres are
+    fitted on a sample of about ``rows_per_cell`` candidates per cell. What is broadcast is
+    one centre per cell: 100 MB at a billion candidates.
     """
     from pyspark.ml.clustering import KMeans
-    from pyspark.ml.functions import array_to_vector
-
     from pyspark.ml.feature import Normalizer
+    from pyspark.ml.functions import array_to_vector
 
     def unit(df: DataFrame) -> DataFrame:
         raw = df.withColumn("_raw", array_to_vector("vec"))
         return Normalizer(inputCol="_raw", outputCol="features", p=2.0).transform(raw).drop("_raw")
 
     nc = candidates.count()
-    # About sqrt(n) cells, at most max_cells, so the broadcast centres stay small
-    # (max_cells x dimension doubles); crowded cells are split into blocks below.
-    cells = cells or min(max_cells, max(1, int(math.sqrt(nc))))
+    cells = cells or max(1, math.isqrt(nc))
+    share = min(1.0, rows_per_cell * cells / max(nc, 1))
+    fitted = candidates if share == 1.0 else candidates.sample(share, seed)
     model = KMeans(k=cells, seed=seed, featuresCol="features", predictionCol="cell", initMode="random",
-                   maxIter=max_iter, tol=1e-3).fit(unit(candidates))
+                   maxIter=max_iter, tol=1e-3).fit(unit(fitted))
     cand = store.stage(model.transform(unit(candidates)).select("cid", "vec", "cell"))
     sizes = {r["cell"]: r["n"] for r in cand.groupBy("cell").agg(F.count(F.lit(1)).alias("n")).collect()}
-    centers = np.array(model.clusterCenters(), dtype=np.float64)
+    centers = np.array(model.clusterCenters(), dtype=np.float32)
     size_arr = np.array([sizes.get(i, 0) for i in range(len(centers))], dtype=np.int64)
-    min_cells = max(1, math.ceil(probe_share * len(centers)))
+    least = probes or math.ceil(math.sqrt(len(centers)))
     bc = candidates.sparkSession.sparkContext.broadcast((centers, size_arr))
 
     def nearest(it: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         cen, size = bc.value
         for pdf in it:
-            qids, vecs, picked = [], [], []
-            if not pdf.empty:
-                v = np.stack(pdf["vec"].to_numpy()).astype(np.float64)
-                v /= np.linalg.norm(v, axis=1, keepdims=True)
+            for at in range(0, len(pdf), 256):  # bounds the distances held at once
+                part = pdf.iloc[at:at + 256]
+                v = np.stack(part["vec"].to_numpy()).astype(np.float32)
                 order = np.argsort(-(v @ cen.T), axis=1)
-                for i in range(len(pdf)):
-                    covered = np.cumsum(size[order[i]])
-                    n = max(min_cells, int(np.searchsorted(covered, min(min_probed, covered[-1]))) + 1)
-                    for cell in order[i][:n]:
-                        qids.append(pdf["qid"].iat[i])
-                        vecs.append(pdf["vec"].iat[i])
-                        picked.append(int(cell))
-            yield pd.DataFrame({"qid": pd.Series(qids, dtype=object), "vec": pd.Series(vecs, dtype=object),
-                                "cell": pd.Series(picked, dtype="int32")})
-
-    q = queries.select("qid", "vec").mapInPandas(nearest, "qid string, vec array<float>, cell int")
+                covered = np.cumsum(size[order], axis=1)
+                enough = (covered < np.minimum(min_probed, covered[:, -1:])).sum(axis=1) + 1
+                n = np.minimum(np.maximum(least, enough), len(cen))
+                row = np.repeat(np.arange(len(part)), n)
+                yield pd.DataFrame({"qid": part["qid"].to_numpy()[row], "vec": part["vec"].to_numpy()[row],
+                                    "cell": np.concatenate([o[:m] for o, m in zip(order, n)]).astype(np.int32)})
+
+    q = store.stage(queries.select("qid", "vec").mapInPandas(nearest, "qid string, vec array<float>, cell int"))
+
     # Crowded cells are cut into several blocks of about block_rows rows on each side.
     def blocks_per_cell(df: DataFrame, name: str) -> DataFrame:
         n = df.groupBy("cell").agg(F.count(F.lit(1)).alias("_n"))
         return n.select("cell", F.greatest(F.lit(1), F.ceil(F.col("_n") / block_rows)).cast("int").alias(name))
 
+    # One row per cell, as many as the centres.
     blocks = (blocks_per_cell(cand, "_cbn").join(blocks_per_cell(q, "_qbn"), "cell", "full")
               .na.fill(1, ["_cbn", "_qbn"]))
     cand = cand.join(F.broadcast(blocks), "cell")
@@ -264,6 +285,23 @@ def ivf_top_k(queries: DataFrame, candidates: DataFrame, k: int = 5, cells: int
     return blocked_top_k(q, cand, k, ["cell"], F.col("_qbn"), F.col("_cbn"))
 
 
+def search_text(index: DataFrame, questions: DataFrame, encode: Callable[[DataFrame, str, str], DataFrame],
+                k: int = 5) -> DataFrame:
+    """Nearest indexed reviews for question text: (question, rank, review_id, score, sim, text).
+
+    ``questions`` has a column ``question``; equal texts are embedded and searched once.
+    ``encode`` must be the encoder that built the index. Texts and reviews without a vector
+    (all zeros) find nothing.
+    """
+    some = F.exists("vec", lambda x: x != 0)
+    asked = encode(questions.select("question").where("question is not null").distinct(), "question", "vec")
+    points = index.select(F.col("review_id").alias("cid"), F.col("vector").alias("vec")).where(some)
+    hits = exact_top_k(store.stage(asked.select(F.col("question").alias("qid"), "vec").where(some)), points, k)
+    found = hits.select(F.col("qid").alias("question"), F.col("rank").cast("int"), F.col("cid").alias("review_id"), "sim")
+    return found.join(index.select("review_id", "score", "text"), "review_id").select(
+        "question", "rank", "review_id", "score", F.round("sim", 3).alias("sim"), "text")
+
+
 def cosine_search(vectors: DataFrame, k: int = 5, approximate: bool = False, **kw) -> DataFrame:
     """Top-k review vectors for every question vector (request_id, rank, review_id, sim)."""
     # Staged once: both sides are read several times (sizes, index training, scoring).

@@ -20,33 +20,50 @@ def derive_events(spark: SparkSession, tables_dir: str, as_of=E.DEFAULT_AS_OF,
                           t("shop_sellers"), t("shop_orders"), as_of, granularity, kind)
 
 
+def _base_events(spark: SparkSession, tables_dir: str, granularity: str, kind: str = "all") -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return E.base_events(t("order_lines", ordered=True), t("order_reviews", ordered=True),
+                         t("shop_sellers"), t("shop_orders"), granularity, kind)
+
+
 def write_event_log(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                     as_of=E.DEFAULT_AS_OF, granularity: str = "state_city",
                     kind: str = "all") -> tuple[str, DataFrame]:
     """Write the log, its node manifest and its summary; return (folder, events).
 
-    The unshifted events are staged once; the shift, the lines and the per-node
-    manifest are computed from the staged files, and the summary from the manifest.
+    Each build is a new numbered version under ``out_dir`` and replaces the one before it
+    once it is complete (``current_event_log``). The unshifted events are staged once; the
+    lines and the per-node manifest are computed from the staged files, and the shift and
+    the summary from the manifest.
     """
-    out_dir = out_dir or store.new_run_dir(spark, "event_log")
-    t = Tables(spark, tables_dir)
-    base = store.stage(E.base_events(t("order_lines", ordered=True), t("order_reviews", ordered=True),
-                                     t("shop_sellers"), t("shop_orders"), granularity, kind))
-    shift = E.log_shift(base, as_of)
-    ev = E.shift_events(base, as_of, shift, with_line=False)
-    # One row per node: small, and the source of both file names and the manifest.
+    root = out_dir or store.new_run_dir(spark, "event_log")
+    version = store.next_batch(spark, root)
+    out_dir = store.batch_dir(root, version)
+    base = store.stage(_base_events(spark, tables_dir, granularity, kind))
+    # One row per node: small, and the source of file names, shift and summary.
     manifest = store.stage(E.manifest_from_stats(E.node_stats(base)))
+    shift = E.log_shift(manifest.select(F.col("ts_end").alias("ts")), as_of)
+    ev = E.shift_events(base, as_of, shift, with_line=False)
     eventlog.write_log(ev, f"{out_dir}/log", names=manifest.select("node_key", "file_name"))
     manifest.write.mode("errorifexists").json(f"{out_dir}/manifest")
     (E.summary_from_manifest(manifest, F.lit(shift), as_of, granularity)
      .write.mode("errorifexists").json(f"{out_dir}/summary"))
+    store.commit_batch(spark, root, version)
     return out_dir, ev
 
 
+def current_event_log(spark: SparkSession, root: str) -> str:
+    """Folder of the newest complete log under ``root``."""
+    versions = store.committed_batches(spark, root)
+    if not versions:
+        raise ValueError(f"no complete event log under {root}")
+    return store.batch_dir(root, versions[-1])
+
+
 def event_log_build(spark: SparkSession, tables_dir: str, as_of=E.DEFAULT_AS_OF,
-                    granularity: str = "state_city") -> DataFrame:
-    """Build and write the log; return one row per event."""
-    _, ev = write_event_log(spark, tables_dir, None, as_of, granularity)
+                    granularity: str = "state_city", out_dir: str | None = None) -> DataFrame:
+    """Build the log and make it the current one under ``out_dir``; return one row per event."""
+    _, ev = write_event_log(spark, tables_dir, out_dir, as_of, granularity)
     return ev.select("event_id", "event_type", "node_key", "seller_id", "natural_id", "ts",
                      "occurred_at", "shift_days")
 
@@ -59,15 +76,16 @@ def event_log_scan(spark: SparkSession, tables_dir: str, kind: str = "all") -> D
 
 def event_node_manifest(spark: SparkSession, tables_dir: str, as_of=E.DEFAULT_AS_OF,
                         granularity: str = "state_city") -> DataFrame:
-    t = Tables(spark, tables_dir)
-    base = E.base_events(t("order_lines", ordered=True), t("order_reviews", ordered=True),
-                         t("shop_sellers"), t("shop_orders"), granularity)
-    return E.manifest_from_stats(store.stage(E.node_stats(base)))  # its times are not shifted
+    stats = store.stage(E.node_stats(_base_events(spark, tables_dir, granularity)))
+    return E.manifest_from_stats(stats)  # its times are not shifted
 
 
 def event_log_summary(spark: SparkSession, tables_dir: str, as_of=E.DEFAULT_AS_OF,
                       granularity: str = "state_city", kind: str = "all") -> DataFrame:
-    return E.log_summary(derive_events(spark, tables_dir, as_of, granularity, kind), as_of, granularity)
+    """Totals of the log that a build would write, from one pass over the events."""
+    stats = store.stage(E.node_stats(_base_events(spark, tables_dir, granularity, kind)))
+    shift = E.log_shift(stats.select(F.col("ts_end").alias("ts")), as_of)
+    return E.summary_from_manifest(stats, F.lit(shift), as_of, granularity)
 
 
 def topic_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -110,9 +128,9 @@ def purchase_time_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
                     F.col("order_purchase_timestamp").isNull().alias("repaired"))
 
 
-
-
 def seller_node_load(spark: SparkSession, tables_dir: str, as_of=E.DEFAULT_AS_OF,
                      granularity: str = "state_city") -> DataFrame:
     """Events per node and shifted day of the event log, to size a replay before publishing."""
-    return E.node_daily_load(derive_events(spark, tables_dir, as_of, granularity))
+    load = store.stage(E.node_daily_load(_base_events(spark, tables_dir, granularity)))
+    shift = E.log_shift(load.select(F.col("day").cast("timestamp_ntz").alias("ts")), as_of)
+    return load.withColumn("day", F.date_add("day", shift))

@@ -45,13 +45,13 @@ def raw_snapshot_load(spark: SparkSession, tables_dir: str, store_dir: str | Non
 
 
 def csv_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the eight tables as headed CSV; return order_reviews read back from its CSV."""
+    """Write the eight tables as headed CSV, rows in table order; return order_reviews read back."""
     out_dir = out_dir or store.new_run_dir(spark, "csv_export")
     t = Tables(spark, tables_dir)
     for name in RAW_TABLES:
-        csvio.write_csv(t(name), f"{out_dir}/{name}")
+        csvio.write_csv(t(name, ordered=True).orderBy(ORD).drop(ORD), f"{out_dir}/{name}")
     # Only empty fields are missing here, so text such as 'NA' round-trips unchanged.
-    return csvio.read_table_csv(spark, f"{out_dir}/order_reviews", "order_reviews", null_tokens=("",))
+    return csvio.read_table_csv(spark, f"{out_dir}/order_reviews", "order_reviews", null_tokens=("",), ordered=True)
 
 
 class EmptySampleError(ValueError):

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import delivery, payments, sellers
 from ..operators import questions as Q
+from ..sources import store
 from ..sources.tables import RAW_TABLES, Tables
 from .kpi import compute_daily_metrics, first_reviews, read_kpi_table
 
@@ -21,6 +22,12 @@ def _metrics(spark: SparkSession, tables_dir: str, metrics_path: str | None) ->
     return compute_daily_metrics(spark, tables_dir)
 
 
+def _metrics_read_twice(spark: SparkSession, tables_dir: str, metrics_path: str | None) -> DataFrame:
+    """For questions that first take a date or a median from the KPIs: a recompute is stored once."""
+    metrics = _metrics(spark, tables_dir, metrics_path)
+    return metrics if metrics_path else store.stage(metrics)
+
+
 def top_categories_by_gmv(spark: SparkSession, tables_dir: str, k: int = 5,
                           metrics_path: str | None = None) -> DataFrame:
     return Q.top_categories_by_gmv(_metrics(spark, tables_dir, metrics_path), k)
@@ -43,7 +50,7 @@ def category_sales(spark: SparkSession, tables_dir: str, category: str = "furnit
 
 def recent_negative_categories(spark: SparkSession, tables_dir: str, as_of=None, days: int = 7,
                                k: int = 5, metrics_path: str | None = None) -> DataFrame:
-    return Q.recent_negative_categories(_metrics(spark, tables_dir, metrics_path), as_of, days, k)
+    return Q.recent_negative_categories(_metrics_read_twice(spark, tables_dir, metrics_path), as_of, days, k)
 
 
 def voc_breakdown(spark: SparkSession, tables_dir: str, as_of=None, days: int = 30) -> DataFrame:
@@ -56,7 +63,7 @@ def kpi_summary(spark: SparkSession, tables_dir: str, metrics_path: str | None =
 
 def gmv_change_drivers(spark: SparkSession, tables_dir: str, as_of=None,
                        metrics_path: str | None = None) -> DataFrame:
-    return Q.gmv_change_drivers(_metrics(spark, tables_dir, metrics_path), as_of)
+    return Q.gmv_change_drivers(_metrics_read_twice(spark, tables_dir, metrics_path), as_of)
 
 
 def negative_vs_gmv(spark: SparkSession, tables_dir: str,
@@ -66,7 +73,7 @@ def negative_vs_gmv(spark: SparkSession, tables_dir: str,
 
 def category_trend(spark: SparkSession, tables_dir: str, as_of=None, days: int = 30,
                    metrics_path: str | None = None) -> DataFrame:
-    return Q.category_trend(_metrics(spark, tables_dir, metrics_path), as_of, days)
+    return Q.category_trend(_metrics_read_twice(spark, tables_dir, metrics_path), as_of, days)
 
 
 def declining_products(spark: SparkSession, tables_dir: str, as_of=None, k: int = 10) -> DataFrame:
@@ -87,7 +94,7 @@ def repurchase_rate(spark: SparkSession, tables_dir: str, min_buyers: int = 5) -
 
 def promotion_candidates(spark: SparkSession, tables_dir: str,
                          metrics_path: str | None = None) -> DataFrame:
-    return Q.promotion_candidates(_metrics(spark, tables_dir, metrics_path))
+    return Q.promotion_candidates(_metrics_read_twice(spark, tables_dir, metrics_path))
 
 
 def customer_churn(spark: SparkSession, tables_dir: str, as_of=None, days: int = 180) -> DataFrame:

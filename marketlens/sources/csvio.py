@@ -32,10 +32,16 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def read_typed_csv(spark: SparkSession, path: str, schema: T.StructType,
-                   null_tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
-    """Read every column as text, then cast by name with the declared types."""
+                   null_tokens: Sequence[str] = NULL_TOKENS, ordered: bool = False) -> DataFrame:
+    """Read every column as text, then cast by name with the declared types.
+
+    With ``ordered``, rows come in the order of file names and of rows within a file.
+    """
     text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
     raw = spark.read.schema(text).options(**_READ_OPTS).csv(path)
+    if ordered:  # A file with quoted new lines is never split, so ids grow along each file.
+        raw = (raw.withColumn("_file", F.col("_metadata.file_path")).withColumn("_row", F.monotonically_increasing_id())
+               .orderBy("_file", "_row"))
     cols = []
     for f in schema.fields:
         c = F.col(f.name)
@@ -53,5 +59,5 @@ def read_typed_csv(spark: SparkSession, path: str, schema: T.StructType,
 
 
 def read_table_csv(spark: SparkSession, path: str, name: str,
-                   null_tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
-    return read_typed_csv(spark, path, SCHEMAS[name], null_tokens)
+                   null_tokens: Sequence[str] = NULL_TOKENS, ordered: bool = False) -> DataFrame:
+    return read_typed_csv(spark, path, SCHEMAS[name], null_tokens, ordered)

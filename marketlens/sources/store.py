@@ -222,10 +222,21 @@ def batch_dir(root: str, batch_id: int) -> str:
     return f"{root}/batch-{batch_id:09d}"
 
 
+def next_batch(spark: SparkSession, root: str) -> int:
+    """A number above those of all batch folders under ``root``, also of ones a crash left unfinished."""
+    jpath, fs = _fs(spark, f"{root}/batch-?????????")
+    return max((int(st.getPath().getName().split("-", 1)[1]) for st in fs.globStatus(jpath) or []), default=0) + 1
+
+
+def commit_batch(spark: SparkSession, root: str, batch_id: int) -> None:
+    """Mark a batch folder that several writes filled as complete."""
+    done, fs = _fs(spark, f"{batch_dir(root, batch_id)}/_SUCCESS")
+    fs.create(done).close()
+
+
 def write_next_batch(df: DataFrame, root: str, partition_by: str | None = None) -> int:
     """Write ``df`` as the next numbered version under ``root``; earlier versions stay."""
-    spark = df.sparkSession
-    next_id = (committed_batches(spark, root) or [0])[-1] + 1
+    next_id = next_batch(df.sparkSession, root)
     w = df.write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(partition_by)

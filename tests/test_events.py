@@ -74,6 +74,16 @@ def test_write_scan_and_filter(spark, shop, tmp_path):
         eventlog.scan_log(spark, str(tmp_path / "missing"))
 
 
+def test_second_build_becomes_current(spark, shop, tmp_path):
+    root = str(tmp_path / "log")
+    jobs.event_log_build(spark, shop, out_dir=root)
+    (tmp_path / "log" / "batch-000000002").mkdir()  # left by a build that broke off
+    jobs.event_log_build(spark, shop, granularity="seller", out_dir=root)
+    current = jobs.current_event_log(spark, root)
+    assert current.endswith("batch-000000003")
+    assert eventlog.scan_log(spark, f"{current}/log").select("node_key").distinct().count() == 3
+
+
 def test_published_values_round_trip(spark, shop, tmp_path):
     out, ev = jobs.write_event_log(spark, shop, str(tmp_path / "log2"))
     msgs = T.publish_frame(eventlog.read_raw_lines(spark, f"{out}/log")).collect()

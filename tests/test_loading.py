@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from marketlens.operators import reviews as R
 from marketlens.plans import kpi, loading
 from marketlens.sources import csvio, store
-from marketlens.sources.tables import ORD, SCHEMAS, Tables
+from marketlens.sources.tables import ORD, RAW_TABLES, SCHEMAS, Tables
 
 from .compare import norm_rows
 from .tables import ts, write_tables
@@ -30,6 +30,19 @@ def test_csv_round_trip_keeps_tricky_text(spark, tmp_path):
     assert norm_rows(back.collect()) == norm_rows(expected)
 
 
+def test_csv_export_keeps_row_order_over_several_files(spark, tmp_path):
+    folder = write_tables(str(tmp_path / "in"), {name: [] for name in RAW_TABLES if name != "order_reviews"})
+    place = tmp_path / "in" / "order_reviews.parquet"
+    place.mkdir()
+    # Made-up reviews; the files differ in size, so a plain scan reads them in another order.
+    for i, size in enumerate((3, 400, 40)):
+        rows = [(f"r{i}-{j}", "o", 1 + j % 5, None, f"linha\n{j} " * size, None, None) for j in range(size)]
+        write_tables(str(tmp_path / f"part{i}"), {"order_reviews": rows})
+        (tmp_path / f"part{i}" / "order_reviews.parquet").rename(place / f"part-{i}.parquet")
+    got = [r.review_id for r in loading.csv_export(spark, folder).collect()]
+    assert got == [f"r{i}-{j}" for i, size in enumerate((3, 400, 40)) for j in range(size)]
+
+
 def test_csv_loader_tokens_and_integers(spark, tmp_path):
     path = tmp_path / "p.csv"
     path.write_text("﻿order_id,payment_sequential,payment_type,payment_installments,payment_value\n"

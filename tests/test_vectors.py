@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlens.operators import vectors as V
+from marketlens.plans import vectors as jobs
 
 
 def _frames(spark, q, c):
@@ -88,13 +89,41 @@ def test_dimension_check(spark):
         V.check_dim(df).collect()
 
 
-def test_index_merge_and_rebuild(spark, small_dir):
-    from marketlens.plans import vectors as jobs
-    first = jobs.review_index_build(spark, small_dir, n=10)
-    path = first.inputFiles()[0].rsplit("/", 1)[0]
-    merged = jobs.review_index_build(spark, small_dir, n=20, mode="merge", table_path=path)
-    rebuilt = jobs.review_index_build(spark, small_dir, n=5)
-    assert first.count() == 10 and merged.count() == 20 and rebuilt.count() == 5
-    assert merged.select("id").distinct().count() == 20
-    assert {r.id for r in first.collect()} <= {r.id for r in merged.collect()}
-    assert all(len(r.vector) == V.DIM for r in merged.collect())
+def test_many_equal_vectors_rank_by_id_for_any_cut(spark):
+    rng = np.random.default_rng(5)
+    same = rng.normal(size=384).astype(np.float32)
+    c = np.vstack([same if i % 2 else rng.normal(size=384) for i in range(200)]).astype(np.float32)
+    q = (same + 0.3 * rng.normal(size=(9, 384))).astype(np.float32)
+    qs, cs = _frames(spark, q, c)
+    for parts, block, query_rows in ((1, 64, 100), (7, 11, 4), (3, 1000, 2)):
+        got = V.exact_top_k(qs, cs.orderBy(F.rand(parts)).repartition(parts), 5, block, query_rows).collect()
+        for i in range(9):
+            assert [r.cid for r in sorted(got, key=lambda r: r.rank) if r.qid == f"q{i}"] == ["c001", "c003", "c005", "c007", "c009"]
+
+
+def test_search_without_questions_or_reviews(spark):
+    qs, cs = _frames(spark, np.ones((2, 4), np.float32), np.eye(4, dtype=np.float32)[:3])
+    assert V.exact_top_k(qs.limit(0), cs).count() == 0 and V.exact_top_k(qs, cs.limit(0)).count() == 0
+
+
+def test_index_merge_and_rebuild(spark, small_dir, tmp_path):
+    path = str(tmp_path / "index")
+    first = {r.id for r in jobs.review_index_build(spark, small_dir, n=10, table_path=path).collect()}
+    merged = jobs.review_index_build(spark, small_dir, n=20, mode="merge", table_path=path).collect()
+    assert len(first) == 10 and len(merged) == 20 and first <= {r.id for r in merged}
+    assert all(len(r.vector) == V.DIM for r in merged)
+    jobs.review_index_build(spark, small_dir, n=5, mode="merge", table_path=path)
+    assert spark.read.parquet(path).where("id is not null").count() == 20
+    jobs.review_index_build(spark, small_dir, n=5, table_path=path)
+    assert spark.read.parquet(path).where("id is not null").count() == 5
+
+
+def test_text_search_with_a_callers_encoder(spark):
+    words = ["entrega", "cor", "tamanho"]
+    encode = V.pandas_encoder(lambda texts: texts.map(lambda t: [float(t.split().count(w)) for w in words]))
+    # Made-up reviews and questions.
+    index = encode(spark.createDataFrame([("r1", 1, "entrega entrega cor"), ("r2", 2, "tamanho"), ("r3", 5, "entrega"),
+                                          ("r4", 4, "nada")], "review_id string, score int, text string"), "text", "vector")
+    asked = spark.createDataFrame([("entrega",), ("entrega",), ("outra coisa",), (None,)], "question string")
+    got = V.search_text(index, asked, encode, 2).orderBy("rank").collect()
+    assert [tuple(r) for r in got] == [("entrega", 1, "r3", 5, 1.0, "entrega"), ("entrega", 2, "r1", 1, 0.894, "entrega entrega cor")]

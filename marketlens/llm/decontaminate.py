@@ -5,7 +5,8 @@ and units of measure become typed placeholders, other words lose case and punctu
 Windows of eight template words are hashed and joined. A pair of document and question
 counts when the windows found cover enough of the question and the values in its
 placeholders were replaced consistently: the same old value always by the same new one,
-and different values by different ones. Only built-in functions are used.
+and different values by different ones. One such occurrence is enough, whatever other
+variants of the question the document holds. Only built-in functions are used.
 """
 
 from __future__ import annotations
@@ -45,13 +46,27 @@ def with_windows(rows: DataFrame, place: str) -> DataFrame:
     return rows.select(*[c for c in rows.columns if c != "h"], F.posexplode(whole).alias(place, "window"))
 
 
+def by_occurrence(places: DataFrame, total: DataFrame) -> DataFrame:
+    """``places`` once for each occurrence of the question they may belong to, named by ``copy``.
+
+    The words of one copy keep their distance dpos - ipos. Words put in or left out shift it
+    a little, another copy by at least the question's length; so distances are also taken
+    together in two overlapping rows of ranges of that length. The last group is the whole
+    document, for a question whose parts stand far apart.
+    """
+    shift, reach = F.col("dpos") - F.col("ipos"), F.col("reach")
+    groups = [shift, F.floor(shift / reach), F.floor(shift / reach + 0.5), F.lit(0)]
+    return places.join(total, "item").withColumn("copy", F.explode(F.array(*[
+        F.struct(F.lit(i).alias("kind"), g.cast("long").alias("at")) for i, g in enumerate(groups)])))
+
+
 def contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  item_col: str = "item_id", item_text_col: str = "text", min_share: float = 0.4) -> DataFrame:
     """One row per document and question it contains:
     (id_col, item_col, n_windows, share, reworded).
 
     ``share`` is the part of the question's windows found in the document, at least
-    ``min_share``. ``reworded`` is true when numbers, names or units differ. Questions of
+    ``min_share``. ``reworded`` is true when numbers, names or units differ in every occurrence. Questions of
     fewer than eight words, and windows with fewer than four plain words, say too little and
     never match. Null and empty texts match nothing; rows that repeat an id count as one
     document or question. Other columns are not read.
@@ -65,12 +80,12 @@ def contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text
             .withColumn("plain", F.size(F.filter(F.slice("w", F.col("ipos") + 1, WIDTH), lambda x: ~x.rlike("[\x01-\x03]"))))
             .where("plain >= 4").select("item", "ipos", "window").distinct())
     keys = work.keep(keys)
-    total = keys.groupBy("item").agg(F.countDistinct("ipos").alias("total"))
+    total = keys.groupBy("item").agg(F.countDistinct("ipos").alias("total"), (F.max("ipos") + WIDTH).alias("reach"))
     spread = with_windows(texts.select("id", words(F.col("text"), True).alias("w")), "dpos").select("id", "dpos", "window")
     hits = work.keep(spread.join(work.broadcast(keys), "window").select("id", "item", "ipos", "dpos"))
     found = (hits.groupBy("id", "item").agg(F.countDistinct("ipos").alias("n_windows"))
              .join(total, "item").withColumn("share", F.col("n_windows") / F.col("total")).where(F.col("share") >= min_share))
-    found = work.keep(found.drop("total"))
+    found = work.keep(found.drop("total", "reach"))
 
     # The values behind the placeholders, read again for the documents with hits only.
     aligned = hits.join(found, ["id", "item"], "left_semi").select(
@@ -83,11 +98,14 @@ def contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text
     owners = work.keep(places.select("id").distinct())
     values = (texts.join(work.broadcast(owners), "id", "left_semi")
               .select("id", F.posexplode(words(F.col("text"), False)).alias("dpos", "new")))
-    pairs = places.join(values, ["id", "dpos"]).groupBy("id", "item", "old", "new").count()
-    maps = pairs.groupBy("id", "item").agg(
+    pairs = by_occurrence(places.join(values, ["id", "dpos"]), total).groupBy("id", "item", "copy", "old", "new").count()
+    maps = pairs.groupBy("id", "item", "copy").agg(
         F.countDistinct("old").alias("olds"), F.countDistinct("new").alias("news"), F.count("*").alias("pairs"),
         F.max(F.col("old") != F.col("new")).alias("reworded"))
     same = F.coalesce(~F.col("reworded") | ((F.col("pairs") == F.col("olds")) & (F.col("pairs") == F.col("news"))), F.lit(True))
-    return found.join(maps, ["id", "item"], "left").where(same).select(
-        F.col("id").alias(id_col), F.col("item").alias(item_col), "n_windows", "share",
-        F.coalesce("reworded", F.lit(False)).alias("reworded"))
+    copies = (by_occurrence(hits.join(found, ["id", "item"], "left_semi"), total).groupBy("id", "item", "copy", "total")
+              .agg(F.countDistinct("ipos").alias("n")).where(F.col("n") / F.col("total") >= min_share))
+    held = copies.join(maps, ["id", "item", "copy"], "left").where(same).groupBy("id", "item").agg(
+        F.min(F.coalesce("reworded", F.lit(False))).alias("reworded"))
+    return found.join(held, ["id", "item"]).select(
+        F.col("id").alias(id_col), F.col("item").alias(item_col), "n_windows", "share", "reworded")

@@ -141,6 +141,18 @@ def test_benchmark_text(spark):
     assert not {0, 1, 2, 6, 7} & set(found)  # 6 gives two different values the same new one
 
 
+def test_benchmark_text_beside_variants(spark):
+    item = "How far does a train of the Northern line travel in 45 minutes if it covers 80 km each hour without a stop"
+    filler = " and then we walked on along the river until the evening came " * 3
+    other, wrong = item.replace("45", "30"), item.replace("45", "80")
+    edited = item.replace("travel in", "travel westwards in")
+    texts = [f"{item}.{filler}{other}", f"{other}. {item}", f"{item}.{filler}{' '.join(other.split()[5:14])}",
+             f"{wrong}.{filler}{wrong}", f"{other}.{filler}{item.replace('45', '20')}", f"{edited}.{filler}{other}. {wrong}"]
+    items = spark.createDataFrame([(0, item)], "item_id int, text string")
+    found = {r.doc_id: r.reworded for r in decontaminate.contaminated(_docs(spark, texts), items).collect()}
+    assert found == {0: False, 1: False, 2: False, 4: True, 5: False}
+
+
 def test_personal_data(spark):
     texts = [None, "", "é ana.b@mail.example.org x@y.z, 10.0.0.255 10.0.0.256 1.2.3.4.5.6.7.8",
              "card 4111 1111-1111 1111 or 4111111111111112 call +1 (555) 010-0199 +12", "a@b.c+d@e.f", "9" * 4000, "@" * 50]

@@ -20,6 +20,7 @@ WIDTH = 8
 NUMBER, NAME, UNIT = "\x01", "\x02", "\x03"
 UNITS = ("mm cm m km in ft yd mi mg g kg lb oz ml l gal s min h hr hrs hour hours day days week weeks month months "
          "year years kmh mph km/h m/s euro euros dollar dollars cents percent degrees").split()
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
 
 
 def words(text: Column, template: bool) -> Column:
@@ -46,6 +47,42 @@ def with_windows(rows: DataFrame, place: str) -> DataFrame:
     return rows.select(*[c for c in rows.columns if c != "h"], F.posexplode(whole).alias(place, "window"))
 
 
+def exact_words(text: Column) -> Column:
+    """Lower-cased words, numbers and signs of arithmetic; in scripts without spaces, single characters."""
+    return F.regexp_extract_all(F.lower(text), F.lit(
+        rf"{UNSPACED}\p{{M}}*|[\p{{L}}\p{{M}}&&[^{UNSPACED}]]+|\p{{N}}+(?:[.,:]\p{{N}}+)*|[+*/=<>^%×÷−]|(?<!\p{{L}})-"), F.lit(0))
+
+
+def whole_copies(texts: DataFrame, question: DataFrame, work: Workspace) -> DataFrame:
+    """(id, item, n_windows) for each question of ``question`` that stands whole and unchanged in a text.
+
+    A question is the runs of its first 8, 4, 2 or 1 words and of all later ones of that
+    width, whichever is the widest that fits; all must stand in the text in their order.
+    """
+    def runs(rows: DataFrame, place: str, widths: list[int]) -> DataFrame:
+        rows = rows.withColumn("h1", F.transform("w", lambda w: F.xxhash64(w)))
+        for n in (1, 2, 4)[:max(widths).bit_length() - 1]:
+            rows = rows.withColumn(f"h{2 * n}", F.zip_with(
+                F.slice(f"h{n}", 1, F.greatest(F.size(f"h{n}") - n, F.lit(0))), F.slice(f"h{n}", n + 1, 1 << 30),
+                lambda a, b: F.xxhash64(a, b)))
+        every = F.concat(*[F.transform(f"h{n}", lambda h, i: F.struct(
+            F.lit(n).alias("width"), i.alias(place), h.alias("window"))) for n in widths])
+        return rows.select(*[c for c in rows.columns if c[0] not in "hw"], F.inline(every))
+
+    asked = question.select("item", exact_words(F.col("text")).alias("w")).where(F.size("w") > 0).select(
+        "item", F.xxhash64("w").alias("form"), F.size("w").alias("n"), "w").distinct()
+    widest = F.when(F.col("n") >= 8, 8).when(F.col("n") >= 4, 4).when(F.col("n") >= 2, 2).otherwise(1)
+    keys = work.keep(runs(asked, "ipos", [1, 2, 4, 8]).where(F.col("width") == widest))
+    widths = sorted(r.width for r in keys.select("width").distinct().collect())
+    if not widths:
+        return keys.select(F.lit(None).cast(texts.schema["id"].dataType).alias("id"), "item", F.lit(0).cast("long").alias("n_windows"))
+    spread = runs(texts.select("id", exact_words(F.col("text")).alias("w")), "dpos", widths)
+    hits = spread.join(work.broadcast(keys), ["width", "window"])
+    return (hits.groupBy("id", "item", "form", "n", "width", (F.col("dpos") - F.col("ipos")).alias("at"))
+            .agg(F.countDistinct("ipos").alias("n_windows")).where(F.col("n_windows") == F.col("n") - F.col("width") + 1)
+            .groupBy("id", "item").agg(F.max("n_windows").alias("n_windows")))
+
+
 def by_occurrence(places: DataFrame, total: DataFrame) -> DataFrame:
     """``places`` once for each occurrence of the question they may belong to, named by ``copy``.
 
@@ -66,9 +103,10 @@ def contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text
     (id_col, item_col, n_windows, share, reworded).
 
     ``share`` is the part of the question's windows found in the document, at least
-    ``min_share``. ``reworded`` is true when numbers, names or units differ in every occurrence. Questions of
-    fewer than eight words, and windows with fewer than four plain words, say too little and
-    never match. Null and empty texts match nothing; rows that repeat an id count as one
+    ``min_share``. ``reworded`` is true when numbers, names or units differ in every occurrence.
+    Windows with fewer than four plain words say too little. A question without any other,
+    such as one of fewer than eight words, counts where it stands whole with its own values;
+    one of a single word thus counts wherever that word stands. Null and empty texts match nothing; rows that repeat an id count as one
     document or question. Other columns are not read.
     """
     work = Workspace(docs.sparkSession, "decontaminate")
@@ -107,5 +145,7 @@ def contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text
               .agg(F.countDistinct("ipos").alias("n")).where(F.col("n") / F.col("total") >= min_share))
     held = copies.join(maps, ["id", "item", "copy"], "left").where(same).groupBy("id", "item").agg(
         F.min(F.coalesce("reworded", F.lit(False))).alias("reworded"))
-    return found.join(held, ["id", "item"]).select(
+    brief = question.join(keys, "item", "left_anti")
+    whole = whole_copies(texts, brief, work).select("id", "item", "n_windows", F.lit(1.0).alias("share"), F.lit(False).alias("reworded"))
+    return found.join(held, ["id", "item"]).select("id", "item", "n_windows", "share", "reworded").unionByName(whole).select(
         F.col("id").alias(id_col), F.col("item").alias(item_col), "n_windows", "share", "reworded")

@@ -153,6 +153,15 @@ def test_benchmark_text_beside_variants(spark):
     assert found == {0: False, 1: False, 2: False, 4: True, 5: False}
 
 
+def test_benchmark_questions_without_a_window(spark):
+    items = ["What is 12.5 + 7?", "Who wrote Faust", "12 + 5 = 17, 17 + 8 = 25, 25 + 9 = 34, 34 + 1 = 35", "今天是星期几？", "why", "?!"]
+    texts = ["Then: WHAT IS 12.5 + 7? Nobody knew.", "What is 12.5 - 7? What is 125 + 7?", f"so {items[2]}.", items[2].replace("34", "43"),
+             "他问我今天是星期几，我不知道", "who wrote it, and who wrote Faust", "who wrote the Faust", "that is why", None, "", "?!"]
+    found = decontaminate.contaminated(_docs(spark, texts), spark.createDataFrame(list(enumerate(items)), "item_id int, text string"))
+    assert sorted((r.doc_id, r.item_id, r.share, r.reworded) for r in found.collect()) == [
+        (0, 0, 1.0, False), (2, 2, 1.0, False), (4, 3, 1.0, False), (5, 1, 1.0, False), (7, 4, 1.0, False)]
+
+
 def test_personal_data(spark):
     texts = [None, "", "é ana.b@mail.example.org x@y.z, 10.0.0.255 10.0.0.256 1.2.3.4.5.6.7.8",
              "card 4111 1111-1111 1111 or 4111111111111112 call +1 (555) 010-0199 +12", "a@b.c+d@e.f", "9" * 4000, "@" * 50]

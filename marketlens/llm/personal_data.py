@@ -3,11 +3,12 @@
 Four formats are matched everywhere: e-mail addresses, IP addresses, card numbers and
 international phone numbers. These seeds then teach contexts. A context is the pair of
 words before a match; wherever the same words stand before another token with digits, such
-as a local phone number or an account code, that token is a candidate. Contexts and tokens
-form a graph that is scored in rounds: a context is worth the mean score of its distinct
-tokens, a token the best of its contexts, seeds always one. Candidates in the contexts
-that end up trusted are reported as kind ``id``. Only built-in functions are used, and only
-hashes of the values leave the text.
+as a local phone number or an account code, that token is a candidate. A context is trusted
+when at least three distinct known values stand in it and they are at least a hundredth of
+its tokens, which general phrases such as "in the" do not reach. All tokens of a trusted
+context are known from then on and support further contexts, until no new one is trusted.
+Candidates in trusted contexts are reported as kind ``id``. Only built-in functions are
+used, and only hashes of the values leave the text.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from .workspace import Workspace
 
 KINDS = ("email", "ip", "card", "phone", "id")
-ROUNDS, TRUSTED, SEEDS = 3, 0.7, 3
+SUPPORT, SHARE = 3, 0.01
 
 # Possessive quantifiers give the same matches as plain ones here, without backtracking.
 _LOCAL = "A-Za-z0-9._%+-"
@@ -40,22 +41,28 @@ def matches(text: Column, pattern: str) -> Column:
     between = F.split(text, pattern, -1)
     pairs = F.arrays_zip(F.slice(between, 1, F.size(found)).alias("gap"), found.alias("value"))
     empty = F.array().cast("array<struct<start:long,end:long,value:string,before:string>>")
-    start = F.struct(F.lit(0).cast("long").alias("at"), empty.alias("out"))
+    start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("tail"), empty.alias("out"))
 
     def step(state: Column, pair: Column) -> Column:
         begin = state["at"] + F.char_length(pair["gap"])
         end = begin + F.char_length(pair["value"])
-        return F.struct(end.alias("at"), F.array_append(state["out"], F.struct(
-            begin.alias("start"), end.alias("end"), pair["value"].alias("value"),
-            F.right(pair["gap"], F.lit(80)).alias("before"))).alias("out"))
+        before = F.right(F.concat(state["tail"], F.right(pair["gap"], F.lit(80))), F.lit(80))
+        return F.struct(end.alias("at"), F.right(F.concat(before, pair["value"]), F.lit(80)).alias("tail"),
+                        F.array_append(state["out"], F.struct(
+                            begin.alias("start"), end.alias("end"), pair["value"].alias("value"), before.alias("before"))).alias("out"))
 
     return F.aggregate(pairs, start, step, lambda s: s["out"])
 
 
 def _context(before: Column) -> Column:
-    """Hash of the two words that end ``before``; null where there are not two."""
+    """Hash of the two words that end ``before``; null where there are not two.
+
+    Digits count as alike and so do e-mail addresses, so that a word after one identifier is
+    the same context after another.
+    """
     both = F.regexp_extract(F.lower(before), r"([^\s]+)\s+([^\s]+)\s*$", 0)
-    return F.when(both != "", F.xxhash64(F.regexp_replace(both, r"\s+", " ")))
+    alike = F.regexp_replace(F.regexp_replace(both, r"\s+", " "), "[^ ]+@[^ ]+", "@")
+    return F.when(both != "", F.xxhash64(F.translate(alike, "123456789", "000000000")))
 
 
 def _spans(text: Column) -> Column:
@@ -81,14 +88,17 @@ def _spans(text: Column) -> Column:
 def trusted_contexts(edges: DataFrame, work: Workspace) -> DataFrame:
     """Contexts to trust, from rows (context, value, seed)."""
     graph = work.keep(edges.groupBy("context", "value").agg(F.max("seed").alias("seed")))
-    tokens = graph.groupBy("value").agg(F.max("seed").cast("double").alias("score"))
-    for _ in range(ROUNDS):
-        contexts = (graph.join(tokens, "value").groupBy("context")
-                    .agg((F.sum("score") / (F.count("*") + 1)).alias("worth"), F.sum("seed").alias("seeds")))
-        contexts = work.keep(contexts)
-        tokens = graph.join(contexts, "context").groupBy("value").agg(
-            F.greatest(F.max("seed").cast("double"), F.max("worth")).alias("score"))
-    return contexts.where((F.col("worth") >= TRUSTED) & (F.col("seeds") >= SEEDS)).select("context")
+    known = work.keep(graph.where("seed = 1").select("value").distinct())
+    trusted = work.keep(graph.select("context").limit(0))
+    while True:
+        support = graph.join(work.broadcast(known).withColumn("known", F.lit(1)), "value", "left").groupBy("context").agg(
+            F.count("known").alias("known"), F.count("*").alias("tokens"))
+        now = work.keep(support.where((F.col("known") >= SUPPORT) & (F.col("known") >= SHARE * F.col("tokens"))).select("context")
+                        .unionByName(trusted).distinct())
+        if now.count() == trusted.count():
+            return now
+        trusted = now
+        known = work.keep(graph.join(work.broadcast(trusted), "context", "left_semi").select("value").unionByName(known).distinct())
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

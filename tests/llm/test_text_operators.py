@@ -175,6 +175,19 @@ def test_personal_data(spark):
     assert not any(pairs[i] for i in (0, 1, 5, 6))
 
 
+def test_identifiers_found_by_discovered_ones(spark):
+    """All numbers and codes are made up for the test."""
+    texts = [f"please call +44 20 7946 {i:04d} now" for i in range(20)] + [f"please call 7946-{i:04d} now" for i in range(60)]
+    texts += [f"her direct line 7946-{i:04d} is open" for i in range(3)] + ["her direct line 8000-1234 is open", "the spare part 8000-9999 is here"]
+    texts += [f"please call 7946-{i:04d} or 555-{i:04d}" for i in range(3)] + [f"his old number 555-{i:04d}" for i in range(3)]
+    texts += ["please call 7946-0001 or 777-1234"]
+    found = {r.doc_id: r.spans for r in personal_data.find_personal_data(_docs(spark, texts + [
+        f"write to 7946-{i:04d} or +44 20 7946 {i:04d}" for i in range(4)])).collect()}
+    ids = {i: [texts[i][s.start:s.end] for s in found[i] if s.kind == 4] for i in range(len(texts))}
+    assert all(len(ids[i]) == 1 for i in range(20, 84)) and ids[84] == []
+    assert ids[85] == ["7946-0000", "555-0000"] and ids[88] == ["555-0000"] and ids[91] == ["7946-0001", "777-1234"]
+
+
 def test_web_archives(spark):
     big = "<p>" + "x" * 1200
     pages = [(1, "http://a", big), (2, "http://b\n", None), (3, "http://c", big), (4, None, "é"), (5, "http://e", "é"), (None, "u", big)]

@@ -49,8 +49,8 @@ def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token pieces of every document, placed in sequences of 1024 tokens."""
-    return packing.pack_documents(docs, queries.vocabulary("byte_bpe_50k.json"), with_ids=False)
+    """Token ids of every document in pieces, placed in sequences of 1024 tokens."""
+    return packing.pack_documents(docs, queries.vocabulary("byte_bpe_50k.json"))
 
 
 STAGES = [

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ..sources.store import new_run_dir
 from . import decontaminate, lines, near_text, near_vectors, packing, personal_data, quality, repeats, token_counts, warc
+from .workspace import Workspace
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -32,8 +33,9 @@ def documents_without_shared_lines(spark: SparkSession, sf_dir: str) -> DataFram
 
 
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Where each piece of each document lies in training sequences of 1024 tokens."""
-    return packing.pack_documents(_table(spark, sf_dir, "documents"), vocabulary("byte_bpe_50k.json"), with_ids=False)
+    """Write training sequences of 1024 tokens and report where each piece of each document lies in them."""
+    packed = packing.pack_documents(_table(spark, sf_dir, "documents"), vocabulary("byte_bpe_50k.json"))
+    return Workspace(spark, "packed-documents").keep(packed).drop("ids")
 
 
 def good_documents(labels: DataFrame) -> DataFrame:

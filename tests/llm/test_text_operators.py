@@ -12,6 +12,7 @@ import zlib
 
 import pytest
 
+import corpus_pipeline
 from marketlens.llm import decontaminate, lines, near_text, packing, personal_data, quality, repeats, warc
 from marketlens.sources.store import new_run_dir
 
@@ -126,6 +127,12 @@ def test_packing(spark):
     assert sum(sum(r.length for r in own) <= 32 for own in used.values()) <= 1  # any two of those would fit in one
 
 
+def test_packed_sequences_hold_the_tokens(spark):
+    pytest.importorskip("tokenizers")
+    rows = corpus_pipeline.pack_sequences(spark, _docs(spark, ["one two three", "word " * 1500]), "").collect()
+    assert len(rows) == 3 and all(len(r.ids) == r.length for r in rows)
+
+
 def test_best_fit_takes_the_tightest_sequence():
     assert packing.best_fit([7, 6, 4, 3, 2], 10) == ([0, 1, 1, 0, 2], [0, 0, 6, 7, 0])
 

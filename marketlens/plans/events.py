@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.ids import VECTOR_NAMESPACE, uuid5
 from ..operators import events as E
-from ..operators.topics import publish_frame
+from ..operators.topics import publish_frame, published_events
 from ..sources import eventlog, store
 from ..sources.tables import Tables
 from ..streaming.sources import publish
@@ -89,11 +89,11 @@ def event_log_summary(spark: SparkSession, tables_dir: str, as_of=E.DEFAULT_AS_O
 
 
 def topic_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Publish every logged event to its topic, one folder per topic; return the published messages."""
+    """Publish every logged event to its topic, one folder per topic; return what the topics then hold."""
     out_dir, _ = write_event_log(spark, tables_dir)
     messages = publish_frame(eventlog.read_raw_lines(spark, f"{out_dir}/log"))
     publish(messages, f"{out_dir}/topics")
-    return spark.read.schema(messages.schema).parquet(f"{out_dir}/topics").select(*messages.columns)
+    return published_events(spark.read.schema(messages.schema).parquet(f"{out_dir}/topics"))
 
 
 def seller_node_keys(spark: SparkSession, tables_dir: str, granularity: str = "state_city") -> DataFrame:

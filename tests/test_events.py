@@ -84,13 +84,17 @@ def test_second_build_becomes_current(spark, shop, tmp_path):
     assert eventlog.scan_log(spark, f"{current}/log").select("node_key").distinct().count() == 3
 
 
-def test_published_values_round_trip(spark, shop, tmp_path):
-    out, ev = jobs.write_event_log(spark, shop, str(tmp_path / "log2"))
-    msgs = T.publish_frame(eventlog.read_raw_lines(spark, f"{out}/log")).collect()
-    assert {m.topic for m in msgs} == {"order_events", "review_created"}
-    by_id = {r.event_id: json.loads(r.line)["value"] for r in ev.withColumn("line", E.log_line()).collect()}
-    for m in msgs:
-        assert json.loads(m.value_json) == by_id[m.event_id]
+def test_topics_hold_every_logged_event_once(spark, shop):
+    logged = {r.event_id: json.loads(r.line)["value"]
+              for r in jobs.derive_events(spark, shop).withColumn("line", E.log_line()).collect()}
+    sent = jobs.topic_publish(spark, shop).collect()
+    assert len(sent) == len(logged) == 7
+    assert {m.event_id: json.loads(m.value_json) for m in sent} == logged
+    assert Counter((m.topic, m.event_type) for m in sent) == {
+        ("order_events", "order_item"): 5, ("review_created", "review_created"): 2}
+    assert {m.key for m in sent if m.topic == "review_created"} == {"north", "hill"}
+    late = next(json.loads(m.value_json)["payload"] for m in sent if '"late"' in m.value_json)
+    assert late["review_comment_message"] is None and "review_comment_title" in late
 
 
 def test_time_fallbacks_and_unknown_sellers(spark, tmp_path):

@@ -16,10 +16,8 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
-from pyspark.sql.types import StringType
+from pyspark.sql.types import DoubleType, StringType
 
 from .textarrays import mix, prefix_hashes, runs, span_hashes, text_buffers
 
@@ -69,7 +67,7 @@ def _fingerprint(phrases: set[int]) -> str:
     hashes = mix(np.fromiter(phrases, np.uint64, len(phrases))) >> np.uint64(64 - 4 * DIGITS)
     if len(hashes) > 2 * KEPT:
         hashes = np.partition(hashes, 2 * KEPT)[:2 * KEPT]
-    return "".join(f"{h:0{DIGITS}x}" for h in np.unique(hashes)[:KEPT].tolist())
+    return np.unique(hashes)[:KEPT].astype(">u8").view(np.uint8).reshape(-1, 8)[:, 8 - DIGITS // 2:].tobytes().hex()
 
 
 @arrow_udf(StringType())
@@ -86,9 +84,17 @@ def phrase_fingerprint(texts: pa.Array) -> pa.Array:
     return pa.array(out, pa.string())
 
 
-def likeness(a: Column, b: Column) -> Column:
+@arrow_udf(DoubleType())
+def likeness(left: pa.Array, right: pa.Array) -> pa.Array:
     """Estimated share, from 0 to 1, of the phrases of two documents that both have; 1 for two empty fingerprints."""
-    hashes = lambda f: F.filter(F.split(f, f"(?<=\\G.{{{DIGITS}}})"), lambda h: h != "")
-    least = F.slice(F.array_sort(F.array_union(hashes(a), hashes(b))), 1, KEPT)
-    both = F.array_intersect(F.array_intersect(least, hashes(a)), hashes(b))
-    return F.when(a == b, F.lit(1.0)).otherwise(F.size(both) / F.size(least))
+    out = []
+    for a, b in zip(left.cast(pa.binary()).to_pylist(), right.cast(pa.binary()).to_pylist()):
+        if a == b:
+            out.append(None if a is None else 1.0)
+            continue
+        merged = np.sort(np.frombuffer((a or b"") + (b or b""), f"S{DIGITS}"))
+        fresh = np.append(True, merged[1:] != merged[:-1])
+        number = np.cumsum(fresh)
+        least = min(int(number[-1]), KEPT)
+        out.append(np.count_nonzero(~fresh & (number <= least)) / least)
+    return pa.array(out, pa.float64())

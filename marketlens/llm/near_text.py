@@ -35,6 +35,7 @@ from .workspace import Workspace, parts
 BANDS, ROWS = 32, 5
 LOG_BASE = np.log(1.001)
 BLOCK_ROWS, BLOCK_SHINGLES = 2048, 8_000_000
+STRIP_ROWS, RUN_SHINGLES = 64, 1 << 18  # compared, and sketched, at once
 _HASHES = odd_multipliers(BANDS * ROWS, 3)
 _BAND_FACTORS = odd_multipliers(ROWS, 4)
 
@@ -88,8 +89,20 @@ def _set_batches(width: int):
     return full_sets
 
 
-def _likely(a: np.ndarray, b: np.ndarray, na: np.ndarray, nb: np.ndarray, cutoff: float) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs whose most likely similarity is at least ``cutoff``.
+def sketches(sets: list[np.ndarray]) -> np.ndarray:
+    """Registers of all ``sets``, taken in runs so that no second copy of them is made."""
+    out, run, size = [], [], 0
+    for i, own in enumerate(sets):
+        run.append(own)
+        size += len(own)
+        if size >= RUN_SHINGLES or i == len(sets) - 1:
+            out.append(registers(np.concatenate(run), np.concatenate([[0], np.cumsum([len(s) for s in run])[:-1]])))
+            run, size = [], 0
+    return np.concatenate(out)
+
+
+def _likely(a: np.ndarray, b: np.ndarray, na: np.ndarray, nb: np.ndarray, cutoff: float) -> np.ndarray:
+    """For each row of ``a`` and of ``b``, whether their most likely similarity is at least ``cutoff``.
 
     With shares u and v of the two set sizes, a register is larger in a set with
     probability u - vJ or v - uJ and equal with probability J. The likelihood has one
@@ -97,53 +110,47 @@ def _likely(a: np.ndarray, b: np.ndarray, na: np.ndarray, nb: np.ndarray, cutoff
     """
     more = np.zeros((len(a), len(b)), np.int16)
     less = np.zeros_like(more)
-    for x, y in zip(np.ascontiguousarray(a.T), np.ascontiguousarray(b.T)):
-        more += x[:, None] > y[None, :]
-        less += x[:, None] < y[None, :]
-    u = na[:, None] / (na[:, None] + nb[None, :])
+    for x, y in zip(a.T, b.T):
+        more += x[:, None] > y
+        less += x[:, None] < y
+    u = na[:, None] / (na[:, None] + nb)
     only_a, only_b = u - (1 - u) * cutoff, (1 - u) - u * cutoff
-    possible = (only_a > 0) & (only_b > 0)
     with np.errstate(divide="ignore", invalid="ignore"):
         slope = (len(_HASHES) - more - less) / cutoff - more * (1 - u) / only_a - less * u / only_b
-    return np.nonzero(possible & (slope >= 0))
-
+    return (only_a > 0) & (only_b > 0) & (slope >= 0)
 
-class _Forest:
-    def __init__(self, n: int):
-        self.up = list(range(n))
 
-    def root(self, x: int) -> int:
-        while self.up[x] != x:
-            self.up[x] = self.up[self.up[x]]
-            x = self.up[x]
-        return x
+def _similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    if 100 * min(len(a), len(b)) < percent * max(len(a), len(b)):
+        return False
+    both = np.concatenate([a, b])
+    both.sort()
+    shared = int(np.count_nonzero(both[1:] == both[:-1]))
+    return 100 * shared >= percent * (len(both) - shared)
 
 
 def confirm(sets: list[np.ndarray], sketch: np.ndarray, left: np.ndarray, right: np.ndarray,
-            percent: int) -> _Forest:
-    """Trees that connect all similar documents of ``left`` with those of ``right``.
+            percent: int) -> np.ndarray:
+    """For every set, the first set of its group, when all similar sets of ``left`` and ``right`` are linked.
 
-    Every likely pair is compared on the full sets unless earlier links connect it.
+    Likely pairs are compared on the full sets, unless earlier links connect them. They are
+    found for a few rows of ``left`` at a time: a group of thousands of copies has millions of pairs, but
+    its members are connected after the first rows.
     """
     size = np.array([len(s) for s in sets], float)
-    forest = _Forest(len(sets))
-    cutoff = percent / 100 - 4.5 * (percent / 100 * (1 - percent / 100) / len(_HASHES)) ** 0.5
-    x, y = _likely(sketch[left], sketch[right], size[left], size[right], max(cutoff, 0.01))
-    x, y = left[x], right[y]
-    once = x < y if left is right else slice(None)
-    for a, b in zip(x[once].tolist(), y[once].tolist()):
-        ra, rb = forest.root(a), forest.root(b)
-        if ra == rb:
-            continue
-        na, nb = len(sets[a]), len(sets[b])
-        if 100 * min(na, nb) < percent * max(na, nb):
-            continue
-        both = np.concatenate([sets[a], sets[b]])
-        both.sort()
-        shared = int(np.count_nonzero(both[1:] == both[:-1]))
-        if 100 * shared >= percent * (na + nb - shared):
-            forest.up[ra] = rb
-    return forest
+    group = np.arange(len(sets))
+    cutoff = max(percent / 100 - 4.5 * (percent / 100 * (1 - percent / 100) / len(_HASHES)) ** 0.5, 0.01)
+    other = np.ascontiguousarray(sketch[right].T).T
+    for at in range(0, len(left), STRIP_ROWS):
+        strip = left[at:at + STRIP_ROWS]
+        likely = _likely(sketch[strip], other, size[strip], size[right], cutoff)
+        for a, row in zip(strip.tolist(), likely):
+            open_ = right[row & (group[right] != group[a])]
+            for b in (open_[open_ > a] if left is right else open_).tolist():
+                if group[a] != group[b] and _similar(sets[a], sets[b], percent):
+                    first, last = sorted((group[a], group[b]))
+                    group[group == last] = first
+    return group
 
 
 _LINKS = pa.schema([("id", pa.int64()), ("component", pa.int64()), ("whole", pa.bool_())])
@@ -153,15 +160,12 @@ def _confirm_batches(percent: int):
     def linked(rows: list[tuple], found: list[tuple]) -> None:
         _, i, j, _, _, _, blocks = rows[0]
         sets = [np.frombuffer(r[5], np.uint64) for r in rows]
-        starts = np.concatenate([[0], np.cumsum([len(s) for s in sets])[:-1]])
-        sketch = registers(np.concatenate(sets), starts)
         block = np.array([r[4] for r in rows])
         left = np.flatnonzero(block == i)
         right = left if i == j else np.flatnonzero(block == j)
-        forest = confirm(sets, sketch, left, right, percent)
-        least: dict[int, int] = {}
-        for x, row in enumerate(rows):  # rows come by id, so the first of a tree is its smallest
-            found.append((row[3], least.setdefault(forest.root(x), row[3]), blocks == 1))
+        group = confirm(sets, sketches(sets), left, right, percent)
+        for row, first in zip(rows, group.tolist()):  # rows come by id, so the first of a group has its smallest
+            found.append((row[3], rows[first][3], blocks == 1))
 
     def confirm_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows: list[tuple] = []

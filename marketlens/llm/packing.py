@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from .workspace import Workspace
 
 PIECES_PER_TASK = 20_000
+HELD_TOKENS = 1 << 20  # of whole documents, before their pieces are handed on
 
 # Characters that the two libraries below class alike in every version.
 _PLAIN = re.compile("[\t\n\r\x20-\x7e\xa1-ɏ]*")
@@ -76,10 +77,14 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id:
     schema = pa.schema([(id_col, pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()),
                         ("ids_crc32", pa.int64())] + [("ids", pa.list_(pa.int32()))] * with_ids)
 
+    def batch_of(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(zip(*rows), schema)], schema=schema)
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = _tokenizer(tokenizer).ids
         for batch in batches:
             rows: list[tuple] = []
+            held = 0
             for key, text in zip(batch["id"].to_pylist(), batch["text"]):
                 ids = np.array(encode(text.as_py() or "") + [end_id], "<u4")
                 starts = [0, *range(len(ids) % capacity or capacity, len(ids), capacity)]
@@ -87,9 +92,12 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id:
                     own = ids[start:end]
                     rows.append((key, piece, start, len(own), zlib.crc32(own.tobytes()))
                                 + (own.astype(np.int32),) * with_ids)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(list(x), f.type) for x, f in zip(zip(*rows), schema)] if rows
-                else [pa.array([], f.type) for f in schema], schema=schema)
+                held += len(ids)
+                if held > HELD_TOKENS:
+                    yield batch_of(rows)
+                    rows, held = [], 0
+            if rows:
+                yield batch_of(rows)
 
     kinds = f"{id_col} long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids
     return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInArrow(cut, kinds)

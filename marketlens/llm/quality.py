@@ -3,17 +3,17 @@
 The text view sees words that tell the classes apart and the text's shape (shares of capitals,
 digits, symbols and repeated words, word length). The metadata view sees the other columns:
 language, source, length. Both start from labelled documents. In each round either view
-labels the unlabelled documents it is sure of, and these join the other view's training
+scores all unlabelled documents, and those it is sure of join the other view's training
 set. Each view's score is then calibrated on labelled documents kept aside, and a last small
 model on the same documents weighs the two. Scoring covers every document.
 
-Fitting uses at most ``LABELLED`` labelled and ``POOL`` unlabelled documents, those with the
-smallest hash of their id, whatever the size of the corpus.
+The models are fitted on the driver, on at most ``LABELLED`` labelled documents and ``TAUGHT`` of
+those that the other view is sure of: the ones with the smallest hash of their id.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -22,8 +22,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .textarrays import mix, runs, text_buffers, word_hashes
+from .workspace import Workspace
 
-LABELLED, POOL = 12_000, 8_000
+LABELLED, TAUGHT = 12_000, 8_000
 ROUNDS, SURE = 3, 0.98
 WORD_BITS, MAX_WORDS = 18, 400
 CODE_BUCKETS = 64
@@ -87,13 +88,16 @@ class Logistic:
     weights: np.ndarray = field(default_factory=lambda: np.zeros(1))
 
     def fit(self, x: np.ndarray, y: np.ndarray) -> Logistic:
-        x = np.concatenate([x, np.ones((len(x), 1))], axis=1)
-        self.weights, penalty = np.zeros(x.shape[1]), np.full(x.shape[1], self.ridge)
+        self.weights, penalty = np.zeros(x.shape[1] + 1), np.full(x.shape[1] + 1, self.ridge)
         penalty[-1] = 1e-6
         for _ in range(25):
-            p = 1 / (1 + np.exp(-np.clip(x @ self.weights, -30, 30)))
-            slope = x.T @ (y - p) - penalty * self.weights
-            step = np.linalg.solve((x * (p * (1 - p) + 1e-9)[:, None]).T @ x + np.diag(penalty), slope)
+            slope, curve = -penalty * self.weights, np.diag(penalty)
+            for at in range(0, len(x), 1024):  # bounds the copies in double precision
+                part = np.append(x[at:at + 1024], np.ones((len(x[at:at + 1024]), 1)), axis=1).astype(float)
+                p = 1 / (1 + np.exp(-np.clip(part @ self.weights, -30, 30)))
+                slope += part.T @ (y[at:at + 1024] - p)
+                curve += (part * (p * (1 - p) + 1e-9)[:, None]).T @ part
+            step = np.linalg.solve(curve, slope)
             self.weights += step * min(1.0, 5 / max(np.abs(step).max(), 1e-12))
             if np.abs(step).max() < 1e-4:
                 break
@@ -145,71 +149,106 @@ def presence(chosen: np.ndarray, rows: int, row: np.ndarray, bucket: np.ndarray)
     return out
 
 
-def co_train(shape: np.ndarray, words: list[np.ndarray], meta: np.ndarray, label: np.ndarray) -> Classifier | None:
-    """Fit on rows with ``label`` 0 or 1 (-1: unlabelled); None without enough of both classes."""
-    known = np.flatnonzero(label >= 0)
-    aside, seeds, pool = known[::5], np.setdiff1d(known, known[::5]), np.flatnonzero(label < 0)
+View = tuple[np.ndarray, np.ndarray, np.ndarray]  # text features, metadata features, label of some documents
+
+
+def co_train(chosen: np.ndarray, known: View, sure_of: Callable[[int, Logistic, Logistic], View]) -> Classifier | None:
+    """Fit on ``known`` documents and what the views teach each other; None without enough of both classes.
+
+    ``sure_of(view, model, calibration)`` returns unlabelled documents that view 0 (text) or 1
+    (metadata) is sure of, with its verdict.
+    """
+    label = known[2]
+    aside, seeds = np.arange(0, len(label), 5), np.flatnonzero(np.arange(len(label)) % 5)
     if any(len(np.unique(label[s])) < 2 for s in (aside, seeds)):
         return None
-    chosen = telling_words([words[i] for i in seeds], label[seeds])
-    row = np.repeat(np.arange(len(words)), [len(w) for w in words])
-    content = np.concatenate([shape, presence(chosen, len(words), row, np.concatenate(words))], axis=1)
-    views, extra = (content, meta), [np.zeros(0, np.int64), np.zeros(0, np.int64)]
-    labels = [label.astype(float), label.astype(float)]
+    taught: list[View | None] = [None, None]
     for turn in range(ROUNDS + 1):
         models, calibrations = [], []
-        for view, more, own in zip(views, extra, labels):
-            used = np.concatenate([seeds, more])
-            models.append(Logistic().fit(view[used], own[used]))
-            calibrations.append(Logistic(0.01).fit(models[-1].score(view[aside])[:, None], label[aside]))
-        if turn == ROUNDS or not len(pool):
-            break
-        for i, other in ((0, 1), (1, 0)):
-            p = 1 / (1 + np.exp(-calibrations[i].score(models[i].score(views[i][pool])[:, None])))
-            sure = (p >= SURE) | (p <= 1 - SURE)
-            extra[other] = pool[sure]
-            labels[other][pool[sure]] = p[sure] >= 0.5
-    scores = np.stack([c.score(m.score(v[aside])[:, None]) for c, m, v in zip(calibrations, models, views)], axis=1)
+        for i, more in enumerate(taught):
+            x, y = known[i][seeds], label[seeds]
+            if more is not None:
+                x, y = np.concatenate([x, more[i]]), np.concatenate([y, more[2]])
+            models.append(Logistic().fit(x, y))
+            calibrations.append(Logistic(0.01).fit(models[-1].score(known[i][aside])[:, None], label[aside]))
+        if turn < ROUNDS:
+            taught = [sure_of(i, models[i], calibrations[i]) for i in (1, 0)]
+    scores = np.stack([c.score(m.score(known[i][aside])[:, None])
+                       for i, (c, m) in enumerate(zip(calibrations, models))], axis=1)
     return Classifier(chosen, models[0], models[1], tuple(calibrations), Logistic(0.1).fit(scores, label[aside]))
 
 
-def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-        metadata: tuple[str, ...] = ("lang", "source", "n_chars"), label_col: str = "good") -> Classifier | None:
-    """Train on samples of labelled and unlabelled ``docs``; ``labels`` has id_col and a boolean.
-
-    Where an id is labelled several times, one false makes it false.
-    """
-    known = (labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull())
-             .groupBy(F.col(id_col).alias("id")).agg(F.min(F.col(label_col).cast("int")).alias("label")))
-    keys = docs.select(F.col(id_col).alias("id")).where("id is not null")
-    order = F.xxhash64("id")
-    labelled = known.orderBy(order, "id").limit(LABELLED)
-    pool = keys.orderBy(order, "id").limit(LABELLED + POOL).join(known, "id", "left_anti").orderBy(order, "id").limit(POOL)
-    sample = labelled.unionByName(pool.select("id", F.lit(-1).alias("label")))
-
+def _features(docs: DataFrame, metadata: tuple[str, ...], chosen: np.ndarray | None = None) -> DataFrame:
+    """``docs`` (id, label, text, metadata) with the text's shape and its words, or those ``chosen``, in its place."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = text_buffers(batch["text"])
-            meta = metadata_features([batch[f"m{i}"] for i in range(len(metadata))])
             for start, end, part, at in runs(data, offsets):
                 shape, row, bucket = text_features(part, at)
+                if chosen is not None:
+                    told = np.isin(bucket, chosen)
+                    row, bucket = row[told], bucket[told]
                 first = np.searchsorted(row, np.arange(end - start + 1)).astype(np.int32)
-                lists = [pa.array(list(x), pa.list_(pa.float32())) for x in (shape, meta[start:end])]
                 yield pa.RecordBatch.from_arrays(
-                    [batch["id"].slice(start, end - start), batch["label"].slice(start, end - start), *lists,
+                    [*(batch[c].slice(start, end - start) for c in kept), pa.array(list(shape), pa.list_(pa.float32())),
                      pa.ListArray.from_arrays(pa.array(first), pa.array(bucket.astype(np.int32)))],
-                    ["id", "label", "shape", "meta", "words"])
-
-    kind = docs.schema[id_col].dataType.simpleString()
-    rows = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
-                        *[F.col(c).alias(f"m{i}") for i, c in enumerate(metadata)])
-            .join(F.broadcast(sample), "id")  # at most LABELLED + POOL ids
-            .mapInArrow(read, f"id {kind}, label int, shape array<float>, meta array<float>, words array<int>")
-            .toArrow().sort_by("id").combine_chunks())
-    if not len(rows):
+                    [*kept, "shape", "words"])
+
+    kept = ["id", "label", *metadata]
+    fields = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in kept)
+    return docs.select(*kept, "text").mapInArrow(read, f"{fields}, shape array<float>, words array<int>")
+
+
+def _view(rows: pa.Table | pa.RecordBatch, metadata: tuple[str, ...], chosen: np.ndarray, view: int) -> np.ndarray:
+    """Features of stored rows as view 0 (text) or 1 (metadata) takes them."""
+    if view:
+        return metadata_features([rows[c] for c in metadata])
+    words = rows["words"]
+    row = np.repeat(np.arange(len(words)), np.diff(words.offsets.to_numpy()))
+    shape = rows["shape"].flatten().to_numpy().reshape(len(words), -1)
+    return np.concatenate([shape, presence(chosen, len(words), row, words.flatten().to_numpy())], axis=1)
+
+
+def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+        metadata: tuple[str, ...] = ("lang", "source", "n_chars"), label_col: str = "good") -> Classifier | None:
+    """Train on labelled ``docs`` and all others; ``labels`` has id_col and a boolean.
+
+    Where an id is labelled several times, one false makes it false.
+    """
+    known = (labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull())
+             .groupBy(F.col(id_col).alias("id")).agg(F.min(F.col(label_col).cast("int")).alias("label")))
+    order, names = F.xxhash64("id"), tuple(f"m{i}" for i in range(len(metadata)))
+    rows = docs.where(F.col(id_col).isNotNull()).select(
+        F.col(id_col).alias("id"), F.col(text_col).alias("text"), *[F.col(c).alias(n) for c, n in zip(metadata, names)])
+
+    def fetched(frame: DataFrame) -> pa.RecordBatch | None:
+        table = frame.toArrow().sort_by("id").combine_chunks()
+        return table.to_batches()[0] if len(table) else None
+
+    labelled = fetched(_features(rows.join(F.broadcast(known.orderBy(order, "id").limit(LABELLED)), "id"), names))
+    if labelled is None:
         return None
-    table = [np.stack(rows[c].to_numpy()) for c in ("shape", "meta")]
-    return co_train(table[0], list(rows["words"].to_numpy()), table[1], rows["label"].to_numpy())
+    label = labelled["label"].to_numpy().astype(float)
+    seeds = np.flatnonzero(np.arange(len(label)) % 5)
+    words = labelled["words"].to_numpy(zero_copy_only=False)
+    chosen = telling_words([words[i] for i in seeds], label[seeds])
+    work = Workspace(docs.sparkSession, "quality")
+    others = work.keep(_features(rows.withColumn("label", F.lit(-1)), names, chosen).join(known, "id", "left_anti"))
+
+    def sure_of(view: int, model: Logistic, calibration: Logistic) -> View:
+        def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                p = 1 / (1 + np.exp(-calibration.score(model.score(_view(batch, names, chosen, view))[:, None])))
+                verdict = batch.set_column(1, "label", pa.array((p >= 0.5).astype(np.int32)))
+                yield verdict.filter(pa.array((p >= SURE) | (p <= 1 - SURE)))
+
+        sure = fetched(others.mapInArrow(judge, others.schema).orderBy(order, "id").limit(TAUGHT))
+        if sure is None:
+            return tuple(v[:0] for v in views)
+        return (*(_view(sure, names, chosen, i) for i in (0, 1)), sure["label"].to_numpy().astype(float))
+
+    views = (*(_view(labelled, names, chosen, i) for i in (0, 1)), label)
+    return co_train(chosen, views, sure_of)
 
 
 def score(docs: DataFrame, model: Classifier | None, id_col: str = "doc_id", text_col: str = "text",

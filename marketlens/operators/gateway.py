@@ -38,9 +38,8 @@ def distinct_calls(calls: DataFrame) -> DataFrame:
 
 def attribute_keys(calls: DataFrame, keys: DataFrame) -> DataFrame:
     """Adds outcome (ok, missing, invalid) and api_key_id of the matching active key."""
-    active = keys.where(F.col("is_active")).select(
-        F.col("key_hash").alias("_hash"), F.col("id").alias("api_key_id"))
-    # key_hash is unique, so the join adds at most one row per call.
+    # The smallest id stands for a hash that several keys share, so the join adds at most one row per call.
+    active = keys.where(F.col("is_active")).groupBy(F.col("key_hash").alias("_hash")).agg(F.min("id").alias("api_key_id"))
     c = calls.withColumn("_hash", F.when(F.col("presented_key").isNotNull() & (F.col("presented_key") != ""),
                                          sha256_hex(F.col("presented_key"))))
     # Calls without a key stay out of the join, where their NULLs would all meet in one task.

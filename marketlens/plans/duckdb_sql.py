@@ -760,3 +760,55 @@ UNION ALL SELECT 'order_reviews', count(*) FROM first_rows WHERE order_id IN (SE
 
 ALL["csv_export"] = CSV_EXPORT
 ALL["referential_sample"] = REFERENTIAL_SAMPLE
+
+BUNDLE_CANDIDATES = """
+WITH b AS (SELECT DISTINCT order_id, product_id FROM order_lines WHERE product_id IS NOT NULL),
+n AS (SELECT product_id, count(*) AS orders FROM b GROUP BY 1),
+pairs AS (
+    SELECT x.product_id AS product_a, y.product_id AS product_b, count(*) AS orders_both
+    FROM b x JOIN b y ON x.order_id = y.order_id AND x.product_id < y.product_id
+    GROUP BY 1, 2 HAVING count(*) >= 2
+)
+SELECT product_a, product_b, orders_both, na.orders AS orders_a, nb.orders AS orders_b,
+       orders_both::DOUBLE * (SELECT count(DISTINCT order_id) FROM order_lines) / (na.orders::DOUBLE * nb.orders) AS lift
+FROM pairs JOIN n na ON na.product_id = product_a JOIN n nb ON nb.product_id = product_b
+WHERE lift > 1"""
+
+MODEL_COST_REPORT = """
+WITH calls AS (SELECT DISTINCT * FROM model_calls),
+requests AS (SELECT DISTINCT request_id, presented_key FROM gateway_calls),
+teams AS (
+    SELECT request_id, arg_min(team, id) AS team
+    FROM requests JOIN access_keys ON is_active AND key_hash = sha256(presented_key) AND presented_key <> ''
+    GROUP BY 1
+),
+priced AS (
+    SELECT c.*, (
+        SELECT first((coalesce(c.prompt_tokens, 0) * p.prompt_usd_per_million
+                      + coalesce(c.completion_tokens, 0) * p.completion_usd_per_million) ORDER BY p.valid_from DESC)
+        FROM model_prices p WHERE p.model = c.model AND p.valid_from <= c.created_at) AS micro
+    FROM calls c
+)
+SELECT CAST(created_at AS DATE) AS usage_date, team, model, count(*) AS calls,
+       count(*) FILTER (micro IS NULL) AS unpriced_calls,
+       CAST(sum(coalesce(prompt_tokens, 0)) AS BIGINT) AS prompt_tokens,
+       CAST(sum(coalesce(completion_tokens, 0)) AS BIGINT) AS completion_tokens,
+       CAST(coalesce(sum(CAST(floor(micro + 0.5) AS DECIMAL(28,0))), 0) * 0.000001 AS DECIMAL(28,6)) AS cost_usd
+FROM priced LEFT JOIN teams USING (request_id) GROUP BY 1, 2, 3"""
+
+_AUDITED = [("order_lines", "order_id", "shop_orders", "order_id"), ("order_payments", "order_id", "shop_orders", "order_id"),
+            ("order_reviews", "order_id", "shop_orders", "order_id"), ("order_lines", "product_id", "shop_products", "product_id"),
+            ("order_lines", "seller_id", "shop_sellers", "seller_id"), ("shop_orders", "customer_id", "shop_customers", "customer_id")]
+
+_AUDIT_RULE = """
+SELECT '{table}.{column}' AS rule, count({column}) AS checked, count(*) - count({column}) AS nulls,
+       count(*) FILTER ({bad}) AS violations, count(DISTINCT {column}) FILTER ({bad}) AS bad_values FROM {table}"""
+
+RAW_REFERENCE_AUDIT = "UNION ALL".join(
+    [_AUDIT_RULE.format(table=t, column=c, bad=f"{c} NOT IN (SELECT {k} FROM {parent} WHERE {k} IS NOT NULL)") + "\n"
+     for t, c, parent, k in _AUDITED]
+    + [_AUDIT_RULE.format(table="order_reviews", column="review_score", bad="review_score NOT BETWEEN 1 AND 5")])
+
+ALL["bundle_candidates"] = BUNDLE_CANDIDATES
+ALL["model_cost_report"] = MODEL_COST_REPORT
+ALL["raw_reference_audit"] = RAW_REFERENCE_AUDIT

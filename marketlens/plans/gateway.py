@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import gateway as G
+from ..operators import model_costs
 from ..sources import store
 from ..sources.tables import Tables
 
@@ -82,3 +83,15 @@ def sql_log_screen(spark: SparkSession, tables_dir: str) -> DataFrame:
 def insert_if_absent(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return G.register_unknown_keys(t("access_keys"), t("gateway_calls"))
+
+
+def model_cost_report(spark: SparkSession, tables_dir: str, log_path: str | None = None) -> DataFrame:
+    """Log every language-model call with its cost, and report tokens and cost per day, team and model.
+
+    The log at ``log_path`` has one row per call; a call that it already holds keeps the cost it had.
+    """
+    t = Tables(spark, tables_dir)
+    path = log_path or store.new_run_dir(spark, "model_call_log")
+    _append_new(spark, model_costs.call_costs(t("model_calls"), t("model_prices")), path, "call_id")
+    keys = t("access_keys")
+    return model_costs.cost_report(spark.read.parquet(path), G.attribute_keys(_calls(spark, tables_dir), keys), keys)

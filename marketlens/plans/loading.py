@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import dedupe, questions, reviews
+from ..operators import audit, dedupe, questions, reviews
 from ..sources import csvio, store
 from ..sources.tables import ORD, RAW_TABLES, Tables
 
@@ -96,3 +96,14 @@ def review_analysis_merge(spark: SparkSession, tables_dir: str, out_dir: str | N
     out_dir = out_dir or store.new_run_dir(spark, "review_analysis")
     merged.write.mode("errorifexists").parquet(out_dir)
     return spark.read.parquet(out_dir)
+
+
+def raw_reference_audit(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
+    """Count broken references and impossible scores per rule, and copy the offending rows to a quarantine.
+
+    The quarantine at ``quarantine_path`` is a new numbered version per run: (rule, row as JSON).
+    """
+    table = Tables(spark, tables_dir)
+    values = store.stage(audit.checked_values(table))
+    store.write_next_batch(audit.offending_rows(table, values), quarantine_path or store.new_run_dir(spark, "quarantine"), "rule")
+    return audit.reference_report(values)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import delivery, payments, sellers
+from ..operators import bundles, delivery, payments, sellers
 from ..operators import questions as Q
 from ..sources import store
 from ..sources.tables import RAW_TABLES, Tables
@@ -157,3 +157,8 @@ def delivery_delay_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 def seller_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sales and review standing per seller."""
     return sellers.seller_scorecard(Tables(spark, tables_dir)("order_lines"), first_reviews(spark, tables_dir))
+
+
+def bundle_candidates(spark: SparkSession, tables_dir: str, min_orders: int = 2) -> DataFrame:
+    """Pairs of products that share more orders than chance would give them."""
+    return bundles.bundle_candidates(Tables(spark, tables_dir)("order_lines"), min_orders)

@@ -66,6 +66,13 @@ SCHEMAS: dict[str, T.StructType] = {
         ("agent_type", S), ("session_id", S), ("cache_hit", B), ("latency_ms", I),
         ("status", S), ("generated_sql", S), ("rows_returned", I), ("model", S),
         ("created_at", TS)),
+    "gateway_results": _schema(("request_id", S), ("row_no", L), ("row_json", S)),
+    "model_calls": _schema(
+        ("call_id", L), ("request_id", S), ("provider", S), ("model", S), ("created_at", TS),
+        ("prompt_tokens", I), ("completion_tokens", I)),
+    "model_prices": _schema(
+        ("model", S), ("valid_from", TS), ("prompt_usd_per_million", MONEY),
+        ("completion_usd_per_million", MONEY)),
 }
 
 # The eight raw exports of the shop, in load order.

@@ -141,6 +141,11 @@ def shift_events(base: DataFrame, as_of: str | _dt.date = DEFAULT_AS_OF, shift:
     return ev.withColumn("line", log_line()) if with_line else ev
 
 
+def moved(rows: DataFrame, times: tuple[str, ...], days: int) -> DataFrame:
+    """``rows`` with the columns ``times`` moved by whole days, their time of day kept."""
+    return rows.withColumns({t: F.col(t) + F.make_dt_interval(F.lit(days)) for t in times})
+
+
 def build_events(lines_ordered: DataFrame, reviews_ordered: DataFrame, sellers: DataFrame,
                  orders: DataFrame, as_of: str | _dt.date = DEFAULT_AS_OF,
                  granularity: str = "state_city", kind: str = "all") -> DataFrame:

@@ -208,19 +208,27 @@ def exact_top_k(queries: DataFrame, candidates: DataFrame, k: int = 5, block_row
                 query_rows: int = 32_768) -> DataFrame:
     """Exact cosine top-k for every query (qid, vec) against candidates (cid, vec).
 
-    Queries are hashed into blocks of about ``query_rows`` (50 MB at 384 values), which bounds
-    what is broadcast at any size of either side. The candidates are read once per block and
-    never shuffled, so stage them first when they are the result of other work.
+    Up to ``query_rows`` queries (50 MB at 384 values) are sent to the tasks that read the
+    candidates, which then need no shuffle. More queries are cut into blocks of that size, and
+    each meets every block of candidates in a task of its own.
     """
     spark = queries.sparkSession
     blocks = _blocks(queries.count(), query_rows)
-    hits = []
-    for block in range(blocks):
-        own = queries.where(F.pmod(F.xxhash64("qid"), F.lit(blocks)) == block).select("qid", "vec").toArrow()
-        sent = spark.sparkContext.broadcast(own.to_pandas())
-        hits.append(store.stage(candidates.select("cid", "vec").mapInPandas(_best_in_task(sent, k, block_rows), _HIT)))
-        sent.destroy()
-    return _ranked(reduce(DataFrame.unionByName, hits), k)
+    if blocks > 1:
+        others = _blocks(candidates.count(), query_rows)
+        return blocked_top_k(queries.select("qid", "vec"), candidates.select("cid", "vec"), k, [], F.lit(blocks), F.lit(others))
+    sent = spark.sparkContext.broadcast(queries.select("qid", "vec").toArrow().to_pandas())
+    return _ranked(candidates.select("cid", "vec").mapInPandas(_best_in_task(sent, k, block_rows), _HIT), k)
+
+
+def evidence_text() -> Column:
+    """An evidence pack's columns as one text: question, result rows, reviews and note, a line each."""
+    reviews = F.transform("reviews", lambda r: F.concat(
+        F.lit("Review ("), F.coalesce(r["score"].cast("string"), F.lit("no score")), F.lit("): "), F.coalesce(r["text"], F.lit(""))))
+    return F.array_join(F.concat(
+        F.array(F.concat(F.lit("Question: "), F.coalesce("query_text", F.lit(""))),
+                F.concat(F.lit("Result rows: "), F.col("result_count").cast("string"))),
+        F.col("first_rows"), reviews, F.filter(F.array("note"), lambda n: n.isNotNull())), "\n")
 
 
 def ivf_top_k(queries: DataFrame, candidates: DataFrame, k: int = 5, cells: int | None = None,
@@ -294,7 +302,7 @@ def search_text(index: DataFrame, questions: DataFrame, encode: Callable[[DataFr
     (all zeros) find nothing.
     """
     some = F.exists("vec", lambda x: x != 0)
-    asked = encode(questions.select("question").where("question is not null").distinct(), "question", "vec")
+    asked = check_dim(encode(questions.select("question").where("question is not null").distinct(), "question", "vec"), "vec")
     points = index.select(F.col("review_id").alias("cid"), F.col("vector").alias("vec")).where(some)
     hits = exact_top_k(store.stage(asked.select(F.col("question").alias("qid"), "vec").where(some)), points, k)
     found = hits.select(F.col("qid").alias("question"), F.col("rank").cast("int"), F.col("cid").alias("review_id"), "sim")

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from ..functions.ids import VECTOR_NAMESPACE, uuid5
 from ..operators import events as E
+from ..operators.dedupe import dedupe_first
 from ..operators.topics import publish_frame, published_events
 from ..sources import eventlog, store
-from ..sources.tables import Tables
+from ..sources.tables import ORD, Tables
 from ..streaming.sources import publish
 
 
@@ -134,3 +135,40 @@ def seller_node_load(spark: SparkSession, tables_dir: str, as_of=E.DEFAULT_AS_OF
     load = store.stage(E.node_daily_load(_base_events(spark, tables_dir, granularity)))
     shift = E.log_shift(load.select(F.col("day").cast("timestamp_ntz").alias("ts")), as_of)
     return load.withColumn("day", F.date_add("day", shift))
+
+
+ORDER_TIMES = ("order_purchase_timestamp", "order_approved_at", "order_delivered_carrier_date",
+               "order_delivered_customer_date", "order_estimated_delivery_date")
+REVIEW_TIMES = ("review_creation_date", "review_answer_timestamp")
+
+
+def calendar_shift(spark: SparkSession, tables_dir: str, as_of=E.DEFAULT_AS_OF) -> int:
+    """Whole days that an event log built for ``as_of`` moves its events by; 0 without events."""
+    stats = store.stage(E.node_stats(_base_events(spark, tables_dir, "state_city")))
+    return 0 if stats.isEmpty() else E.log_shift(stats.select(F.col("ts_end").alias("ts")), as_of)
+
+
+def order_calendar_view(spark: SparkSession, tables_dir: str, shift: int) -> DataFrame:
+    """All orders, their five times moved by ``shift`` days."""
+    return E.moved(Tables(spark, tables_dir)("shop_orders"), ORDER_TIMES, shift)
+
+
+def review_calendar_view(spark: SparkSession, tables_dir: str, shift: int) -> DataFrame:
+    """The first row of every review, its two times moved by ``shift`` days."""
+    first = dedupe_first(Tables(spark, tables_dir)("order_reviews", ordered=True)).drop(ORD)
+    return E.moved(first, REVIEW_TIMES, shift)
+
+
+def event_calendar_views(spark: SparkSession, tables_dir: str, as_of=E.DEFAULT_AS_OF) -> DataFrame:
+    """When each order was placed and each review written, on the event log's calendar.
+
+    With these dates "the last seven days" selects the same events from tables and topics.
+    """
+    shift = calendar_shift(spark, tables_dir, as_of)
+    views = (("order", "order_id", order_calendar_view, ORDER_TIMES[0]), ("review", "review_id", review_calendar_view, REVIEW_TIMES[0]))
+    both = [view(spark, tables_dir, shift).select(
+        F.lit(kind).alias("kind"), F.col(key).alias("id"), (F.col(time) - F.make_dt_interval(F.lit(shift))).alias("original_ts"),
+        F.col(time).alias("sim_ts")) for kind, key, view, time in views]
+    day = F.to_date("sim_ts")
+    return both[0].unionByName(both[1]).select(
+        "*", day.alias("sim_date"), F.datediff(F.lit(str(as_of)).cast("date"), day).alias("sim_days_ago"))

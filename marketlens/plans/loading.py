@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ..operators import audit, dedupe, questions, reviews
 from ..sources import csvio, store
 from ..sources.tables import ORD, RAW_TABLES, Tables
+from ..sources.versions import VersionHistory
 
 
 def raw_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
@@ -107,3 +108,24 @@ def raw_reference_audit(spark: SparkSession, tables_dir: str, quarantine_path: s
     values = store.stage(audit.checked_values(table))
     store.write_next_batch(audit.offending_rows(table, values), quarantine_path or store.new_run_dir(spark, "quarantine"), "rule")
     return audit.reference_report(values)
+
+
+def order_history(spark: SparkSession, tables_dir: str) -> VersionHistory:
+    """The orders as known at the end of every quarter with purchases, a version each; undated ones are in all."""
+    orders = Tables(spark, tables_dir)("shop_orders")
+    last_day = F.last_day(F.add_months(F.trunc("order_purchase_timestamp", "quarter"), 2))
+    history = VersionHistory(spark, "order_versions")
+    dated = orders.withColumn("quarter_end", last_day)
+    quarters = sorted(r[0] for r in dated.select("quarter_end").where("quarter_end is not null").distinct().collect())
+    staged = history.stage(dated, "quarters", set(range(1, len(quarters) + 1)))
+    for end in quarters:
+        history.add(staged.where(F.col("quarter_end").isNull() | (F.col("quarter_end") <= F.lit(end))).drop("quarter_end"), end)
+    return history
+
+
+def stored_version_cleanup(spark: SparkSession, tables_dir: str, as_of=None, retention_days: int = 180,
+                           in_use: frozenset[int] = frozenset({1})) -> DataFrame:
+    """Store the order table's quarterly versions, delete those past their retention, and list what is left."""
+    history = order_history(spark, tables_dir)
+    history.clean_up(retention_days, as_of, in_use)
+    return history.listing()

@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import functions as F
 
-from marketlens.operators.gateway import distinct_calls, sql_verdict
+from marketlens.operators.gateway import distinct_calls
 from marketlens.plans import kpi, questions, vectors
 from marketlens.sources.tables import Tables
 
@@ -23,28 +21,36 @@ def test_adhoc_sql_reads_the_analytic_views(spark, small_dir):
     assert questions.adhoc_sql(spark, small_dir, sql, max_rows=3).count() == 3
 
 
-def test_evidence_pack_matches_the_search_it_packs(spark, small_dir):
-    k = 5
-    pack = {r.request_id: r for r in vectors.question_evidence_pack(spark, small_dir, k).collect()}
-    calls = distinct_calls(Tables(spark, small_dir)("gateway_calls")).select(
-        "request_id", "rows_returned", "generated_sql", sql_verdict(F.col("generated_sql")).alias("v")).collect()
-    assert set(pack) == {c.request_id for c in calls}
-    hits = {}
-    for h in vectors.review_search(spark, small_dir).where(F.col("rank") <= k).collect():
-        hits.setdefault(h.request_id, []).append((h.rank, h.review_id))
-    packed = 0
+def test_evidence_pack(spark, small_dir, tmp_path):
+    pack = {r.request_id: r for r in vectors.question_evidence_pack(spark, small_dir, path=str(tmp_path / "pack")).collect()}
+    t = Tables(spark, small_dir)
+    calls = distinct_calls(t("gateway_calls")).collect()
+    results, hits = {}, {}
+    for r in t("gateway_results").collect():
+        results.setdefault(r.request_id, {})[r.row_no] = r.row_json
+    for h in sorted(vectors.review_search(spark, small_dir).collect(), key=lambda h: h.rank):
+        hits.setdefault(h.request_id, []).append((h.review_id, h.score, h.sim, h.text))
+    assert set(pack) == {c.request_id for c in calls} and any(len(own) > 20 for own in results.values())
     for c in calls:
-        row = pack[c.request_id]
-        assert row.result_count == (c.rows_returned or 0)
-        assert (row.note is not None) == (c.generated_sql is not None and c.v not in ("ok", "no_limit"))
-        if row.intent != "voc":
-            assert row.nearest_reviews is None
-        elif row.nearest_reviews is not None:
-            items = json.loads(row.nearest_reviews)
-            assert [(i["rank"], i["review_id"]) for i in items] == sorted(hits[c.request_id])
-            assert [i["rank"] for i in items] == list(range(1, len(items) + 1)) and len(items) <= k
-            packed += 1
-    assert packed > 0
+        row, own = pack[c.request_id], results.get(c.request_id, {})
+        assert row.result_count == len(own) and row.first_rows == [own[n] for n in sorted(own)[:20]]
+        assert (row.note is None) == (c.status == "success")
+        assert [tuple(r) for r in row.reviews] == (hits.get(c.request_id, []) if row.agent_type == "voc" else [])
+    assert any(r.reviews for r in pack.values())
+    stored = spark.read.parquet(str(tmp_path / "pack" / "batch-*")).where("size(reviews) > 0").first()
+    assert stored.query_text in stored.evidence and "Review (" in stored.evidence
+
+
+def test_each_request_gets_the_hits_of_its_question(spark, small_dir):
+    index = vectors.review_index_build(spark, small_dir)
+    by_text = {}
+    for r in vectors.question_review_search(spark, small_dir, index).collect():
+        by_text.setdefault(r.question, set()).add(tuple(r)[1:])
+    found = {}
+    for r in vectors.question_text_search(spark, small_dir, index).collect():
+        found.setdefault(r.request_id, set()).add(tuple(r)[1:])
+    text = {r.request_id: r.query_text for r in Tables(spark, small_dir)("gateway_calls").collect()}
+    assert len(found) > len(by_text) and all(own == by_text[text[i]] for i, own in found.items())
 
 
 def test_question_embeddings_one_fixed_vector_per_question(spark, small_dir):

@@ -200,8 +200,8 @@ def near_duplicate_vectors(table: DataFrame, id_col: str = "vec_id", vector_col:
 
     Vectors with a cosine of at least ``least`` are linked. ``n_links`` counts the other
     rows linked directly, ``component_id`` is the smallest integer id reachable and ``kept``
-    marks the row that carries it. Vectors that are null, zero, hold a null or a non-finite
-    number, or differ in length from most link with nothing. Rows that repeat an id count as
+    marks the row that carries it. Vectors that are null, zero, or hold a null or a non-finite
+    number link with nothing, and others only with those of their own length. Rows that repeat an id count as
     rows of their own with one common id. Other columns are not read.
     """
     spark = table.sparkSession
@@ -215,25 +215,39 @@ def near_duplicate_vectors(table: DataFrame, id_col: str = "vec_id", vector_col:
     # Rows without a usable vector match nothing; their ids spread them over the tasks of the last join.
     rows = rows.select("id", "v", F.when(F.col("v").isNull(), F.xxhash64("id")).otherwise(k1).alias("k1"),
                        F.when(F.col("v").isNotNull(), k2).alias("k2"))
-    usual = rows.where("v is not null").groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    distinct = _distinct_vectors(rows.where("id is not null").where(F.size("v") == (usual[0] if usual else 0)), work)
-    total = distinct.count()
-    sample = np.array([r[0] for r in distinct.orderBy("k1", "k2").limit(SAMPLE).select("v").toLocalIterator()])
-    trees = [Tree(_unit(sample), total / len(sample), seed) for seed in range(TREES)] if total else []
-    forest = spark.sparkContext.broadcast(trees)
-
-    def leaves_of(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        values = batch["v"].flatten().to_numpy(zero_copy_only=False).astype(dtype).reshape(batch.num_rows, -1)
-        unit = _unit(values)
-        found = [(r, x + (t << 24)) for t, (r, x) in enumerate(tree.leaves(unit) for tree in forest.value)]
+    distinct = _distinct_vectors(rows.where("id is not null and v is not null"), work)
+    # Trees for every length of vectors; one with few vectors is a single leaf.
+    forest_of: dict[int, list[tuple[int, Tree]]] = {}
+    number = 0
+    for length, total in sorted(distinct.groupBy(F.size("v")).count().collect()):
+        sample = np.zeros((0, length))
+        if total > LEAF:
+            own = distinct.where(F.size("v") == length).orderBy("k1", "k2").limit(SAMPLE).select("v")
+            sample = _unit(np.array([r[0] for r in own.toLocalIterator()]))
+        forest_of[length] = [(number + seed, Tree(sample, total / max(len(sample), 1), seed))
+                             for seed in range(TREES if len(sample) else 1)]
+        number += len(forest_of[length])
+    forest = spark.sparkContext.broadcast(forest_of)
+
+    def leaves_of(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """All values with the offsets of the rows, and (row, leaf) for every leaf that a row reaches."""
+        at = batch["v"].offsets.to_numpy().astype(np.int64)
+        values, at = batch["v"].flatten().to_numpy(zero_copy_only=False).astype(dtype), at - at[0]
+        found = []
+        for length in np.unique(np.diff(at)).tolist():
+            own = np.flatnonzero(np.diff(at) == length)
+            unit = _unit(values[at[own][:, None] + np.arange(length)])
+            for tree_number, tree in forest.value[length]:
+                row, leaf = tree.leaves(unit)
+                found.append((own[row], leaf + (tree_number << 24)))
         row, leaf = (np.concatenate(x) for x in zip(*found))
         order = np.lexsort((leaf, row))
-        return values, row[order], leaf[order]
+        return values, at, row[order], leaf[order]
 
     def count_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                names, counts = np.unique(leaves_of(batch)[2], return_counts=True)
+                names, counts = np.unique(leaves_of(batch)[3], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(names), pa.array(counts)], ["leaf", "n"])
 
     # As many rows as the trees have leaves, which the size of the sample bounds.
@@ -244,17 +258,17 @@ def near_duplicate_vectors(table: DataFrame, id_col: str = "vec_id", vector_col:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            values, row, leaf = leaves_of(batch)
+            values, at, row, leaf = leaves_of(batch)
             offsets = pa.array(np.searchsorted(row, np.arange(batch.num_rows + 1)).astype(np.int32))
-            lists = [pa.ListArray.from_arrays(offsets, pa.array(np.asarray(x, np.int32)))
+            lists = [pa.ListArray.from_arrays(offsets, pa.array(np.asarray(x, np.int64)))
                      for x in (leaf, [blocks.value[x] for x in leaf.tolist()])]
             yield pa.RecordBatch.from_arrays([*(batch[c] for c in ("k1", "k2", "id", "copies")),
-                                              pa.array([v.tobytes() for v in values]), *lists],
+                                              pa.array([values[a:b].tobytes() for a, b in zip(at[:-1], at[1:])], pa.binary()), *lists],
                                              ["k1", "k2", "id", "copies", "vector", "leaves", "blocks"])
 
     # A leaf of several blocks is compared block by block, each pair of blocks in a task of its own.
     tasks = (distinct.select("k1", "k2", "id", "copies", "v")
-             .mapInArrow(assign, "k1 long, k2 long, id long, copies long, vector binary, leaves array<int>, blocks array<int>")
+             .mapInArrow(assign, "k1 long, k2 long, id long, copies long, vector binary, leaves array<long>, blocks array<long>")
              .select("k1", "k2", "id", "copies", "vector", "leaves", F.explode(F.arrays_zip("leaves", "blocks")).alias("x"))
              .select("k1", "k2", "id", "copies", "vector", "leaves", F.col("x.leaves").alias("leaf"), F.col("x.blocks").alias("n"))
              .withColumn("block", F.pmod("k1", "n").cast("int"))

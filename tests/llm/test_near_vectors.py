@@ -31,5 +31,12 @@ def test_links_equal_all_pairs(spark, monkeypatch):
     assert all((found[1000 + i].n_links, found[1000 + i].kept) == (0, True) for i in range(len(odd)))
 
 
+def test_vectors_of_several_lengths(spark):
+    """As from two models: each length has links of its own, whichever is more frequent."""
+    vectors = [[1.0, 2.0]] * 5 + [[1.0, 2.0, 3.0]] * 2 + [[3.0, 2.0, 1.0], [2.0, 4.1, 6.0], [7.0]]
+    found = near_duplicate_vectors(spark.createDataFrame([(i, v, 1) for i, v in enumerate(vectors)], SCHEMA)).collect()
+    assert [(r.n_links, r.component_id) for r in sorted(found)] == [(4, 0)] * 5 + [(2, 5)] * 2 + [(0, 7), (2, 5), (0, 9)]
+
+
 def test_empty_table(spark):
     assert near_duplicate_vectors(spark.createDataFrame([], SCHEMA)).collect() == []

@@ -253,27 +253,6 @@ def latest_batch(spark: SparkSession, root: str, schema=None) -> DataFrame | Non
     return reader.parquet(batch_dir(root, ids[-1]))
 
 
-def snapshot(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
-    """The newest snapshot under ``root`` (of a batch earlier than ``before``), with its repair if it has one."""
-    last = max((i for i in committed_batches(spark, root) if before is None or i < before), default=None)
-    if last is None:
-        return None
-    repaired = latest_batch(spark, f"{root}_repairs/after-{last}")
-    return spark.read.parquet(batch_dir(root, last)) if repaired is None else repaired
-
-
-def repair_snapshot(df: DataFrame, root: str) -> None:
-    """Put ``df`` in place of the newest snapshot under ``root``.
-
-    Repairs have numbers of their own, so the stream's next batch builds on the repair
-    and does not overwrite it.
-    """
-    ids = committed_batches(df.sparkSession, root)
-    if not ids:
-        raise ValueError(f"no stored snapshot to repair under {root}")
-    write_next_batch(df, f"{root}_repairs/after-{ids[-1]}")
-
-
 def all_batches(spark: SparkSession, root: str, schema) -> DataFrame:
     """Every committed batch folder under ``root`` (an empty frame when none)."""
     ids = committed_batches(spark, root)

@@ -207,28 +207,25 @@ def test_crash_between_sinks_then_restart(spark, small_dir, split_messages, four
     assert events == clean
 
 
-def test_crash_while_partitions_are_replaced(spark, split_messages, four_batches, tmp_path, monkeypatch):
-    """Months deleted by an overwrite that then fails come back with all their reviews."""
-    import shutil
-
-    from marketlens.sources import store
+def test_crash_before_the_new_months_are_named(spark, split_messages, four_batches, tmp_path, monkeypatch):
+    """Months written by a batch that then fails stay unseen, and the retry writes them again."""
+    from marketlens.sources.partitions import VersionedPartitions
     from marketlens.streaming import consumers as C
-    paths, calls, overwrite = PipelinePaths(str(tmp_path / "halfway")), [], store._overwrite_partitions
+    paths, calls, point, seen = PipelinePaths(str(tmp_path / "halfway")), [], VersionedPartitions._point, []
 
-    def crash_on_third(rows, path, column):
-        calls.append(path)
+    def crash_on_third(self, current, name):
+        calls.append(name)
         if len(calls) == 3:
-            for (month,) in rows.select(column).distinct().collect():
-                shutil.rmtree(f"{path}/{column}={month}", ignore_errors=True)
-            raise RuntimeError("made-up crash after the old partitions were deleted")
-        overwrite(rows, path, column)
+            seen.append(self.read().count())
+            raise RuntimeError("made-up crash after the new partitions were written")
+        point(self, current, name)
 
-    monkeypatch.setattr(store, "_overwrite_partitions", crash_on_third)
+    monkeypatch.setattr(VersionedPartitions, "_point", crash_on_third)
     make = P.file_messages(spark, split_messages, 1)
     with pytest.raises(Exception):
         P._drain(make(), C.ReviewAnalyzer(paths), paths.checkpoint("analyzer"))
+    assert P.analysis_table(spark, paths).count() == seen[0] > 0
     P._drain(make(), C.ReviewAnalyzer(paths), paths.checkpoint("analyzer"))
-    assert len(calls) > 3
     got = norm_rows(P.analysis_table(spark, paths).select(*FIXED).collect())
     assert got == norm_rows(P.analysis_table(spark, four_batches).select(*FIXED).collect())
 
@@ -242,17 +239,23 @@ def test_no_accepted_review_gives_empty_tables(spark, one_batch, tmp_path):
             (f.name, f.dataType.simpleString()) for f in table(spark, one_batch).schema]
 
 
-def test_next_batch_builds_on_a_repaired_snapshot(spark, tmp_path):
-    from marketlens.sources import store
-    root = str(tmp_path / "kpis")
-    for i in range(2):
-        spark.range(i, i + 1).write.parquet(store.batch_dir(root, i))
-    store.repair_snapshot(spark.range(7, 8), root)
-    assert [r.id for r in store.snapshot(spark, root).collect()] == [7]
-    assert [r.id for r in store.snapshot(spark, root, before=2).collect()] == [7]
-    assert [r.id for r in store.snapshot(spark, root, before=1).collect()] == [0]
-    spark.range(9, 10).write.parquet(store.batch_dir(root, 2))
-    assert [r.id for r in store.snapshot(spark, root).collect()] == [9]
+def test_partitions_are_replaced_behind_a_pointer(spark, tmp_path):
+    from marketlens.sources.partitions import VersionedPartitions
+    table = VersionedPartitions(spark, str(tmp_path / "kpis"), "month")
+    rows = lambda *r: spark.createDataFrame(list(r), "n int, month string")
+    read = lambda **kw: sorted(map(tuple, table.read(**kw).collect()))
+    assert table.read() is None
+    table.replace(rows((1, "2022-01"), (2, "2022-02")), ["2022-01", "2022-02"], 0)
+    reader = table.read()
+    table.replace(rows((3, "2022-02")), ["2022-02", "none"], 1)
+    assert sorted(map(tuple, reader.collect())) == [(1, "2022-01"), (2, "2022-02")]  # opened before the write
+    assert read() == [(1, "2022-01"), (3, "2022-02")] and read(only=["2022-02"]) == [(3, "2022-02")]
+    written = {f.name for f in (tmp_path / "kpis" / "data").iterdir()}
+    table.replace(rows(), ["2022-01"], 2)
+    assert read() == [(3, "2022-02")] and read(only=["2022-01"]) == []
+    table.replace(rows((7, "2023-05")), None)  # a repair of the whole table, which batch 3 builds on
+    assert read() == read(before=3) == [(7, "2023-05")] and read(before=2) == [(1, "2022-01"), (3, "2022-02")]
+    assert written <= {f.name for f in (tmp_path / "kpis" / "data").iterdir()}
 
 
 def store_ids(spark, root):

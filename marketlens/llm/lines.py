@@ -5,23 +5,25 @@ ids and positions move between tasks, never text:
 
 1. each line gives (hash of key, document, position);
 2. the hashes are range-partitioned on splitters that Spark samples and sorted inside each
-   partition by document and position, so equal keys stream past in order and the first
-   row of a key is its first occurrence. A key that fills several partitions is still
-   right: each partition gives its own first and last document, and those meet in a small
-   aggregate;
-3. the lines to drop return to their documents as runs of positions, a compressed bitmap;
-4. the text is filtered by the bitmap where it is read.
+   partition by document and position. Equal keys then stream past in order: the first row is
+   the first occurrence, and rows of later documents are to be dropped;
+3. a key with very many lines would fill one partition. There are few such keys, so they and
+   their first documents are sent to the lines, which then stay where they are;
+4. the lines to drop return to their documents as runs of positions, a compressed bitmap;
+5. the text is filtered by the bitmap where it is read.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .workspace import Workspace, content_key, parts
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 SPACE = " \t\n\x0b\x0c\r"
+# A key is frequent with more lines than this, and than this share of all lines; so frequent keys are few.
+OFTEN_ROWS, OFTEN_KEYS = 1_000, 100_000
 
 
 def line_key(line: Column) -> Column:
@@ -31,12 +33,16 @@ def line_key(line: Column) -> Column:
     return F.when(ascii_only, F.lower(bare)).otherwise(F.translate(bare, _UPPER, _LOWER))
 
 
-def shared_lines(lines: DataFrame) -> DataFrame:
-    """Keys held by at least two documents: (k1, k2, keeper), the smallest document id."""
-    n = parts(lines.sparkSession)
-    ordered = lines.repartitionByRange(n, "k1", "k2", "id", "pos").sortWithinPartitions("k1", "k2", "id", "pos")
-    ends = ordered.groupBy("k1", "k2").agg(F.min("id").alias("keeper"), F.max("id").alias("last"))
-    return ends.where("keeper < last").drop("last")
+def later_occurrences(lines: DataFrame, work: Workspace) -> DataFrame:
+    """The rows (id, pos) of ``lines`` whose key already occurs in a document with a smaller id."""
+    often = max(OFTEN_ROWS, lines.count() // OFTEN_KEYS)
+    counted = lines.groupBy("k1", "k2").agg(F.count("*").alias("n"), F.min("id").alias("keeper"))
+    frequent = work.broadcast(work.keep(counted.where(F.col("n") > often).drop("n")))
+    spread = lines.join(frequent, ["k1", "k2"]).where("id <> keeper")
+    in_order = Window.partitionBy("k1", "k2").orderBy("id", "pos")
+    ordered = (lines.join(frequent, ["k1", "k2"], "left_anti").repartitionByRange(parts(lines.sparkSession), "k1", "k2")
+               .withColumn("keeper", F.first("id").over(in_order)).where("id <> keeper"))
+    return spread.select("id", "pos").unionByName(ordered.select("id", "pos"))
 
 
 def keep_bitmaps(docs: DataFrame, work: Workspace, id_col: str = "doc_id", text_col: str = "text",
@@ -52,8 +58,7 @@ def keep_bitmaps(docs: DataFrame, work: Workspace, id_col: str = "doc_id", text_
     k1, k2 = content_key(F.col("key"))
     lines = work.keep(split.select("id", "pos", key.alias("key")).where(F.char_length("key") >= min_chars)
                       .where("id is not null").select("id", "pos", k1.alias("k1"), k2.alias("k2")))
-    extra = lines.join(shared_lines(lines), ["k1", "k2"]).where("id <> keeper")
-    positions = extra.groupBy("id").agg(F.sort_array(F.collect_set("pos")).alias("at"))
+    positions = later_occurrences(lines, work).groupBy("id").agg(F.sort_array(F.collect_set("pos")).alias("at"))
     first = F.filter("at", lambda p, i: (i == 0) | (F.get("at", i - 1) != p - 1))
     last = F.filter("at", lambda p, i: (i == F.size("at") - 1) | (F.get("at", i + 1) != p + 1))
     return work.keep(positions.select("id", F.arrays_zip(first.alias("first"), last.alias("last")).alias("dropped")))

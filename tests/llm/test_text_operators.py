@@ -70,7 +70,9 @@ def test_near_duplicates_across_blocks(spark, monkeypatch):
     assert sorted(found.collect()) == sorted(whole.collect())
 
 
-def test_shared_lines(spark):
+@pytest.mark.parametrize("often", [1000, 5])
+def test_shared_lines(spark, monkeypatch, often):
+    monkeypatch.setattr(lines, "OFTEN_ROWS", often)
     texts = _texts(3)
     holders: dict[str, set[int]] = {}
     for i, text in enumerate(texts):

@@ -9,7 +9,8 @@ string always have picked suffixes that begin alike, and only those are sorted:
    and hashes of its first 216 bytes and of everything its windows cover;
 2. Spark samples splitters and range-partitions the suffixes by leading bytes; buckets sort
    locally, so suffixes that begin alike lie side by side, and a bucket border never parts
-   them. Where all that the windows cover is equal too, all of them are repeats;
+   them. Where all that the windows cover is equal too, all of them are repeats. Stretches of
+   very many documents are counted beforehand, and a single row stands for each of them here;
 3. for suffixes that begin alike but differ further out, the covered bytes are fetched once
    per different stretch, and the windows are compared one by one;
 4. the repeated windows of a document are merged into spans and cut out.
@@ -29,6 +30,8 @@ from .workspace import Workspace, parts
 
 LENGTH = 400
 PLACE_BITS = np.uint64(28)
+# A stretch is frequent with more rows than this, and than this share of all; so frequent ones are few.
+OFTEN_ROWS, OFTEN_STRETCHES = 1_000, 100_000
 _FACTORS = odd_multipliers(4, 6)
 
 
@@ -173,20 +176,34 @@ def _merge_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.RecordBatch.from_arrays([batch["key"], pa.array(merged, batch["spans"].type)], ["key", "spans"])
 
 
+def _without_frequent(picked: DataFrame, work: Workspace) -> tuple[DataFrame, DataFrame]:
+    """``picked`` with one row for each frequent stretch, and (key, start, windows) of all rows of those.
+
+    A passage of very many documents would otherwise fill one bucket with rows that are plainly equal.
+    """
+    often, same = max(OFTEN_ROWS, picked.count() // OFTEN_STRETCHES), ["stem", "cover"]
+    frequent = work.keep(picked.groupBy(*same).count().where(F.col("count") > often).select(*same))
+    few = work.broadcast(frequent)
+    rows = picked.join(few, same, "left_semi")
+    one = rows.groupBy(*same).agg(F.min(F.struct("key", "start", "windows", "lead")).alias("one")).select("one.*", *same)
+    return picked.join(few, same, "left_anti").unionByName(one), rows.select("key", "start", "windows")
+
+
 def repeated_spans(docs: DataFrame, length: int, work: Workspace) -> DataFrame:
     """(key, spans) for each row of ``docs`` (key, raw) with repeats; spans are sorted (start, end)."""
     n = parts(docs.sparkSession)
     long_ones = docs.where(F.octet_length("raw") >= length)
     picked = work.keep(long_ones.mapInArrow(
         _pick_batches(length), "key long, start int, windows int, lead long, stem long, cover long"))
-    marks = work.keep(picked.repartitionByRange(n, "lead", "stem").sortWithinPartitions("lead", "stem").mapInArrow(
+    rest, spread = _without_frequent(picked, work)
+    marks = work.keep(rest.repartitionByRange(n, "lead", "stem").sortWithinPartitions("lead", "stem").mapInArrow(
         _neighbours, "key long, start int, windows int, stem long, repeated boolean, open boolean"))
     places = work.keep(marks.where("open").groupBy("key").agg(F.collect_list(F.struct("start", "windows", "stem")).alias("places")))
     covered = long_ones.join(work.broadcast(places), "key").mapInArrow(
         _fetch_batches(length), "key long, start int, stem long, covered binary")
     compared = covered.repartition(n, "stem").sortWithinPartitions("stem").mapInArrow(
         _window_batches(length), "key long, start long, end long")
-    whole = marks.where("repeated").select(
+    whole = marks.where("repeated").select("key", "start", "windows").unionByName(spread).select(
         "key", F.col("start").cast("long").alias("start"), (F.col("start") + F.col("windows") - 1 + length).cast("long").alias("end"))
     return work.keep(whole.unionByName(compared).groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
                      .mapInArrow(_merge_batches, "key long, spans array<struct<start:long,end:long>>"))

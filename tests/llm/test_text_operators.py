@@ -88,7 +88,9 @@ def test_shared_lines(spark, monkeypatch, often):
     assert dropped
 
 
-def test_repeated_strings(spark):
+@pytest.mark.parametrize("often", [1000, 1, 4])
+def test_repeated_strings(spark, monkeypatch, often):
+    monkeypatch.setattr(repeats, "OFTEN_ROWS", often)
     rng = random.Random(4)
     word = lambda n: "".join(rng.choice("abcé \n") for _ in range(n))
     common = [word(90), word(60)]

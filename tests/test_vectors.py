@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -127,3 +130,27 @@ def test_text_search_with_a_callers_encoder(spark):
     asked = spark.createDataFrame([("entrega",), ("entrega",), ("outra coisa",), (None,)], "question string")
     got = V.search_text(index, asked, encode, 2).orderBy("rank").collect()
     assert [tuple(r) for r in got] == [("entrega", 1, "r3", 5, 1.0, "entrega"), ("entrega", 2, "r1", 1, 0.894, "entrega entrega cor")]
+
+
+def _peak_mb(run):
+    tracemalloc.start()
+    try:
+        return run(), tracemalloc.get_traced_memory()[1] / 2 ** 20
+    finally:
+        tracemalloc.stop()
+
+
+def test_candidates_stream_past_a_block_of_questions():
+    rng = np.random.default_rng(8)
+    q, c = rng.normal(size=(40, 384)).astype(np.float32), rng.normal(size=(40_000, 384)).astype(np.float32)
+
+    def batches():
+        for side, key, rows in ((False, "q", q), (True, "c", c)):
+            for at in range(0, len(rows), 2000):
+                own = rows[at:at + 2000].copy()
+                yield pd.DataFrame({"pair": 3, "is_candidate": side, "id": [f"{key}{i:05d}" for i in range(at, at + len(own))], "vec": list(own)})
+
+    hits, peak = _peak_mb(lambda: pd.concat(V._best_in_pairs(5, 1000)(batches())))
+    best = np.argsort(-(q @ (c / np.linalg.norm(c, axis=1, keepdims=True)).T), axis=1)[:, :5]
+    assert {i: set(own) for i, own in hits.groupby("qid")["cid"]} == {f"q{i:05d}": {f"c{j:05d}" for j in row} for i, row in enumerate(best)}
+    assert peak < 40  # the candidates take 59 MB

@@ -154,3 +154,13 @@ def test_candidates_stream_past_a_block_of_questions():
     best = np.argsort(-(q @ (c / np.linalg.norm(c, axis=1, keepdims=True)).T), axis=1)[:, :5]
     assert {i: set(own) for i, own in hits.groupby("qid")["cid"]} == {f"q{i:05d}": {f"c{j:05d}" for j in row} for i, row in enumerate(best)}
     assert peak < 40  # the candidates take 59 MB
+
+
+def test_memory_of_a_product_does_not_follow_the_questions():
+    rng = np.random.default_rng(4)
+    frame = lambda key, n: pd.DataFrame({key: [f"{key}{i}" for i in range(n)], "vec": list(rng.normal(size=(n, 384)).astype(np.float32))})
+    reviews, peaks = frame("cid", 4096), []
+    for n in (256, 4096):
+        questions = frame("qid", n)
+        peaks.append(_peak_mb(lambda: V._topk_block(5)(questions, reviews))[1])
+    assert peaks[1] < peaks[0] + 10  # the longer questions alone take 12 MB in double precision

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import time
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -90,3 +91,14 @@ def test_blocks_of_questions_find_the_same(spark):
     order = lambda hits: sorted((r.qid, r["rank"], r.cid, r.sim) for r in hits.collect())
     whole = order(exact_top_k(questions, reviews, 4))
     assert len(whole) == 4 * questions.count() and order(exact_top_k(questions, reviews, 4, query_rows=25)) == whole
+
+
+def test_a_vectors_length_is_worked_out_once(spark, tmp_path):
+    rows = spark.range(3000).select(
+        F.lit("review").alias("source"), F.col("id").cast("string").alias("source_id"), F.lit("m").alias("model"),
+        F.transform(F.sequence(F.lit(1), F.lit(3000)), lambda i: F.pmod(F.xxhash64("id", i), F.lit(9)).cast("float")).alias("vector"),
+        F.lit(ts("2022-01-01")).cast("timestamp_ntz").alias("created_at"))
+    rows.write.parquet(str(tmp_path / "v"))
+    began = time.monotonic()
+    assert review_themes(spark.read.parquet(str(tmp_path / "v")), k=2, starts=1).count() == 3000
+    assert time.monotonic() - began < 120  # minutes when it is worked out for each of a vector's values

@@ -108,6 +108,26 @@ def test_repeated_strings(spark, monkeypatch, often):
         assert (found[i].n_bytes, found[i].n_removed) == (len(r), len(gone))
 
 
+def test_copied_texts_are_searched_once(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "OFTEN_ROWS", 10)
+    kept, keep = [], repeats.Workspace.keep
+
+    def counted(work, df):
+        stored = keep(work, df)
+        kept.append(stored.count())
+        return stored
+    monkeypatch.setattr(repeats.Workspace, "keep", counted)
+    rng = random.Random(8)
+    words = lambda n: " ".join("".join(rng.choices("abcdefgh", k=7)) for _ in range(n))
+    copied, shared = words(2000), words(60)  # made up: one text with many copies, one passage in two others and one in a copy
+    texts = [copied] * 40 + [f"{words(200)} {shared} {words(200)}" for _ in range(2)] + [words(100) + copied[800:1600], words(400)]
+    found = {r.doc_id: r for r in repeats.remove_repeats(_docs(spark, texts)).collect()}
+    assert all(found[i].n_removed == len(copied) and bytes(found[i].kept) == b"" for i in range(40))
+    assert all(shared not in bytes(found[i].kept).decode() and found[i].n_removed <= len(shared) + 4 for i in (40, 41))
+    assert 800 <= found[42].n_removed <= 802 and found[43].n_removed == 0
+    assert max(kept) < 1000  # some 170 places of a copied text are looked up, not 170 for each of its copies
+
+
 def test_packing(spark):
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")

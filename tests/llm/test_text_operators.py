@@ -128,6 +128,23 @@ def test_copied_texts_are_searched_once(spark, monkeypatch):
     assert max(kept) < 1000  # some 170 places of a copied text are looked up, not 170 for each of its copies
 
 
+def test_passage_of_many_documents_is_sorted_once_per_batch(spark, monkeypatch):
+    sorted_rows, neighbours = spark.sparkContext.accumulator(0), repeats._neighbours
+
+    def counted(batches):
+        def count(batch):
+            sorted_rows.add(batch.num_rows)
+            return batch
+        return neighbours(count(b) for b in batches)
+    monkeypatch.setattr(repeats, "_neighbours", counted)
+    rng = random.Random(9)
+    words = lambda n: " ".join("".join(rng.choices("abcdefgh", k=7)) for _ in range(n))
+    shared = words(500)  # made up: one passage in 300 documents that differ otherwise
+    found = repeats.remove_repeats(_docs(spark, [f"{words(5)} {shared} {words(5)}" for _ in range(300)]).coalesce(2)).collect()
+    assert all(shared not in bytes(r.kept).decode() and len(shared) <= r.n_removed <= len(shared) + 20 for r in found)
+    assert sorted_rows.value < 300 * 10  # some 45 places of the passage for each batch, not for each document
+
+
 def test_packing(spark):
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
